@@ -24,6 +24,7 @@ from .sources.tables import VersionedTable
 SOURCE_LABEL = "feed"
 SEASON_A, SEASON_B = 2024, 2025
 COMPLAINT_MARK = "2025-01-01 00:00:00"
+# Run time stamped on rows written by the jobs below (pass the clock in, so reruns agree).
 RUN_TS = "2026-12-01 00:00:00"
 RUN_ID = "run-0001"
 EXPORT_ROWS_PER_FILE = 5000
@@ -39,7 +40,7 @@ BULK_DELETE_FROM = 101350
 
 def _snapshot_job(entity: str):
     def job(spark: SparkSession, root: str) -> DataFrame:
-        return R.ingest_snapshot(spark, root, entity, drop_dates(spark, root)[-1], SOURCE_LABEL)
+        return R.ingest_snapshot(spark, root, entity, drop_dates(spark, root)[-1], SOURCE_LABEL, RUN_TS)
 
     job.__name__ = f"ingest_{entity}"
     job.__doc__ = f"Processed {entity} from the newest drop's full snapshot (declared types, renamed, url dropped, stamped)."
@@ -54,7 +55,7 @@ ingest_drivers = _snapshot_job("drivers")
 
 def _fact_job(entity: str):
     def job(spark: SparkSession, root: str) -> DataFrame:
-        return R.processed_fact(spark, root, entity, None, SOURCE_LABEL)
+        return R.processed_fact(spark, root, entity, None, SOURCE_LABEL, RUN_TS)
 
     job.__name__ = f"ingest_{entity}"
     job.__doc__ = f"Processed {entity} after every drop, each upserted on its keys in date order."
@@ -174,7 +175,7 @@ def results_snapshot_export(spark: SparkSession, root: str, dest: str | None = N
 
 
 def race_results(spark: SparkSession, root: str) -> DataFrame:
-    return R.race_results(spark, root)
+    return R.race_results(spark, root, None, RUN_TS)
 
 
 def driver_standings(spark: SparkSession, root: str) -> DataFrame:
@@ -186,7 +187,7 @@ def constructor_standings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def calculated_race_results(spark: SparkSession, root: str) -> DataFrame:
-    return R.calculated_race_results(spark, root)
+    return R.calculated_race_results(spark, root, None, RUN_TS)
 
 
 def dominant_drivers(spark: SparkSession, root: str, first: int | None = None, last: int | None = None) -> DataFrame:

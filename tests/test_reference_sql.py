@@ -1,0 +1,15 @@
+"""Every job with a reference SQL file returns the same rows as DuckDB running that SQL."""
+
+from __future__ import annotations
+
+import pytest
+
+from lakestrata import jobs, sql
+
+from .conftest import assert_same
+
+
+@pytest.mark.parametrize("name", sql.names())
+def test_job_matches_reference_sql(spark, root, duck, name):
+    df = getattr(jobs, name)(spark, root)
+    assert_same(df, duck, sql.load(name))
