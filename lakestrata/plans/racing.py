@@ -355,10 +355,13 @@ def _competition_rank(order: list[Column], partition: list[str] | None = None) -
 
 
 def driver_standings_from(rr: DataFrame) -> DataFrame:
-    """Season standings per driver from presentation race results."""
-    g = rr.groupBy("race_year", "driver_id").agg(
-        F.max("driver_name").alias("driver_name"),
-        F.max("driver_nationality").alias("driver_nationality"),
+    """Season standings per driver from presentation race results.
+
+    Name and nationality depend on the driver id alone, so they are grouping keys rather
+    than aggregates: the aggregation buffers stay fixed-width and Spark uses a hash
+    aggregate with map-side combining.
+    """
+    g = rr.groupBy("race_year", "driver_id", "driver_name", "driver_nationality").agg(
         F.sum(F.col("points").cast("double")).alias("total_points"),
         F.count(F.when(F.col("position") == 1, 1)).alias("wins"),
     )
@@ -368,8 +371,7 @@ def driver_standings_from(rr: DataFrame) -> DataFrame:
 
 def team_standings_from(rr: DataFrame) -> DataFrame:
     """Season standings per team (all its drivers) from presentation race results."""
-    g = rr.groupBy("race_year", "constructor_id").agg(
-        F.max("team").alias("team"),
+    g = rr.groupBy("race_year", "constructor_id", "team").agg(
         F.sum(F.col("points").cast("double")).alias("total_points"),
         F.count(F.when(F.col("position") == 1, 1)).alias("wins"),
     )
