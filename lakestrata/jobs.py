@@ -82,7 +82,8 @@ def ingest_file_drop(spark: SparkSession, root: str, file_date: str | None = Non
         raw = read_raw(spark, root, entity) if entity in SNAPSHOT_ENTITIES else read_drop(spark, root, entity, file_date)
         rows_read = raw.count()
         try:
-            R.ingest_drop(spark, root, entity, file_date, VersionedTable(spark, f"{warehouse}/{entity}"), SOURCE_LABEL)
+            table = VersionedTable(spark, f"{warehouse}/{entity}", R.SNAPSHOT_LAYOUT.get(entity, ()))
+            R.ingest_drop(spark, root, entity, file_date, table, SOURCE_LABEL)
             report.append((entity, rows_read, "Success"))
         except Exception as exc:
             report.append((entity, rows_read, "Failed"))

@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..sources.tables import VersionedTable
 from .dedupe import latest_per_key
 from .merge import S, T, parse_keys
 
@@ -153,16 +154,46 @@ def restore_state(history: DataFrame, keys: Sequence[str], version: int, batch_i
 def superseded_rows(history: DataFrame, keys: Sequence[str], cutoff) -> DataFrame:
     """History rows of a key that has a later row with ``batch_ts <= cutoff``.
 
-    A per-key window gives the newest batch at or before the cutoff; rows older than it
-    can go without changing any state at or after the cutoff.
+    The newest batch at or before the cutoff per key is an ordinary aggregate (reduced
+    inside each task before the shuffle, so a key with very many versions stays cheap);
+    rows older than it can go without changing any state at or after the cutoff.
     """
-    c = _ts(cutoff)
-    w = Window.partitionBy(*keys)
-    newest = F.max(F.when(F.col("batch_ts") <= c, F.col("batch_id"))).over(w)
-    return history.withColumn("__keep_from", newest).where(F.col("batch_id") < F.col("__keep_from")).drop("__keep_from")
+    keys = list(keys)
+    keep_from = (
+        history.where(F.col("batch_ts") <= _ts(cutoff)).groupBy(*keys).agg(F.max("batch_id").alias("__keep_from"))
+    )
+    return history.join(keep_from, keys).where(F.col("batch_id") < F.col("__keep_from")).select(*history.columns)
 
 
 def expire_history(history: DataFrame, keys: Sequence[str], cutoff) -> DataFrame:
     """History without the rows superseded before ``cutoff`` (record the cutoff alongside)."""
     gone = superseded_rows(history, keys, cutoff).select(*keys, "batch_id")
     return history.join(gone, [*keys, "batch_id"], "left_anti")
+
+
+CUTOFF_SCHEMA = "cutoff TIMESTAMP, expired_rows BIGINT"
+
+
+def expire_history_table(history: VersionedTable, control: VersionedTable, keys: Sequence[str], cutoff) -> DataFrame:
+    """Drop superseded rows from a stored history and record the cutoff in a control table.
+
+    The trimmed history is written as the history's next version; the control row is what
+    ``recorded_cutoff`` reads, so later reads before the cutoff raise instead of returning
+    a partial table. Returns the rows that were dropped (read from the previous version).
+    """
+    spark = history.spark
+    before = history.read()
+    version = history.current_version()
+    gone = superseded_rows(before, keys, cutoff)
+    n = gone.count()
+    history.write(expire_history(before, keys, cutoff))
+    row = spark.createDataFrame([(None, n)], CUTOFF_SCHEMA).withColumn("cutoff", _ts(cutoff))
+    control.write(control.read().unionByName(row) if control.exists() else row)
+    return superseded_rows(history.read(version), keys, cutoff)
+
+
+def recorded_cutoff(control: VersionedTable):
+    """The latest expiry cutoff recorded for a history (None when nothing was expired)."""
+    if not control.exists():
+        return None
+    return control.read().agg(F.max("cutoff")).collect()[0][0]

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..sources.tables import list_files
+from ..sources.tables import VersionedTable, list_files
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
@@ -41,7 +41,8 @@ def compact_files(spark: SparkSession, source_path: str, dest_path: str, target_
     """Rewrite a folder of many small files as ``ceil(rows / target_rows)`` even files.
 
     The copy goes to ``dest_path`` (a new location); the source is untouched, so readers
-    switch only once the copy is complete. The row count comes from the Parquet footers.
+    switch only once the copy is complete. The row count is answered from the Parquet
+    footers, without reading the data.
     """
     src = spark.read.parquet(source_path)
     rows = src.count()
@@ -50,6 +51,18 @@ def compact_files(spark: SparkSession, source_path: str, dest_path: str, target_
     return spark.read.parquet(dest_path)
 
 
+def compact_table(table: VersionedTable, target_rows: int) -> DataFrame:
+    """Compact a versioned table: the compacted copy is written as its next version.
+
+    Readers keep reading the current version until the new one is complete (staging and
+    swap in one step); no file of the old version is touched.
+    """
+    cur = table.read()
+    n = max(1, math.ceil(cur.count() / max(1, target_rows)))
+    table.write(cur.repartition(n))
+    return table.read()
+
+
 def cluster_rows(spark: SparkSession, df: DataFrame, dest_path: str, cols: Sequence[str], n_files: int) -> DataFrame:
     """Write ``n_files`` files, each covering a narrow range of ``cols`` (range partitioning).
 

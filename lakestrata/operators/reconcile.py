@@ -143,3 +143,8 @@ def run_quality_rules(
     if failed_only:
         verdicts = verdicts.where(F.col("result") == "Failed")
     return verdicts
+
+
+def append_verdicts(verdicts: DataFrame, log_path: str) -> None:
+    """Append all verdicts of a run to the result log in one write."""
+    verdicts.write.mode("append").parquet(log_path)

@@ -191,11 +191,13 @@ def notes_load(
     full: bool,
     run_id: str,
     target: VersionedTable | None = None,
+    log: RunLog | None = None,
 ) -> DataFrame:
     """Attach four ordered note streams, a labelled summary and the decoded hazard per complaint.
 
-    Parents are all complaints on a full run, else those changed since ``mark``. The
-    result is merged on complaint_id into ``target`` when one is given.
+    Parents are all complaints on a full run, else those changed since ``mark``. When a
+    ``target`` is given the result is merged into it on complaint_id as one audited step
+    of ``log`` (by default the run log kept beside the target).
     """
     comp = complaints(spark, root)
     notes = read_raw(spark, root, "complaint_notes")
@@ -217,8 +219,14 @@ def notes_load(
     )
     if target is None:
         return out
-    state = merge_upsert(target.read(), out, ["complaint_id"]) if target.exists() else out
-    target.write(state)
+    log = log or RunLog(spark, VersionedTable(spark, f"{target.root}_run_log"))
+
+    def load(observe: Callable[[DataFrame], DataFrame]) -> None:
+        batch = observe(out)
+        state = merge_upsert(target.read(), batch, ["complaint_id"]) if target.exists() else batch
+        target.write(state)
+
+    audited_load(spark, log, run_id, "notes", "notes", "complaint_notes", mark if not full else None, load, "complaint_id")
     return target.read()
 
 

@@ -127,14 +127,15 @@ def audited_load(
     table_name: str,
     mark: Column | str | None,
     load: Callable[[Callable[[DataFrame], DataFrame]], None],
-    id_col: str,
-) -> None:
-    """Run one load step between two run-log entries.
+    id_col: str | None,
+) -> dict:
+    """Run one load step between two run-log entries and return its observed figures.
 
     ``Inprogress`` is logged first; ``load`` receives an ``observe`` function to wrap the
-    DataFrame it writes, so the row count and id range are gathered during that write
-    (no second pass). The final entry (``Completed`` or ``Error`` with the message)
-    replaces the first; after an error the exception is raised again.
+    DataFrame it writes, so the row count and id range (of ``id_col``, when given) are
+    gathered during that write, not by a second pass. The final entry (``Completed`` or
+    ``Error`` with the message) replaces the first; after an error the exception is
+    raised again.
     """
     started = spark.range(1).select(F.current_timestamp().alias("t")).collect()[0].t
     mark_col = _ts(mark) if mark is not None else F.lit(None)
@@ -145,12 +146,9 @@ def audited_load(
     obs = Observation(f"audit_{run_id}_{step_id}".replace("-", "_"))
 
     def observe(df: DataFrame) -> DataFrame:
-        return df.observe(
-            obs,
-            F.count(F.lit(1)).alias("row_count"),
-            F.min(id_col).cast("bigint").alias("min_id"),
-            F.max(id_col).cast("bigint").alias("max_id"),
-        )
+        lo = F.min(id_col).cast("bigint") if id_col else F.min(F.lit(None).cast("bigint"))
+        hi = F.max(id_col).cast("bigint") if id_col else F.max(F.lit(None).cast("bigint"))
+        return df.observe(obs, F.count(F.lit(1)).alias("row_count"), lo.alias("min_id"), hi.alias("max_id"))
 
     try:
         load(observe)
@@ -166,6 +164,7 @@ def audited_load(
                row_count=m.get("row_count", 0), min_id=m.get("min_id"), max_id=m.get("max_id"),
                source_mark=mark_col, started_at=F.lit(started), ended_at=F.current_timestamp())
     )
+    return m
 
 
 # --------------------------------------------------------------------------- config-driven loads
@@ -180,43 +179,49 @@ def config_driven_load(
     target_root: str,
     run_id: str,
     force_full: bool = False,
-    run_ts: str | None = None,
     load_col: str = "loaded_at",
+    log: RunLog | None = None,
 ) -> DataFrame:
     """Load every table of a config by its own mode and report one row per table.
 
     ``full`` tables are overwritten with all source rows. ``incremental`` tables read rows
     changed since the target's own watermark and merge them on their (trimmed) keys,
     keeping each row's first load time; they are overwritten when the target is empty or
-    ``force_full`` is set. Repeated step ids are rejected. A failing table is reported as
-    ``Error`` and the run raises.
+    ``force_full`` is set. Repeated step ids are rejected. Each table is one audited step
+    in the run log (``target_root/_run_log`` unless ``log`` is given); a failing table is
+    reported as ``Error`` and the run raises after the report is built.
     """
     rows = config.orderBy("step_id").collect()
     ids = [r.step_id for r in rows]
     if len(ids) != len(set(ids)):
         raise ValueError(f"repeated step ids in load config: {ids}")
+    log = log or RunLog(spark, VersionedTable(spark, f"{target_root}/_run_log"))
     report = []
     failure = None
     for r in rows:
         table = VersionedTable(spark, f"{target_root}/{r.table_name}")
         src = read_source(r.table_name)
-        obs = Observation(f"cfg_{r.step_id}")
-        used = "full"
-        try:
-            if r.load_type == "incremental" and not force_full and table.exists():
+        incremental = r.load_type == "incremental" and not force_full and table.exists()
+        keys = parse_keys(r.merge_keys) if r.load_type == "incremental" else []
+        mark = None
+        if incremental:
+            mark = watermark_from_target(table.read(), 0, r.update_column, load_col).collect()[0].mark
+
+        def load(observe, table=table, src=src, incremental=incremental, keys=keys, mark=mark, r=r):
+            if r.load_type not in ("full", "incremental"):
+                raise ValueError(f"unknown load type {r.load_type!r}")
+            if incremental:
                 current = table.read()
-                mark = watermark_from_target(current, 0, r.update_column, load_col).collect()[0].mark
-                batch = incremental_extract(src, F.lit(mark), (load_col, r.update_column))
-                batch = batch.observe(obs, F.count(F.lit(1)).alias("n"))
-                keys = parse_keys(r.merge_keys)
-                state = merge_frames(current, batch.select(*current.columns), keys, on_match={load_col: T(load_col)})
+                batch = observe(incremental_extract(src, F.lit(mark), (load_col, r.update_column)))
+                state = merge_frames(current, batch.select(*current.columns), keys, on_match={load_col: T(load_col)}, check_unique=False)
                 table.write(state)
-                used = "incremental"
-            elif r.load_type in ("full", "incremental"):
-                table.write(src.observe(obs, F.count(F.lit(1)).alias("n")))
             else:
-                raise ValueError(f"unknown load type {r.load_type!r}")
-            report.append((r.table_name, used, int(obs.get.get("n", 0)), "Completed", run_id))
+                table.write(observe(src))
+
+        used = "incremental" if incremental else "full"
+        try:
+            m = audited_load(spark, log, run_id, str(r.step_id), r.source, r.table_name, mark, load, keys[0] if len(keys) == 1 else None)
+            report.append((r.table_name, used, int(m.get("row_count", 0)), "Completed", run_id))
         except Exception as exc:
             report.append((r.table_name, used, None, "Error", run_id))
             failure = exc

@@ -300,7 +300,38 @@ def race_results(spark: SparkSession, root: str, upto: str | None = None, run_ts
     dimensions are broadcast; races grows with the data, so its join is left to the
     planner (adaptive execution switches it to a broadcast when the runtime size allows).
     """
-    res = _per_drop_results(spark, root, upto)
+    joined = enrich_results(spark, root, _per_drop_results(spark, root, upto))
+    latest = latest_per_key(joined, ["race_id", "driver_id"], order=["file_date"])
+    return latest.withColumn("created_date", _clock(run_ts))
+
+
+def race_results_step(
+    spark: SparkSession,
+    root: str,
+    processed: DataFrame,
+    file_date: str,
+    target: VersionedTable,
+    run_ts=None,
+) -> DataFrame:
+    """Weekly step: merge one drop's processed results into the presentation table.
+
+    Only the rows the drop wrote are read (an equality on ``file_date``, pushed to the
+    scan), joined to their dimensions and upserted on (race_id, driver_id).
+    """
+    batch = enrich_results(spark, root, processed.where(F.col("file_date") == _date(file_date)))
+    batch = batch.withColumn("created_date", _clock(run_ts))
+    state = merge_frames(target.read(), batch, ["race_id", "driver_id"]) if target.exists() else batch
+    target.write(state)
+    return target.read()
+
+
+def enrich_results(spark: SparkSession, root: str, res: DataFrame) -> DataFrame:
+    """Processed results inner-joined to races, circuits, drivers and teams (presentation columns).
+
+    The three fixed-size dimensions are broadcast; races grows with the data, so its join
+    is left to the planner (adaptive execution switches it to a broadcast when the
+    runtime size allows).
+    """
     races = read_raw(spark, root, "races").select(
         F.col("raceId").alias("race_id"),
         F.col("year").alias("race_year"),
@@ -320,7 +351,7 @@ def race_results(spark: SparkSession, root: str, upto: str | None = None, run_ts
     teams = read_raw(spark, root, "constructors").select(
         F.col("constructorId").alias("constructor_id"), F.col("name").alias("team")
     )
-    joined = (
+    return (
         res.join(races, "race_id")
         .join(F.broadcast(circuits), "circuit_id")
         .join(F.broadcast(drivers), "driver_id")
@@ -345,8 +376,6 @@ def race_results(spark: SparkSession, root: str, upto: str | None = None, run_ts
             "file_date",
         )
     )
-    latest = latest_per_key(joined, ["race_id", "driver_id"], order=["file_date"])
-    return latest.withColumn("created_date", _clock(run_ts))
 
 
 def _competition_rank(order: list[Column], partition: list[str] | None = None) -> Column:

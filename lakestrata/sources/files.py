@@ -42,6 +42,14 @@ def read_csv_quarantine(spark: SparkSession, path: str, schema: StructType | str
     return spark.read.parquet(stage_path)
 
 
+def split_quarantine(staged: DataFrame, good_path: str, quarantine_path: str) -> tuple[DataFrame, DataFrame]:
+    """Write typed good rows and quarantined raw lines to their own tables; return both."""
+    good_rows(staged).write.mode("errorifexists").parquet(good_path)
+    quarantined_rows(staged).write.mode("errorifexists").parquet(quarantine_path)
+    spark = staged.sparkSession
+    return spark.read.parquet(good_path), spark.read.parquet(quarantine_path)
+
+
 def good_rows(staged: DataFrame) -> DataFrame:
     return staged.where(F.col(CORRUPT_COL).isNull()).drop(CORRUPT_COL)
 

@@ -66,3 +66,20 @@ def test_expiry_keeps_every_later_state(hist):
 def test_seeding_twice_raises(spark, hist):
     with pytest.raises(ValueError, match="already has a change history"):
         H.seed_history(spark.createDataFrame([(1, "a")], SCHEMA), "2026-01-01 00:00:00", existing=hist)
+
+
+def test_stored_expiry_records_its_cutoff(spark, hist):
+    import uuid
+
+    from lakestrata.sources.tables import VersionedTable
+
+    base = f"{spark.sparkContext.getCheckpointDir()}/tests/hist-{uuid.uuid4().hex[:8]}"
+    table, control = VersionedTable(spark, f"{base}/h"), VersionedTable(spark, f"{base}/c")
+    table.write(hist)
+    dropped = H.expire_history_table(table, control, ["id"], "2026-01-02 00:00:00")
+    assert [(r.id, r.batch_id) for r in dropped.collect()] == [(2, 0)]
+    cutoff = H.recorded_cutoff(control)
+    assert cutoff == dt.datetime(2026, 1, 2)
+    assert table.read().count() == hist.count() - 1
+    with pytest.raises(ValueError, match="cutoff"):
+        H.state_as_of(table.read(), ["id"], ts="2026-01-01 06:00:00", cutoff=cutoff)
