@@ -82,8 +82,7 @@ def ingest_file_drop(spark: SparkSession, root: str, file_date: str | None = Non
         raw = read_raw(spark, root, entity) if entity in SNAPSHOT_ENTITIES else read_drop(spark, root, entity, file_date)
         rows_read = raw.count()
         try:
-            table = VersionedTable(spark, f"{warehouse}/{entity}", R.SNAPSHOT_LAYOUT.get(entity, ()))
-            R.ingest_drop(spark, root, entity, file_date, table, SOURCE_LABEL)
+            R.ingest_drop(spark, root, entity, file_date, warehouse, SOURCE_LABEL)
             report.append((entity, rows_read, "Success"))
         except Exception as exc:
             report.append((entity, rows_read, "Failed"))
@@ -121,9 +120,10 @@ def replay_all_drops(spark: SparkSession, root: str, warehouse: str | None = Non
         counts = c if counts is None else counts.unionByName(c)
     for entity in INCREMENTAL_ENTITIES:
         spec = R.FACT_SPECS[entity]
-        table = VersionedTable(spark, f"{warehouse}/{entity}")
         state = R.processed_fact(spark, root, entity, None, SOURCE_LABEL)
-        table.write(state)
+        bucketed = state.withColumn(R.BUCKET_COL, layout.bucket_of("race_id", R.RACE_BUCKETS))
+        # Same bucketed layout as the weekly step, so weekly merges can continue from here.
+        layout.partitioned_export(bucketed, R.processed_table_path(warehouse, entity), [R.BUCKET_COL], spread_by=list(spec.keys))
         rows = spec.rename(read_raw(spark, root, entity))
         per_drop = one_row_per_drop(rows, spec.within, spec.on_conflict)
         first = per_drop.groupBy(*spec.keys).agg(F.min("file_date").alias("file_date"))
@@ -154,7 +154,7 @@ def lap_times_partitioned_export(spark: SparkSession, root: str, dest: str | Non
     dest = dest or run_folder(spark, "lap_times_by_season")
     laps = R.rename_lap_times(read_raw(spark, root, "lap_times")).drop("file_date")
     races = read_raw(spark, root, "races").select(F.col("raceId").alias("race_id"), F.col("year").alias("race_year"))
-    layout.partitioned_export(laps.join(races, "race_id", "left"), dest, ["race_year"], max_rows)
+    layout.partitioned_export(laps.join(races, "race_id", "left"), dest, ["race_year"], max_rows, spread_by=["race_id", "driver_id", "lap"])
     return spark.read.parquet(dest).select("race_id", "driver_id", "lap", "position", "time", "milliseconds", "race_year")
 
 

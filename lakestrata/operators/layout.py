@@ -25,13 +25,23 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]
     )
 
 
-def partitioned_export(df: DataFrame, path: str, partition_cols: Sequence[str], max_records: int | None = None, fmt: str = "parquet") -> None:
+def partitioned_export(
+    df: DataFrame,
+    path: str,
+    partition_cols: Sequence[str],
+    max_records: int | None = None,
+    fmt: str = "parquet",
+    spread_by: Sequence[str] = (),
+) -> None:
     """One folder per partition value, at most ``max_records`` rows per file.
 
-    Rows are first hash-distributed on the partition columns, so each task writes the
-    files of a few folders instead of every task writing a small file into every folder.
+    Rows are first range-partitioned on the partition columns and then ``spread_by``, so
+    each task writes the files of a few neighbouring folders (not a small file into every
+    folder), and a folder holding a large share of the rows is split across several tasks
+    instead of landing in one.
     """
-    w = df.repartition(*partition_cols).write.mode("errorifexists").partitionBy(*partition_cols)
+    keys = [F.col(c) for c in (*partition_cols, *spread_by)]
+    w = df.repartitionByRange(*keys).write.mode("errorifexists").partitionBy(*partition_cols)
     if max_records:
         w = w.option("maxRecordsPerFile", int(max_records))
     w.format(fmt).save(path)
@@ -81,3 +91,39 @@ def cluster_rows(spark: SparkSession, df: DataFrame, dest_path: str, cols: Seque
 def file_count(spark: SparkSession, path: str, suffix: str = ".parquet") -> int:
     return len(list_files(spark, path, suffix))
 
+
+
+def bucket_of(col: str, buckets: int):
+    """A stable hash bucket of ``col`` in ``[0, buckets)``, used as a partition column."""
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
+
+
+def merge_into_partitions(
+    spark: SparkSession,
+    target_path: str,
+    batch: DataFrame,
+    keys: Sequence[str],
+    partition_col: str,
+    stage_path: str,
+) -> None:
+    """Upsert ``batch`` into a partitioned Parquet table, rewriting only touched partitions.
+
+    The target rows of the partitions the batch touches are read through a semi join with
+    the (broadcast, at most one row per partition) list of touched partitions, so dynamic
+    partition pruning skips every other partition at the scan. The merged rows are staged
+    first, because a path cannot be overwritten while it is being read, and then written
+    back with dynamic partition overwrite: partitions the batch does not touch are never
+    read or rewritten. ``keys`` must determine ``partition_col``.
+    """
+    from .merge import merge_frames
+    from ..sources.tables import remove_own_folder
+
+    if not list_files(spark, target_path, ".parquet"):
+        overwrite_partitions(batch, target_path, [partition_col])
+        return
+    touched = batch.select(partition_col).distinct()
+    current = spark.read.parquet(target_path).join(F.broadcast(touched), partition_col, "left_semi")
+    merged = merge_frames(current.select(*batch.columns), batch, list(keys), check_unique=False)
+    merged.write.mode("errorifexists").parquet(stage_path)
+    overwrite_partitions(spark.read.parquet(stage_path), target_path, [partition_col])
+    remove_own_folder(spark, stage_path)

@@ -22,7 +22,7 @@ from ..operators.dedupe import latest_per_key
 from ..operators.merge import merge_frames
 from ..operators.replay import one_row_per_drop, replay_upserts
 from ..sources.raw import read_drop, read_raw, read_upto
-from ..sources.tables import VersionedTable
+from ..sources.tables import VersionedTable, list_files
 
 DEFAULT_SOURCE = "feed"
 
@@ -207,9 +207,9 @@ class FactSpec:
 
 FACT_SPECS = {
     # Results: one row per race and driver within a drop (which one is open), then an
-    # upsert on result and race. Both keys contain race_id, so partitioning by race
-    # serves both aggregations.
-    "results": FactSpec(rename_results, ("result_id", "race_id"), ("race_id", "driver_id"), "keep_one", ("race_id",)),
+    # upsert on result and race. Each step is its own aggregation with map-side combining,
+    # so no single race, however large, lands in one task.
+    "results": FactSpec(rename_results, ("result_id", "race_id"), ("race_id", "driver_id"), "keep_one", ()),
     "pit_stops": FactSpec(rename_pit_stops, ("race_id", "driver_id", "stop"), ("race_id", "driver_id", "stop"), "fail", ("race_id", "driver_id", "stop")),
     # Lap times are the largest table and one driver holds a tenth of it: partition on
     # the whole key, never on the driver alone.
@@ -248,39 +248,60 @@ def drop_batch(spark: SparkSession, root: str, entity: str, file_date: str, sour
     )
 
 
+# Processed fact tables are laid out in hash buckets of race_id: a weekly drop touches few
+# races, so its merge rewrites only their buckets. The bucket count bounds the number of
+# folders whatever the number of races.
+RACE_BUCKETS = 64
+BUCKET_COL = "race_bucket"
+
+
+def processed_table_path(warehouse: str, entity: str) -> str:
+    return f"{warehouse}/{entity}"
+
+
+def read_processed(spark: SparkSession, warehouse: str, entity: str) -> DataFrame:
+    """A stored processed table with its contract columns (the bucket folder column dropped)."""
+    if entity in SNAPSHOT_BUILDERS:
+        return VersionedTable(spark, processed_table_path(warehouse, entity)).read()
+    return spark.read.parquet(processed_table_path(warehouse, entity)).drop(BUCKET_COL)
+
+
 def ingest_drop(
     spark: SparkSession,
     root: str,
     entity: str,
     file_date: str,
-    table: VersionedTable,
+    warehouse: str,
     source: str = DEFAULT_SOURCE,
     run_ts=None,
+    stage_root: str | None = None,
 ) -> int:
-    """Weekly step for one entity: write snapshots whole, merge increments into ``table``.
+    """Weekly step for one entity of drop ``file_date`` into ``warehouse``.
 
-    Snapshot entities replace the table. Incremental entities create it on first use and
-    otherwise merge the drop on the entity's keys: only rows of keys present in the drop
-    change, every other row is carried over. The new state is written as a new version, so
-    the version being read is never overwritten. Returns the row count of the new state.
+    Snapshot entities are written whole as the next version of their table. Incremental
+    entities are created on first use and otherwise merged on the entity's keys, rewriting
+    only the race buckets the drop touches; every other row is left where it is. Returns
+    the row count of the table afterwards.
     """
+    from ..operators.layout import bucket_of, merge_into_partitions
+
+    path = processed_table_path(warehouse, entity)
     if entity in SNAPSHOT_BUILDERS:
-        state = ingest_snapshot(spark, root, entity, file_date, source, run_ts)
-    else:
-        batch = drop_batch(spark, root, entity, file_date, source, run_ts)
-        if table.exists():
-            state = merge_frames(table.read(), batch, list(FACT_SPECS[entity].keys), check_unique=False)
-        else:
-            state = batch
-    table.write(state)
-    return table.read().count()
+        table = VersionedTable(spark, path, SNAPSHOT_LAYOUT.get(entity, ()))
+        table.write(ingest_snapshot(spark, root, entity, file_date, source, run_ts))
+        return table.read().count()
+    batch = drop_batch(spark, root, entity, file_date, source, run_ts)
+    batch = batch.withColumn(BUCKET_COL, bucket_of("race_id", RACE_BUCKETS))
+    stage = f"{stage_root or warehouse}/_stage_{entity}_{file_date}"
+    merge_into_partitions(spark, path, batch, [*FACT_SPECS[entity].keys, BUCKET_COL], BUCKET_COL, stage)
+    return spark.read.parquet(path).count() if list_files(spark, path, ".parquet") else 0
 
 
 def current_results(spark: SparkSession, root: str, upto: str | None = None) -> DataFrame:
     """Raw-named current results: per drop one row per race and driver, then the newest drop per result."""
     spec = FACT_SPECS["results"]
     raw = read_upto(spark, root, "results", upto)
-    return replay_upserts(raw, ("resultId", "raceId"), ("raceId", "driverId"), spec.on_conflict, ("raceId",))
+    return replay_upserts(raw, ("resultId", "raceId"), ("raceId", "driverId"), spec.on_conflict)
 
 
 # --------------------------------------------------------------------------- presentation
@@ -288,7 +309,7 @@ def current_results(spark: SparkSession, root: str, upto: str | None = None) ->
 
 def _per_drop_results(spark: SparkSession, root: str, upto: str | None) -> DataFrame:
     """Processed rows exactly as each drop wrote them (one row per race and driver per drop)."""
-    rows = rename_results(read_upto(spark, root, "results", upto)).repartition("race_id")
+    rows = rename_results(read_upto(spark, root, "results", upto))
     return one_row_per_drop(rows, ("race_id", "driver_id"), "keep_one")
 
 

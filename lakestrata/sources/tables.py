@@ -108,3 +108,10 @@ class VersionedTable:
             w = w.partitionBy(*self.partition_by)
         w.parquet(self.path(v))
         return v
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a staging folder that the calling job created itself in this run."""
+    fs, p, _ = _fs(spark, path)
+    if fs.exists(p):
+        fs.delete(p, True)

@@ -9,36 +9,51 @@ from pyspark.sql import functions as F
 
 from lakestrata.plans import racing as R
 from lakestrata.sources.raw import drop_dates
-from lakestrata.sources.tables import VersionedTable
 
 from .conftest import data_dir, spark_rows
 
 
 def _fresh(spark, name):
     base = spark.sparkContext.getCheckpointDir()
-    return VersionedTable(spark, f"{base}/tests/{name}-{uuid.uuid4().hex[:8]}")
+    return f"{base}/tests/{name}-{uuid.uuid4().hex[:8]}"
 
 
 @pytest.mark.parametrize("entity", ["results", "pit_stops", "lap_times", "qualifying"])
 def test_incremental_ingest_equals_replay(spark, entity):
     root = data_dir("sf0.001")
-    table = _fresh(spark, entity)
+    warehouse = _fresh(spark, entity)
     for d in drop_dates(spark, root):
-        R.ingest_drop(spark, root, entity, d, table, run_ts="2026-12-01 00:00:00")
-    stored = table.read()
+        R.ingest_drop(spark, root, entity, d, warehouse, run_ts="2026-12-01 00:00:00")
+    stored = R.read_processed(spark, warehouse, entity)
     closed = R.processed_fact(spark, root, entity, None, run_ts="2026-12-01 00:00:00")
     assert spark_rows(stored.select(*closed.columns)) == spark_rows(closed)
 
 
 def test_rerunning_a_drop_changes_nothing(spark):
     root = data_dir("sf0.001")
-    table = _fresh(spark, "results")
+    warehouse = _fresh(spark, "results")
     dates = drop_dates(spark, root)
     for d in dates:
-        R.ingest_drop(spark, root, "results", d, table, run_ts="2026-12-01 00:00:00")
-    before = spark_rows(table.read())
-    R.ingest_drop(spark, root, "results", dates[-1], table, run_ts="2026-12-01 00:00:00")
-    assert spark_rows(table.read()) == before
+        R.ingest_drop(spark, root, "results", d, warehouse, run_ts="2026-12-01 00:00:00")
+    before = spark_rows(R.read_processed(spark, warehouse, "results"))
+    R.ingest_drop(spark, root, "results", dates[-1], warehouse, run_ts="2026-12-01 00:00:00")
+    assert spark_rows(R.read_processed(spark, warehouse, "results")) == before
+
+
+def test_weekly_merge_rewrites_only_touched_buckets(spark):
+    root = data_dir("sf0.01")
+    warehouse = _fresh(spark, "laps")
+    dates = drop_dates(spark, root)
+    for d in dates[:-1]:
+        R.ingest_drop(spark, root, "lap_times", d, warehouse)
+    path = f"{warehouse}/lap_times"
+    files_before = set(spark.read.parquet(path).inputFiles())
+    R.ingest_drop(spark, root, "lap_times", dates[-1], warehouse)
+    files_after = set(spark.read.parquet(path).inputFiles())
+    touched = R.drop_batch(spark, root, "lap_times", dates[-1]).select(
+        F.pmod(F.xxhash64("race_id"), F.lit(R.RACE_BUCKETS)).alias("b")).distinct().count()
+    kept = files_before & files_after
+    assert kept and len({f.split(R.BUCKET_COL + "=")[1].split("/")[0] for f in files_before - kept}) == touched
 
 
 def test_replay_up_to_a_drop_matches_its_prefix(spark):
