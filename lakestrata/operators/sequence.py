@@ -1,0 +1,105 @@
+"""Row numbers within groups that stay balanced when one group holds a large share of rows.
+
+``row_number() OVER (PARTITION BY key ORDER BY ...)`` sends every row of a key to one
+task. Here the rows are instead range-partitioned on (key, order, rest of the row), so a
+large key is cut across several tasks, and sorted within each task. Each task numbers its
+rows per key (a pandas pass over the sorted Arrow batches); only the first key of a task
+can continue a key from earlier tasks, so a table of at most one offset per task (a bound
+of the number of partitions) corrects those rows through a broadcast join.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+import numpy as np
+import pandas as pd
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
+
+
+def _same_as(pdf: pd.DataFrame, keys: Sequence[str], key: tuple) -> np.ndarray:
+    same = np.ones(len(pdf), dtype=bool)
+    for c, v in zip(keys, key):
+        col = pdf[c]
+        same &= col.isna().to_numpy() if v is None or (isinstance(v, float) and np.isnan(v)) else (col == v).fillna(False).to_numpy()
+    return same
+
+
+def _number_partition(keys: Sequence[str], name: str):
+    def run(batches):
+        pid = TaskContext.get().partitionId()
+        carry_key, carry = None, 0
+        pos = 0
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            seq = pdf.groupby(list(keys), sort=False, dropna=False).cumcount().to_numpy() + 1
+            if carry_key is not None:
+                same = _same_as(pdf, keys, carry_key)
+                run_len = len(same) if same.all() else int(np.argmin(same))
+                seq[:run_len] += carry
+            last = pdf.iloc[-1]
+            carry_key = tuple(None if pd.isna(last[c]) else last[c] for c in keys)
+            carry = int(seq[-1])
+            out = pdf.copy()
+            out[name] = seq.astype("int64")
+            out["__pid"] = np.int32(pid)
+            out["__pos"] = np.arange(pos, pos + len(pdf), dtype="int64")
+            pos += len(pdf)
+            yield out
+
+    return run
+
+
+def sequence_number(
+    df: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    name: str = "seq_no",
+    partitions: int | None = None,
+) -> DataFrame:
+    """``df`` with ``name`` = 1, 2, ... per ``keys`` in ``order`` (remaining columns break ties)."""
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rest = [c for c in df.columns if c not in (*keys, *order)]
+    sort_cols = [*keys, *order, *rest]
+    ranged = df.repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols)
+    schema = StructType(
+        [*df.schema.fields, StructField(name, LongType()), StructField("__pid", IntegerType()), StructField("__pos", LongType())]
+    )
+    numbered = ranged.mapInPandas(_number_partition(keys, name), schema).checkpoint(eager=True)
+    key_struct = F.struct(*[F.col(k) for k in keys])
+    ends = (
+        numbered.groupBy("__pid")
+        .agg(
+            F.min_by(key_struct, F.col("__pos")).alias("first"),
+            F.max_by(key_struct, F.col("__pos")).alias("last"),
+            F.max_by(F.col(name), F.col("__pos")).alias("last_seq"),
+        )
+        .orderBy("__pid")
+        .collect()
+    )
+    offsets = []
+    carry_key, carry = None, 0
+    for e in ends:
+        first = tuple(e["first"])
+        last = tuple(e["last"])
+        offset = carry if carry_key is not None and first == carry_key else 0
+        if offset:
+            offsets.append((e["__pid"], *first, offset))
+        carry = offset + e["last_seq"] if last == first else e["last_seq"]
+        carry_key = last
+    key_fields = [df.schema[k] for k in keys]
+    off_fields = [StructField(f"__k_{f.name}", f.dataType, True) for f in key_fields]
+    off_schema = StructType([StructField("__opid", IntegerType()), *off_fields, StructField("__offset", LongType())])
+    off = spark.createDataFrame(offsets, off_schema)
+    on = F.col("__pid") == F.col("__opid")
+    for k in keys:
+        on = on & F.col(k).eqNullSafe(F.col(f"__k_{k}"))
+    # At most one offset row per partition, so the broadcast side is bounded by ``n``.
+    joined = numbered.join(F.broadcast(off), on, "left")
+    seq = (F.col(name) + F.coalesce(F.col("__offset"), F.lit(0))).cast("int")
+    return joined.select(*df.columns, seq.alias(name))

@@ -24,6 +24,7 @@ from ..operators.decode import decode_codes
 from ..operators.dedupe import latest_per_key
 from ..operators.eav import PivotColumn, eav_pivot, latest_cells
 from ..operators.merge import merge_frames, merge_preserve, merge_upsert
+from ..operators.sequence import sequence_number
 from ..sources.raw import read_raw
 from ..sources.tables import VersionedTable
 from .control import RunLog, audited_load, incremental_extract, watermark_from_log
@@ -392,11 +393,13 @@ def map_text(df: DataFrame, columns: Sequence[str], cleaner: Callable[[str], str
 
 
 def note_sequence_numbers(notes: DataFrame) -> DataFrame:
-    """Number each complaint's notes from 1 by creation time."""
-    w = Window.partitionBy("complaint_id").orderBy("created_at", "note_type", "note_text", "edited_at")
-    return notes.select(
-        "complaint_id", F.row_number().over(w).cast("int").alias("seq_no"), "created_at", "note_type", "note_text"
-    )
+    """Number each complaint's notes from 1 by creation time.
+
+    Uses the skew-balanced numbering of ``operators.sequence``: a complaint with a very
+    large number of notes is numbered by several tasks, not one.
+    """
+    numbered = sequence_number(notes, ["complaint_id"], ["created_at"], "seq_no")
+    return numbered.select("complaint_id", "seq_no", "created_at", "note_type", "note_text")
 
 
 def latest_note_per_type(notes: DataFrame) -> DataFrame:

@@ -1,0 +1,26 @@
+"""Skew-balanced row numbers equal window row numbers, with one key holding most rows."""
+
+from __future__ import annotations
+
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
+from lakestrata.operators.sequence import sequence_number
+
+
+def test_matches_row_number_with_a_hot_key(spark):
+    hot = spark.range(0, 3000).select(F.lit(7).cast("long").alias("k"), (F.col("id") % 97).alias("t"), F.col("id").alias("v"))
+    cold = spark.range(0, 500).select((F.col("id") % 40).alias("k"), (F.col("id") % 13).alias("t"), (F.col("id") + 10_000).alias("v"))
+    nulls = spark.range(0, 30).select(F.lit(None).cast("long").alias("k"), F.col("id").alias("t"), F.col("id").alias("v"))
+    df = hot.unionByName(cold).unionByName(nulls)
+    got = sequence_number(df, ["k"], ["t"], "seq", partitions=8)
+    w = Window.partitionBy("k").orderBy("t", "v")
+    want = df.withColumn("seq", F.row_number().over(w).cast("int"))
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+
+
+def test_empty_and_single_partition(spark):
+    df = spark.createDataFrame([(1, 2, "a"), (1, 1, "b"), (2, 5, "c")], "k long, t long, x string")
+    got = sorted((r.k, r.t, r.seq) for r in sequence_number(df, ["k"], ["t"], "seq", partitions=1).collect())
+    assert got == [(1, 1, 1), (1, 2, 2), (2, 5, 1)]
+    assert sequence_number(df.limit(0), ["k"], ["t"], "seq", partitions=4).count() == 0
