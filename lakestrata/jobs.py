@@ -146,7 +146,9 @@ def results_partition_overwrite(spark: SparkSession, root: str, target: str | No
         )
         if batch.limit(1).count():
             layout.overwrite_partitions(batch, target, ["race_id"])
-    return spark.read.parquet(target).select("result_id", "race_id", "driver_id", "points", "position", "file_date")
+    # The partition folder names carry race_id as text; read it back with its declared type.
+    out = spark.read.schema("result_id BIGINT, driver_id BIGINT, points FLOAT, position INT, file_date DATE, race_id BIGINT").parquet(target)
+    return out.select("result_id", "race_id", "driver_id", "points", "position", "file_date")
 
 
 def lap_times_partitioned_export(spark: SparkSession, root: str, dest: str | None = None, max_rows: int = EXPORT_ROWS_PER_FILE) -> DataFrame:
