@@ -75,16 +75,33 @@ def name_regex() -> str:
 
 @dataclass(frozen=True)
 class RedactionRule:
+    """A pattern and its placeholder; ``needs`` lists literals of which every match holds one.
+
+    When a text holds none of ``needs`` the pattern cannot match, so the regular expression
+    is skipped for it (a plain substring test is far cheaper than a regex scan).
+    """
+
     pattern: str
     token: str
+    needs: tuple[str, ...] = ()
+
+
+def _title_words() -> tuple[str, ...]:
+    """The leading word of every title: each name match starts with one of them."""
+    words = []
+    for t in [*NAME_TITLES_OPTIONAL_SPACE, *NAME_TITLES_SPACE]:
+        w = t.replace("/", ".").split(".")[0].split(" ")[0]
+        if w not in words:
+            words.append(w)
+    return tuple(words)
 
 
 def default_rules() -> list[RedactionRule]:
     """Phones first, then e-mails, then titled names."""
     return [
-        RedactionRule(phone_regex(), PHONE_TOKEN),
-        RedactionRule(email_regex(), EMAIL_TOKEN),
-        RedactionRule(name_regex(), NAME_TOKEN),
+        RedactionRule(phone_regex(), PHONE_TOKEN, ("+",)),
+        RedactionRule(email_regex(), EMAIL_TOKEN, ("@",)),
+        RedactionRule(name_regex(), NAME_TOKEN, _title_words()),
     ]
 
 
@@ -95,8 +112,15 @@ def redact(col: Column, rules: Sequence[RedactionRule] | None = None) -> Column:
     anonymize.
     """
     out = col
-    for r in rules or default_rules():
-        out = F.regexp_replace(out, F.lit(r.pattern), F.lit(r.token))
+    for r in default_rules() if rules is None else rules:
+        replaced = F.regexp_replace(out, F.lit(r.pattern), F.lit(r.token))
+        if r.needs:
+            hit = None
+            for lit in r.needs:
+                term = out.contains(lit)
+                hit = term if hit is None else (hit | term)
+            replaced = F.when(hit, replaced).otherwise(out)
+        out = replaced
     return out
 
 
