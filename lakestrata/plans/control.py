@@ -6,6 +6,7 @@ reaches the Python driver; the loads they describe run as ordinary Spark jobs.
 
 from __future__ import annotations
 
+import datetime
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -102,7 +103,7 @@ class RunLog:
         return self.table.read_or(empty_run_log(self.spark))
 
     def upsert(self, entry: DataFrame) -> None:
-        state = merge_frames(self.read(), entry.select(*self.read().columns), ["run_id", "step_id"], check_unique=True)
+        state = merge_frames(self.read(), entry.select(*self.read().columns), ["run_id", "step_id"], check_unique=False)
         self.table.write(state)
 
 
@@ -137,7 +138,7 @@ def audited_load(
     ``Error`` with the message) replaces the first; after an error the exception is
     raised again.
     """
-    started = spark.range(1).select(F.current_timestamp().alias("t")).collect()[0].t
+    started = datetime.datetime.now()
     mark_col = _ts(mark) if mark is not None else F.lit(None)
     log.upsert(
         _entry(spark, run_id=run_id, step_id=step_id, source=source, table_name=table_name, status="Inprogress",

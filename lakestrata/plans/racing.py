@@ -308,8 +308,14 @@ def current_results(spark: SparkSession, root: str, upto: str | None = None) ->
 
 
 def _per_drop_results(spark: SparkSession, root: str, upto: str | None) -> DataFrame:
-    """Processed rows exactly as each drop wrote them (one row per race and driver per drop)."""
-    rows = rename_results(read_upto(spark, root, "results", upto))
+    """Processed rows exactly as each drop wrote them (one row per race and driver per drop).
+
+    Rows are hash-partitioned on (race_id, driver_id) once: the per-drop de-duplication,
+    the broadcast dimension joins and the later newest-row-per-(race, driver) step all
+    reuse that partitioning, so presentation results cost a single shuffle. The key holds
+    at most one row per drop and entrant, so no partition can grow with one hot race.
+    """
+    rows = rename_results(read_upto(spark, root, "results", upto)).repartition("race_id", "driver_id")
     return one_row_per_drop(rows, ("race_id", "driver_id"), "keep_one")
 
 
