@@ -475,3 +475,7 @@ def tokenize_fixed(spark: SparkSession, root: str, length: int = 512) -> DataFra
 def extract_reply(spark: SparkSession, root: str) -> DataFrame:
     r = chat.render_chat(_records(spark, root))
     return r.select("conv_id", "turn", chat.extract_reply(F.col("text"), F.col("prompt")).alias("reply"))
+
+
+def qualifying_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return RR.qualifying_gaps(spark, root)

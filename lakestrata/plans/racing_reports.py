@@ -309,3 +309,23 @@ def layered_race_wins(spark: SparkSession, root: str, warehouse: str, prefix: st
     )
     return spark.table(f"{gold}.driver_wins").orderBy(F.desc("number_of_wins"), "name")
 
+
+
+def qualifying_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Each entrant's best qualifying lap and its gap to pole, per race.
+
+    Over processed qualifying (newest drop per entry). The best lap is the fastest of the
+    q1, q2 and q3 texts read as ``m:ss.fff`` (empty or unreadable text is ignored); pole is
+    the race's fastest best lap. Entrants without any readable time keep NULL figures.
+    """
+    q = processed_fact(spark, root, "qualifying")
+    best = F.least(clock_text_ms(F.col("q1")), clock_text_ms(F.col("q2")), clock_text_ms(F.col("q3")))
+    w = Window.partitionBy("race_id")
+    return q.select("race_id", "driver_id", "position", best.alias("best_ms")).select(
+        "race_id",
+        "driver_id",
+        "position",
+        "best_ms",
+        F.min("best_ms").over(w).alias("pole_ms"),
+        (F.col("best_ms") - F.min("best_ms").over(w)).alias("gap_ms"),
+    )
