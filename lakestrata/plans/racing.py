@@ -260,7 +260,7 @@ def processed_table_path(warehouse: str, entity: str) -> str:
 
 
 def read_processed(spark: SparkSession, warehouse: str, entity: str) -> DataFrame:
-    """A stored processed table with its contract columns (the bucket folder column dropped)."""
+    """A stored processed table with its published columns (the bucket folder column dropped)."""
     if entity in SNAPSHOT_BUILDERS:
         return VersionedTable(spark, processed_table_path(warehouse, entity)).read()
     return spark.read.parquet(processed_table_path(warehouse, entity)).drop(BUCKET_COL)

@@ -1,4 +1,4 @@
-"""DuckDB reference SQL for the jobs in ``lakestrata.jobs``, one file per job.
+"""DuckDB SQL stating the expected result for the jobs in ``lakestrata.jobs``, one file per job.
 
 Each file states, over the raw tables registered as views under their own names, what
 the job of the same name returns with its default parameters. The tests run both and

@@ -1,4 +1,4 @@
-"""Every job with a reference SQL file returns the same rows as DuckDB running that SQL.
+"""Every job with an expected-result SQL file returns the same rows as DuckDB running that SQL.
 
 Run on the regular tables and on the odd tables (NULLs, repeated rows, repeated keys).
 """
@@ -18,7 +18,7 @@ FAIL_ON_ODD = {"ingest_lap_times", "replay_all_drops"}
 
 
 @pytest.mark.parametrize("name", sql.names())
-def test_job_matches_reference_sql(spark, root, duck, name):
+def test_job_matches_expected_sql(spark, root, duck, name):
     df = getattr(jobs, name)(spark, root)
     assert_same(df, duck, sql.load(name))
 
@@ -32,7 +32,7 @@ def odd():
 
 
 @pytest.mark.parametrize("name", sql.names())
-def test_job_matches_reference_sql_on_odd_rows(spark, odd, name):
+def test_job_matches_expected_sql_on_odd_rows(spark, odd, name):
     path, con = odd
     if name in FAIL_ON_ODD:
         with pytest.raises(Exception, match="conflicting rows in one drop"):
