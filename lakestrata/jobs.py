@@ -18,7 +18,7 @@ from .operators.merge import delete_where, update_where
 from .operators.replay import one_row_per_drop
 from .plans import chat, complaints as C, control, racing as R, racing_reports as RR
 from .session import run_folder
-from .sources.raw import INCREMENTAL_ENTITIES, SNAPSHOT_ENTITIES, drop_dates, read_drop, read_raw
+from .sources.raw import INCREMENTAL_ENTITIES, SNAPSHOT_ENTITIES, drop_dates, last_drop, read_drop, read_raw
 from .sources.tables import VersionedTable
 
 SOURCE_LABEL = "feed"
@@ -40,7 +40,7 @@ BULK_DELETE_FROM = 101350
 
 def _snapshot_job(entity: str):
     def job(spark: SparkSession, root: str) -> DataFrame:
-        return R.ingest_snapshot(spark, root, entity, drop_dates(spark, root)[-1], SOURCE_LABEL, RUN_TS)
+        return R.ingest_snapshot(spark, root, entity, last_drop(spark, root), SOURCE_LABEL, RUN_TS)
 
     job.__name__ = f"ingest_{entity}"
     job.__doc__ = f"Processed {entity} from the newest drop's full snapshot (declared types, renamed, url dropped, stamped)."
@@ -74,7 +74,7 @@ def ingest_file_drop(spark: SparkSession, root: str, file_date: str | None = Non
     The first failing step is reported ``Failed``, later steps do not run, and the run
     raises after reporting. Rerunning a drop leaves every table as one clean run would.
     """
-    file_date = file_date or drop_dates(spark, root)[-1]
+    file_date = file_date or last_drop(spark, root)
     warehouse = warehouse or run_folder(spark, "processed")
     report = []
     failure = None

@@ -111,5 +111,12 @@ def drop_dates(spark: SparkSession, root: str) -> list[str]:
 
 
 def last_drop(spark: SparkSession, root: str) -> str:
-    """The newest drop date of the racing feed."""
-    return drop_dates(spark, root)[-1]
+    """The newest drop date of the racing feed: one ``max`` over the ``file_date`` columns.
+
+    A scheduled run passes its drop date in; this default only serves ad-hoc runs.
+    """
+    parts = [read_raw(spark, root, e).agg(F.max("file_date").alias("d")) for e in INCREMENTAL_ENTITIES]
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.union(p)
+    return union.agg(F.max("d")).collect()[0][0].isoformat()
