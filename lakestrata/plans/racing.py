@@ -13,6 +13,7 @@ is how a weekly run works.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -292,7 +293,8 @@ def ingest_drop(
         return table.read().count()
     batch = drop_batch(spark, root, entity, file_date, source, run_ts)
     batch = batch.withColumn(BUCKET_COL, bucket_of("race_id", RACE_BUCKETS))
-    stage = f"{stage_root or warehouse}/_stage_{entity}_{file_date}"
+    # A fresh staging folder per attempt, so a retried run never collides with a failed one.
+    stage = f"{stage_root or warehouse}/_stage_{entity}_{file_date}_{uuid.uuid4().hex[:12]}"
     merge_into_partitions(spark, path, batch, [*FACT_SPECS[entity].keys, BUCKET_COL], BUCKET_COL, stage)
     return spark.read.parquet(path).count() if list_files(spark, path, ".parquet") else 0
 

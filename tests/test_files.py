@@ -99,3 +99,19 @@ def test_flatten_expands_structs_explodes_arrays_and_rejects_collisions(spark):
 def test_null_profile_counts_per_column(spark):
     df = spark.createDataFrame([(1, None), (None, None), (3, "x")], "a long, b string")
     assert [tuple(r) for r in null_profile(df).collect()] == [("a", 1, 3), ("b", 2, 3)]
+
+
+def test_versioned_table_survives_a_half_written_version(spark):
+    from lakestrata.sources.tables import VersionedTable
+
+    root = scratch(spark, "versions")
+    t = VersionedTable(spark, root)
+    t.write(spark.range(3))
+    # A version folder without its completion marker, as a failed write leaves it.
+    spark.range(100).write.parquet(f"{root}/v00002")
+    from lakestrata.sources.tables import _fs
+
+    fs, p, jvm = _fs(spark, f"{root}/v00002/_SUCCESS")
+    fs.delete(p, False)
+    assert t.current_version() == 1 and t.read().count() == 3
+    assert t.write(spark.range(5)) == 3 and t.read().count() == 5
