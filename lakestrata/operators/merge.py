@@ -93,9 +93,9 @@ def merge_frames(
     return j.select(*out)
 
 
-def merge_upsert(target: DataFrame, source: DataFrame, keys: str | Sequence[str]) -> DataFrame:
+def merge_upsert(target: DataFrame, source: DataFrame, keys: str | Sequence[str], check_unique: bool = True) -> DataFrame:
     """Type 1 upsert: matches take every batch value, new keys are inserted, the rest stay."""
-    return merge_frames(target, source, keys)
+    return merge_frames(target, source, keys, check_unique=check_unique)
 
 
 def merge_preserve(
@@ -105,6 +105,7 @@ def merge_preserve(
     run_ts: Column,
     preserve: Sequence[str] = ("loaded_at",),
     stamp: Sequence[str] = ("updated_at",),
+    check_unique: bool = True,
 ) -> DataFrame:
     """Upsert that keeps ``preserve`` columns (first-load time) from the target on a match.
 
@@ -114,7 +115,7 @@ def merge_preserve(
     on_match = {c: T(c) for c in preserve}
     on_match.update({c: run_ts for c in stamp})
     on_insert = {c: run_ts for c in (*preserve, *stamp)}
-    return merge_frames(target, source, keys, on_match=on_match, on_insert=on_insert)
+    return merge_frames(target, source, keys, on_match=on_match, on_insert=on_insert, check_unique=check_unique)
 
 
 def merge_assign(

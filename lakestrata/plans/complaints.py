@@ -11,6 +11,7 @@ text is masked with ``functions.text.redact`` before it is stored.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
 import pandas as pd
@@ -26,7 +27,7 @@ from ..operators.eav import PivotColumn, eav_pivot, latest_cells
 from ..operators.merge import merge_frames, merge_preserve, merge_upsert
 from ..operators.sequence import sequence_number
 from ..sources.raw import read_raw
-from ..sources.tables import VersionedTable
+from ..sources.tables import VersionedTable, remove_own_folder, stage
 from .control import RunLog, audited_load, incremental_extract, watermark_from_log
 
 CODED_SOURCE_ID = 1
@@ -139,12 +140,15 @@ def coded_load(
     rows = harmonize_coded(batch, codes(spark, root), run_id, run_ts)
 
     def load(observe: Callable[[DataFrame], DataFrame]) -> None:
-        observed = observe(rows)
-        if target.exists():
-            state = merge_preserve(target.read(), observed, ["complaint_id", "source_id"], _ts(run_ts))
-        else:
-            state = observed
-        target.write(state)
+        keys = ["complaint_id", "source_id"]
+        if not target.exists():
+            target.write(observe(rows))
+            return
+        # The batch is staged once (and observed while it is written), then merged.
+        staging = f"{target.root}_stage_{uuid.uuid4().hex[:12]}"
+        batch = stage(observe(rows), staging)
+        target.write(merge_preserve(target.read(), batch, keys, _ts(run_ts)))
+        remove_own_folder(spark, staging)
 
     audited_load(spark, log, run_id, "coded", source, table_name, mark_lit, load, "complaint_id")
     return target.read()
@@ -223,9 +227,13 @@ def notes_load(
     log = log or RunLog(spark, VersionedTable(spark, f"{target.root}_run_log"))
 
     def load(observe: Callable[[DataFrame], DataFrame]) -> None:
-        batch = observe(out)
-        state = merge_upsert(target.read(), batch, ["complaint_id"]) if target.exists() else batch
-        target.write(state)
+        if not target.exists():
+            target.write(observe(out))
+            return
+        staging = f"{target.root}_stage_{uuid.uuid4().hex[:12]}"
+        batch = stage(observe(out), staging)
+        target.write(merge_upsert(target.read(), batch, ["complaint_id"]))
+        remove_own_folder(spark, staging)
 
     audited_load(spark, log, run_id, "notes", "notes", "complaint_notes", mark if not full else None, load, "complaint_id")
     return target.read()

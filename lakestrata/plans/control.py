@@ -7,6 +7,7 @@ reaches the Python driver; the loads they describe run as ordinary Spark jobs.
 from __future__ import annotations
 
 import datetime
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -14,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.merge import T, merge_frames, parse_keys
-from ..sources.tables import VersionedTable
+from ..sources.tables import VersionedTable, remove_own_folder, stage
 
 DEFAULT_MARK = "1900-01-01 01:00:00"
 
@@ -213,9 +214,12 @@ def config_driven_load(
                 raise ValueError(f"unknown load type {r.load_type!r}")
             if incremental:
                 current = table.read()
-                batch = observe(incremental_extract(src, F.lit(mark), (load_col, r.update_column)))
-                state = merge_frames(current, batch.select(*current.columns), keys, on_match={load_col: T(load_col)}, check_unique=False)
+                # Staged once (and observed while written), so the merge reads files.
+                staging = f"{target_root}/_stage_{r.table_name}_{uuid.uuid4().hex[:12]}"
+                batch = stage(observe(incremental_extract(src, F.lit(mark), (load_col, r.update_column))), staging)
+                state = merge_frames(current, batch.select(*current.columns), keys, on_match={load_col: T(load_col)})
                 table.write(state)
+                remove_own_folder(spark, staging)
             else:
                 table.write(observe(src))
 

@@ -4,7 +4,8 @@ Parquet has no transactions, so a table here is a root folder holding ``v00001``
 ``v00002``, ... Each write goes to the next version folder and becomes current only once
 Spark has written its ``_SUCCESS`` marker, so a reader never sees a half-written state
 and the state it reads from is never overwritten while it is read. Older versions are
-kept; nothing is deleted.
+kept; the only folders ever removed are staging folders a job created itself in the same
+run.
 """
 
 from __future__ import annotations
@@ -120,3 +121,13 @@ def remove_own_folder(spark: SparkSession, path: str) -> None:
     fs, p, _ = _fs(spark, path)
     if fs.exists(p):
         fs.delete(p, True)
+
+
+def stage(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` once to a new staging folder and read it back.
+
+    Cuts the lineage (later steps read files, not the plan) and makes every step that
+    observes ``df`` run in full, even when a later join would let the planner skip it.
+    """
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
