@@ -53,20 +53,3 @@ def latest_per_key(
 def dedupe_by_key(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key; the one kept is the least whole row, so reruns agree."""
     return latest_per_key(df, keys, order=[], keep="first")
-
-
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Exact repeated rows counted once."""
-    return df.distinct()
-
-
-def assert_no_conflicts(df: DataFrame, keys: Sequence[str], what: str = "rows") -> None:
-    """Raise when one key carries different values (exact repeats are allowed).
-
-    Runs one aggregation job; only a boolean reaches the driver.
-    """
-    distinct = df.distinct()
-    bad = distinct.groupBy(*keys).count().where(F.col("count") > 1).limit(1).collect()
-    if bad:
-        k = {c: bad[0][c] for c in keys}
-        raise ValueError(f"conflicting {what} for key {k}")

@@ -21,6 +21,7 @@ from pyspark.sql.functions import pandas_udf
 
 from ..functions.text import hash_key, labelled_concat, normalize_flag, redact
 from ..functions.timeparse import seconds_between
+from ..operators.columns import conform_schema
 from ..operators.decode import decode_codes
 from ..operators.dedupe import latest_per_key
 from ..operators.eav import PivotColumn, eav_pivot, latest_cells
@@ -31,7 +32,6 @@ from ..sources.tables import VersionedTable, remove_own_folder, stage
 from .control import RunLog, audited_load, incremental_extract, watermark_from_log
 
 CODED_SOURCE_ID = 1
-NOTES_SOURCE_ID = 2
 LEGACY_SOURCE_ID = 3
 
 # Output label -> coded column of the complaints table.
@@ -86,11 +86,20 @@ def extract_since(df: DataFrame, mark: Column | str, scope: Sequence[int] | None
     return incremental_extract(out, m.cast("timestamp_ntz"), ("loaded_at", "updated_at"))
 
 
+# The harmonized table's columns for coded records.
+HARMONIZED_CODED_SCHEMA = (
+    "complaint_id BIGINT, source_id INT, project_id INT, status STRING, product STRING, failure STRING, "
+    "region STRING, hazard STRING, outcome STRING, reportable STRING, patient_involved STRING, "
+    "description STRING, resolution STRING, opened_at TIMESTAMP_NTZ, source_loaded_at TIMESTAMP_NTZ, "
+    "source_updated_at TIMESTAMP_NTZ, run_id STRING, loaded_at TIMESTAMP, updated_at TIMESTAMP"
+)
+
+
 def harmonize_coded(batch: DataFrame, code_table: DataFrame, run_id: str, run_ts) -> DataFrame:
     """Coded rows in the harmonized shape: decoded, flags normalized, text masked."""
     decoded = decode_codes(batch, code_table, COMPLAINT_CODE_COLUMNS)
     clock = _ts(run_ts)
-    return decoded.select(
+    shaped = decoded.select(
         "complaint_id",
         F.lit(CODED_SOURCE_ID).alias("source_id"),
         "project_id",
@@ -104,14 +113,7 @@ def harmonize_coded(batch: DataFrame, code_table: DataFrame, run_id: str, run_ts
         clock.alias("loaded_at"),
         clock.alias("updated_at"),
     )
-
-
-HARMONIZED_CODED_SCHEMA = (
-    "complaint_id BIGINT, source_id INT, project_id INT, status STRING, product STRING, failure STRING, "
-    "region STRING, hazard STRING, outcome STRING, reportable STRING, patient_involved STRING, "
-    "description STRING, resolution STRING, opened_at TIMESTAMP_NTZ, source_loaded_at TIMESTAMP_NTZ, "
-    "source_updated_at TIMESTAMP_NTZ, run_id STRING, loaded_at TIMESTAMP, updated_at TIMESTAMP"
-)
+    return conform_schema(shaped, HARMONIZED_CODED_SCHEMA)
 
 
 def coded_load(
@@ -500,30 +502,3 @@ def code_table_check(code_table: DataFrame, comp: DataFrame, attrs: DataFrame) -
     out = j.select("code_id", problems.alias("problem"), F.coalesce(F.col("uses"), F.lit(0)).alias("uses"))
     return out.where(F.col("problem") != "")
 
-
-__all__ = [
-    "complaint_decode",
-    "complaint_flags",
-    "complaint_redact",
-    "extract_since",
-    "harmonize_coded",
-    "coded_load",
-    "changed_parents",
-    "note_streams",
-    "notes_load",
-    "legacy_records",
-    "legacy_load",
-    "legacy_grid_rows",
-    "range_backfill",
-    "keyed_reprocess",
-    "map_text",
-    "note_sequence_numbers",
-    "latest_note_per_type",
-    "complaint_row_hash",
-    "random_split_parts",
-    "complaints_by_product",
-    "project_top_products",
-    "complaint_monthly_summary",
-    "code_table_check",
-    "merge_frames",
-]

@@ -485,23 +485,10 @@ def calculated_race_results(spark: SparkSession, root: str, upto: str | None = N
     (updated_date). A later drop whose row dropped out of the top ten leaves the earlier
     row alone, because only qualifying rows take part.
     """
-    res = _per_drop_results(spark, root, upto).where(F.col("position") <= cutoff)
-    drivers = read_raw(spark, root, "drivers").select(
-        F.col("driverId").alias("driver_id"), full_name(F.col("name")).alias("driver_name")
-    )
-    teams = read_raw(spark, root, "constructors").select(
-        F.col("constructorId").alias("constructor_id"), F.col("name").alias("team_name")
-    )
-    races = read_raw(spark, root, "races").select(F.col("raceId").alias("race_id"), F.col("year").alias("race_year"))
-    j = (
-        res.join(F.broadcast(drivers), "driver_id")
-        .join(F.broadcast(teams), "constructor_id")
-        .join(races, "race_id")
-    )
-    g = j.groupBy("driver_id", "race_id").agg(
-        F.max(
-            F.struct("file_date", "race_year", "team_name", "driver_name", "position", "points")
-        ).alias("r"),
+    scored = score_results(spark, root, _per_drop_results(spark, root, upto), cutoff)
+    fields = [c for c in scored.columns if c not in ("driver_id", "race_id", "file_date")]
+    g = scored.groupBy("driver_id", "race_id").agg(
+        F.max(F.struct("file_date", *fields)).alias("r"),
         F.count(F.lit(1)).alias("drops"),
     )
     clock = _clock(run_ts)
@@ -513,12 +500,44 @@ def calculated_race_results(spark: SparkSession, root: str, upto: str | None = N
         "race_id",
         F.col("r.position").alias("position"),
         F.col("r.points").alias("points"),
-        (F.lit(cutoff + 1) - F.col("r.position")).cast("int").alias("calculated_points"),
+        F.col("r.calculated_points").alias("calculated_points"),
         clock.alias("created_date"),
         F.when(F.col("drops") > 1, clock).cast("timestamp").alias("updated_date"),
     )
 
 
+def score_results(spark: SparkSession, root: str, res: DataFrame, cutoff: int = 10) -> DataFrame:
+    """Processed result rows in the top ``cutoff``, joined to driver, team and season, scored.
+
+    Keeps ``file_date``; ``calculated_points = cutoff + 1 - position``. A NULL position
+    is never in the top ten.
+    """
+    drivers = read_raw(spark, root, "drivers").select(
+        F.col("driverId").alias("driver_id"), full_name(F.col("name")).alias("driver_name")
+    )
+    teams = read_raw(spark, root, "constructors").select(
+        F.col("constructorId").alias("constructor_id"), F.col("name").alias("team_name")
+    )
+    races = read_raw(spark, root, "races").select(F.col("raceId").alias("race_id"), F.col("year").alias("race_year"))
+    j = (
+        res.where(F.col("position") <= cutoff)
+        .join(F.broadcast(drivers), "driver_id")
+        .join(F.broadcast(teams), "constructor_id")
+        .join(races, "race_id")
+    )
+    return j.select(
+        "race_year",
+        "team_name",
+        "driver_id",
+        "driver_name",
+        "race_id",
+        "position",
+        "points",
+        (F.lit(cutoff + 1) - F.col("position")).cast("int").alias("calculated_points"),
+        "file_date",
+    )
+
+
 def calculated_merge_step(target: DataFrame | None, batch: DataFrame, run_ts) -> DataFrame:
     """Weekly step of ``calculated_race_results``: merge one drop's scored rows.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.timeparse import clock_text_ms, duration_ms
 from ..operators.dedupe import latest_per_key
-from ..operators.reshape import flatten_nested, null_profile
+from ..operators.reshape import flatten_nested, null_profile, pivot_counts
 from ..sources.raw import read_raw
 from .racing import current_results, processed_fact
 
@@ -147,14 +147,8 @@ def results_duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
 
 def team_podium_pivot(spark: SparkSession, root: str) -> DataFrame:
     """Per team, counts of first, second and third places; a place never reached is NULL."""
-    res = current_results(spark, root)
-    p = res.groupBy(F.col("constructorId").alias("constructor_id")).pivot("position", [1, 2, 3]).count()
-    return p.select(
-        "constructor_id",
-        F.col("1").alias("p1"),
-        F.col("2").alias("p2"),
-        F.col("3").alias("p3"),
-    )
+    res = current_results(spark, root).withColumnRenamed("constructorId", "constructor_id")
+    return pivot_counts(res, ["constructor_id"], "position", [1, 2, 3], ["p1", "p2", "p3"])
 
 
 def team_podium_unpivot(podium: DataFrame) -> DataFrame:

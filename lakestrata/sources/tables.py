@@ -50,21 +50,6 @@ def list_files(spark: SparkSession, path: str, suffix: str = "") -> list[str]:
     return sorted(out)
 
 
-def write_text_file(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small control file (a marker) through the cluster file system."""
-    fs, p, _ = _fs(spark, path)
-    out = fs.create(p, True)
-    out.write(bytearray(text.encode("utf-8")))
-    out.close()
-
-
-def read_text_file(spark: SparkSession, path: str) -> str | None:
-    if not path_exists(spark, path):
-        return None
-    rows = spark.read.text(path, wholetext=True).collect()
-    return rows[0].value if rows else ""
-
-
 @dataclass(frozen=True)
 class VersionedTable:
     """A Parquet table kept as numbered, complete version folders under ``root``."""

@@ -5,7 +5,6 @@ from __future__ import annotations
 import uuid
 
 import pytest
-from pyspark.sql import functions as F
 
 from lakestrata.operators import reconcile as RC
 from lakestrata.plans import control

@@ -112,3 +112,21 @@ def test_race_results_drop_by_drop_equals_closed_form(spark):
             state = merge_upsert(state, batch, ["race_id", "driver_id"])
         state = spark.createDataFrame(state.collect(), state.schema)
     assert spark_rows(state) == spark_rows(closed)
+
+
+def test_weekly_presentation_steps_equal_the_closed_form(spark):
+    root = data_dir("sf0.001")
+    ts = "2026-12-01 00:00:00"
+    processed = R.processed_fact(spark, root, "results", None, run_ts=ts)
+    per_drop = R._per_drop_results(spark, root, None).withColumn("data_source", F.lit("feed"))
+    target = R.VersionedTable(spark, _fresh(spark, "presentation"))
+    calc = None
+    for d in drop_dates(spark, root):
+        rows_of_drop = per_drop.where(F.col("file_date") == F.lit(d).cast("date"))
+        R.race_results_step(spark, root, rows_of_drop, d, target, ts)
+        batch = R.score_results(spark, root, rows_of_drop).drop("file_date")
+        calc = R.calculated_merge_step(calc, batch, ts)
+        calc = spark.createDataFrame(calc.collect(), calc.schema)
+    assert spark_rows(target.read()) == spark_rows(R.race_results(spark, root, None, ts))
+    assert spark_rows(calc) == spark_rows(R.calculated_race_results(spark, root, None, ts))
+    assert processed.count() >= target.read().count()
