@@ -486,17 +486,19 @@ def calculated_race_results(spark: SparkSession, root: str, upto: str | None = N
     row alone, because only qualifying rows take part.
     """
     scored = score_results(spark, root, _per_drop_results(spark, root, upto), cutoff)
-    fields = [c for c in scored.columns if c not in ("driver_id", "race_id", "file_date")]
+    # A match updates only position, points and score: the other columns stay as the
+    # first qualifying drop inserted them.
     g = scored.groupBy("driver_id", "race_id").agg(
-        F.max(F.struct("file_date", *fields)).alias("r"),
+        F.min(F.struct("file_date", "race_year", "team_name", "driver_name")).alias("first"),
+        F.max(F.struct("file_date", "position", "points", "calculated_points")).alias("r"),
         F.count(F.lit(1)).alias("drops"),
     )
     clock = _clock(run_ts)
     return g.select(
-        F.col("r.race_year").alias("race_year"),
-        F.col("r.team_name").alias("team_name"),
+        F.col("first.race_year").alias("race_year"),
+        F.col("first.team_name").alias("team_name"),
         "driver_id",
-        F.col("r.driver_name").alias("driver_name"),
+        F.col("first.driver_name").alias("driver_name"),
         "race_id",
         F.col("r.position").alias("position"),
         F.col("r.points").alias("points"),

@@ -18,8 +18,8 @@ scored AS (
     JOIN races r ON p.raceId = r.raceId
     WHERE p.position <= 10),
 calc AS (
-    SELECT arg_max(race_year, file_date) AS race_year, arg_max(team_name, file_date) AS team_name, driver_id,
-           arg_max(driver_name, file_date) AS driver_name, race_id, arg_max(position, file_date) AS position,
+    SELECT arg_min(race_year, file_date) AS race_year, arg_min(team_name, file_date) AS team_name, driver_id,
+           arg_min(driver_name, file_date) AS driver_name, race_id, arg_max(position, file_date) AS position,
            arg_max(points, file_date) AS points, CAST(11 - arg_max(position, file_date) AS INTEGER) AS calculated_points,
            TIMESTAMP '2026-12-01 00:00:00' AS created_date, CASE WHEN count(*) > 1 THEN TIMESTAMP '2026-12-01 00:00:00' END AS updated_date
     FROM scored GROUP BY driver_id, race_id)
