@@ -479,3 +479,7 @@ def extract_reply(spark: SparkSession, root: str) -> DataFrame:
 
 def qualifying_gaps(spark: SparkSession, root: str) -> DataFrame:
     return RR.qualifying_gaps(spark, root)
+
+
+def pit_stop_strategy(spark: SparkSession, root: str) -> DataFrame:
+    return RR.pit_stop_strategy(spark, root)

@@ -323,3 +323,24 @@ def qualifying_gaps(spark: SparkSession, root: str) -> DataFrame:
         F.min("best_ms").over(w).alias("pole_ms"),
         (F.col("best_ms") - F.min("best_ms").over(w)).alias("gap_ms"),
     )
+
+
+def pit_stop_strategy(spark: SparkSession, root: str) -> DataFrame:
+    """Per race and team: drivers who stopped, stops, first stop lap and mean laps between stops.
+
+    Stops are the newest row per (race, driver, stop); each stopping driver's team comes
+    from their current result in that race (the least team id if a driver has two), and
+    stops of drivers without a result are left out. The gap is counted between a driver's
+    consecutive stops (a window over one driver's stops in one race, a bounded group).
+    """
+    stops = latest_per_key(read_raw(spark, root, "pit_stops"), ["raceId", "driverId", "stop"], order=["file_date"])
+    res = current_results(spark, root).groupBy("raceId", "driverId").agg(F.min("constructorId").alias("constructor_id"))
+    w = Window.partitionBy("raceId", "driverId").orderBy("lap", "stop")
+    with_gap = stops.select("raceId", "driverId", "lap", (F.col("lap") - F.lag("lap").over(w)).alias("gap"))
+    j = with_gap.join(res, ["raceId", "driverId"])
+    return j.groupBy(F.col("raceId").alias("race_id"), "constructor_id").agg(
+        F.count_distinct("driverId").alias("drivers"),
+        F.count(F.lit(1)).alias("stops"),
+        F.min("lap").alias("first_stop_lap"),
+        F.avg("gap").alias("mean_gap_laps"),
+    )
