@@ -113,10 +113,9 @@ def replay_all_drops(spark: SparkSession, root: str, warehouse: str | None = Non
     for entity in SNAPSHOT_ENTITIES:
         df = R.ingest_snapshot(spark, root, entity, last, SOURCE_LABEL)
         VersionedTable(spark, f"{warehouse}/{entity}", R.SNAPSHOT_LAYOUT.get(entity, ())).write(df)
-        n = read_raw(spark, root, entity).agg(F.count(F.lit(1)).alias("row_count"), F.lit(1).alias("__k"))
-        c = drops.withColumn("__k", F.lit(1)).join(F.broadcast(n), "__k").select(
-            F.lit(entity).alias("table_name"), "file_date", "row_count"
-        )
+        # A snapshot table holds all its rows after every drop: one count, stamped on each date.
+        n = read_raw(spark, root, entity).count()
+        c = drops.select(F.lit(entity).alias("table_name"), "file_date", F.lit(n).cast("bigint").alias("row_count"))
         counts = c if counts is None else counts.unionByName(c)
     for entity in INCREMENTAL_ENTITIES:
         spec = R.FACT_SPECS[entity]

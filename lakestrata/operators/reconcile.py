@@ -18,11 +18,14 @@ def _verdict(ok: Column) -> Column:
 
 
 def reconcile_counts(source: DataFrame, target: DataFrame) -> DataFrame:
-    """Both row counts and a verdict, computed as one job over the two scans."""
-    s = source.agg(F.count(F.lit(1)).alias("source_count"), F.lit(1).alias("__k"))
-    t = target.agg(F.count(F.lit(1)).alias("target_count"), F.lit(1).alias("__k"))
-    j = s.join(t, "__k")
-    return j.select("source_count", "target_count", _verdict(F.col("source_count") == F.col("target_count")).alias("result"))
+    """Both row counts and a verdict: one aggregate over the two sides tagged and unioned."""
+    s = source.select(F.lit(1).alias("__s"), F.lit(0).alias("__t"))
+    t = target.select(F.lit(0).alias("__s"), F.lit(1).alias("__t"))
+    c = s.unionByName(t).agg(
+        F.coalesce(F.sum("__s"), F.lit(0)).cast("bigint").alias("source_count"),
+        F.coalesce(F.sum("__t"), F.lit(0)).cast("bigint").alias("target_count"),
+    )
+    return c.select("source_count", "target_count", _verdict(F.col("source_count") == F.col("target_count")).alias("result"))
 
 
 def row_differences(
@@ -74,14 +77,19 @@ def reconcile_window(
         return df.where(cond)
 
     s, t = window(source), window(target)
-    counts = reconcile_counts(s, t).drop("result")
-    diff = row_differences(s.select(*columns), t.select(*columns)).groupBy().agg(
-        F.count(F.when(F.col("side") == "source_only", 1)).alias("source_only"),
-        F.count(F.when(F.col("side") == "target_only", 1)).alias("target_only"),
+    # Counts and both differences from one grouping of the tagged, unioned sides.
+    cols = list(columns)
+    ts = s.select(*cols, F.lit(1).alias("__s"), F.lit(0).alias("__t"))
+    tt = t.select(*cols, F.lit(0).alias("__s"), F.lit(1).alias("__t"))
+    g = ts.unionByName(tt).groupBy(*cols).agg(F.sum("__s").alias("ns"), F.sum("__t").alias("nt"))
+    out = g.agg(
+        F.coalesce(F.sum("ns"), F.lit(0)).cast("bigint").alias("source_count"),
+        F.coalesce(F.sum("nt"), F.lit(0)).cast("bigint").alias("target_count"),
+        F.count(F.when((F.col("ns") > 0) & (F.col("nt") == 0), 1)).alias("source_only"),
+        F.count(F.when((F.col("nt") > 0) & (F.col("ns") == 0), 1)).alias("target_only"),
     )
-    j = counts.withColumn("__k", F.lit(1)).join(diff.withColumn("__k", F.lit(1)), "__k")
     ok = (F.col("source_count") == F.col("target_count")) & (F.col("source_only") == 0) & (F.col("target_only") == 0)
-    return j.select("source_count", "target_count", "source_only", "target_only", _verdict(ok).alias("result"))
+    return out.select("source_count", "target_count", "source_only", "target_only", _verdict(ok).alias("result"))
 
 
 RULE_SCHEMA = (
