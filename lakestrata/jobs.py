@@ -319,10 +319,14 @@ def complaints_changed_parents(spark: SparkSession, root: str, mark: str = COMPL
 
 
 def complaint_coded_load(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
-    """First audited load into an empty harmonized table (mark from an empty run log)."""
+    """First audited load into an empty harmonized table (mark from an empty run log).
+
+    The harmonized table is bucketed by complaint id, so later incremental runs rewrite
+    only the buckets their batch touches.
+    """
     work = work or run_folder(spark, "coded_load")
     log = control.RunLog(spark, VersionedTable(spark, f"{work}/run_log"))
-    target = VersionedTable(spark, f"{work}/harmonized")
+    target = layout.BucketedTable(spark, f"{work}/harmonized", key="complaint_id")
     return C.coded_load(spark, root, target, log, RUN_ID, RUN_TS)
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -105,6 +106,7 @@ def merge_into_partitions(
     keys: Sequence[str],
     partition_col: str,
     stage_path: str,
+    merge=None,
 ) -> None:
     """Upsert ``batch`` into a partitioned Parquet table, rewriting only touched partitions.
 
@@ -113,7 +115,8 @@ def merge_into_partitions(
     partition pruning skips every other partition at the scan. The merged rows are staged
     first, because a path cannot be overwritten while it is being read, and then written
     back with dynamic partition overwrite: partitions the batch does not touch are never
-    read or rewritten. ``keys`` must determine ``partition_col``.
+    read or rewritten. ``keys`` must determine ``partition_col``. ``merge(current, batch)``
+    replaces the plain upsert when given (for example one that keeps first-load times).
     """
     from .merge import merge_frames
     from ..sources.tables import remove_own_folder
@@ -123,7 +126,11 @@ def merge_into_partitions(
         return
     touched = batch.select(partition_col).distinct()
     current = spark.read.parquet(target_path).join(F.broadcast(touched), partition_col, "left_semi")
-    merged = merge_frames(current.select(*batch.columns), batch, list(keys), check_unique=False)
+    current = current.select(*batch.columns)
+    if merge is None:
+        merged = merge_frames(current, batch, list(keys), check_unique=False)
+    else:
+        merged = merge(current, batch).select(*batch.columns)
     merged.write.mode("errorifexists").parquet(stage_path)
     overwrite_partitions(spark.read.parquet(stage_path), target_path, [partition_col])
     remove_own_folder(spark, stage_path)
@@ -160,3 +167,37 @@ def zorder_rows(spark: SparkSession, df: DataFrame, dest_path: str, cols: Sequen
         .parquet(dest_path)
     )
     return spark.read.parquet(dest_path)
+
+
+@dataclass(frozen=True)
+class BucketedTable:
+    """A Parquet table laid out in hash buckets of one key column.
+
+    Merges rewrite only the buckets a batch touches (``merge_into_partitions``); readers see
+    the table's own columns (the bucket folder column is dropped). The bucket count bounds
+    the number of folders however many keys the table holds.
+    """
+
+    spark: SparkSession
+    root: str
+    key: str
+    buckets: int = 64
+    bucket_col: str = "bucket"
+
+    def exists(self) -> bool:
+        return bool(list_files(self.spark, self.root, ".parquet"))
+
+    def read(self) -> DataFrame:
+        return self.spark.read.parquet(self.root).drop(self.bucket_col)
+
+    def with_bucket(self, df: DataFrame) -> DataFrame:
+        return df.withColumn(self.bucket_col, bucket_of(self.key, self.buckets))
+
+    def merge(self, batch: DataFrame, keys: Sequence[str], merge=None) -> None:
+        """Upsert ``batch`` (``merge(current, batch)`` when given) into the touched buckets."""
+        import uuid
+
+        stage_path = f"{self.root}_stage_{uuid.uuid4().hex[:12]}"
+        merge_into_partitions(
+            self.spark, self.root, self.with_bucket(batch), [*keys, self.bucket_col], self.bucket_col, stage_path, merge
+        )

@@ -25,6 +25,7 @@ from ..operators.columns import conform_schema
 from ..operators.decode import decode_codes
 from ..operators.dedupe import latest_per_key
 from ..operators.eav import PivotColumn, eav_pivot, latest_cells
+from ..operators.layout import BucketedTable
 from ..operators.merge import merge_frames, merge_preserve, merge_upsert
 from ..operators.sequence import sequence_number
 from ..sources.raw import read_raw
@@ -119,7 +120,7 @@ def harmonize_coded(batch: DataFrame, code_table: DataFrame, run_id: str, run_ts
 def coded_load(
     spark: SparkSession,
     root: str,
-    target: VersionedTable,
+    target: VersionedTable | BucketedTable,
     log: RunLog,
     run_id: str,
     run_ts,
@@ -133,7 +134,9 @@ def coded_load(
 
     The mark comes from the run log (last completed run, with look-back) unless given.
     The extract is decoded, flags normalized and text masked, then merged on
-    (complaint_id, source_id) keeping each row's first ``loaded_at``.
+    (complaint_id, source_id) keeping each row's first ``loaded_at``. A ``BucketedTable``
+    target rewrites only the complaint-id buckets the batch touches; a ``VersionedTable``
+    target gets a complete new version.
     """
     if mark is None:
         mark = watermark_from_log(log.read(), source, table_name, offset_days).collect()[0].mark
@@ -143,13 +146,15 @@ def coded_load(
 
     def load(observe: Callable[[DataFrame], DataFrame]) -> None:
         keys = ["complaint_id", "source_id"]
-        if not target.exists():
-            target.write(observe(rows))
-            return
         # The batch is staged once (and observed while it is written), then merged.
         staging = f"{target.root}_stage_{uuid.uuid4().hex[:12]}"
         batch = stage(observe(rows), staging)
-        target.write(merge_preserve(target.read(), batch, keys, _ts(run_ts)))
+        if isinstance(target, BucketedTable):
+            target.merge(batch, keys, lambda cur, b: merge_preserve(cur, b, keys, _ts(run_ts)))
+        elif target.exists():
+            target.write(merge_preserve(target.read(), batch, keys, _ts(run_ts)))
+        else:
+            target.write(batch)
         remove_own_folder(spark, staging)
 
     audited_load(spark, log, run_id, "coded", source, table_name, mark_lit, load, "complaint_id")

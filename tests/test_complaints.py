@@ -88,3 +88,17 @@ def test_forced_full_config_run_copies_every_source(spark):
     assert [(r.table_name, r.load_type) for r in out] == [("complaint_codes", "full"), ("complaints", "full")]
     for name in ("complaint_codes", "complaints"):
         assert spark_rows(VersionedTable(spark, f"{base}/{name}").read()) == spark_rows(read_raw(spark, root, name))
+
+
+def test_bucketed_coded_load_matches_the_versioned_one(spark):
+    from lakestrata.operators.layout import BucketedTable
+
+    root = data_dir("sf0.001")
+    base = scratch(spark, "bucketed")
+    results = []
+    for name, target in (("v", VersionedTable(spark, f"{base}/v")), ("b", BucketedTable(spark, f"{base}/b", key="complaint_id", buckets=8))):
+        log = control.RunLog(spark, VersionedTable(spark, f"{base}/{name}_log"))
+        C.coded_load(spark, root, target, log, "r1", "2026-12-01 00:00:00", mark="1900-01-01 01:00:00")
+        out = C.coded_load(spark, root, target, log, "r2", "2026-12-02 00:00:00", mark="2026-01-01 00:00:00")
+        results.append(spark_rows(out.select(*sorted(out.columns))))
+    assert results[0] == results[1]
