@@ -14,9 +14,20 @@ from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
+    """The session's checkpoint directory.
+
+    On a cluster it must be set (a shared file system). A single-machine session
+    (``local`` master) without one gets a fresh folder of its own, since there every
+    task runs on the one machine that holds it.
+    """
     d = spark.sparkContext.getCheckpointDir()
     if not d:
         d = spark.conf.get("spark.checkpoint.dir", None)
+    if not d and spark.sparkContext.master.startswith("local"):
+        import tempfile
+
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="lakestrata-"))
+        d = spark.sparkContext.getCheckpointDir()
     if not d:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder for job outputs")
     return d.rstrip("/")
