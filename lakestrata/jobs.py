@@ -349,12 +349,12 @@ def audited_load_log(spark: SparkSession, root: str, work: str | None = None, ma
 
 def complaint_notes_load(spark: SparkSession, root: str, work: str | None = None, mark: str = COMPLAINT_MARK) -> DataFrame:
     work = work or run_folder(spark, "notes_load")
-    return C.notes_load(spark, root, mark, False, RUN_ID, VersionedTable(spark, f"{work}/harmonized_notes"))
+    return C.notes_load(spark, root, mark, False, RUN_ID, layout.BucketedTable(spark, f"{work}/harmonized_notes", key="complaint_id"))
 
 
 def legacy_attr_load(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     work = work or run_folder(spark, "legacy_load")
-    return C.legacy_load(spark, root, VersionedTable(spark, f"{work}/harmonized_legacy"))
+    return C.legacy_load(spark, root, layout.BucketedTable(spark, f"{work}/harmonized_legacy", key="record_id"))
 
 
 def legacy_grid_rows(spark: SparkSession, root: str, mark: str = COMPLAINT_MARK) -> DataFrame:

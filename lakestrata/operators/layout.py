@@ -175,7 +175,8 @@ class BucketedTable:
 
     Merges rewrite only the buckets a batch touches (``merge_into_partitions``); readers see
     the table's own columns (the bucket folder column is dropped). The bucket count bounds
-    the number of folders however many keys the table holds.
+    the number of folders however many keys the table holds. A merge replaces the files of
+    the buckets it touches, so a DataFrame read before a merge is to be read again after it.
     """
 
     spark: SparkSession

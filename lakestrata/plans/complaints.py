@@ -26,7 +26,7 @@ from ..operators.decode import decode_codes
 from ..operators.dedupe import latest_per_key
 from ..operators.eav import PivotColumn, eav_pivot, latest_cells
 from ..operators.layout import BucketedTable
-from ..operators.merge import merge_frames, merge_preserve, merge_upsert
+from ..operators.merge import merge_frames, merge_insert_only, merge_preserve, merge_upsert
 from ..operators.sequence import sequence_number
 from ..sources.raw import read_raw
 from ..sources.tables import VersionedTable, remove_own_folder, stage
@@ -202,7 +202,7 @@ def notes_load(
     mark: str | None,
     full: bool,
     run_id: str,
-    target: VersionedTable | None = None,
+    target: VersionedTable | BucketedTable | None = None,
     log: RunLog | None = None,
 ) -> DataFrame:
     """Attach four ordered note streams, a labelled summary and the decoded hazard per complaint.
@@ -234,12 +234,14 @@ def notes_load(
     log = log or RunLog(spark, VersionedTable(spark, f"{target.root}_run_log"))
 
     def load(observe: Callable[[DataFrame], DataFrame]) -> None:
-        if not target.exists():
-            target.write(observe(out))
-            return
         staging = f"{target.root}_stage_{uuid.uuid4().hex[:12]}"
         batch = stage(observe(out), staging)
-        target.write(merge_upsert(target.read(), batch, ["complaint_id"]))
+        if isinstance(target, BucketedTable):
+            target.merge(batch, ["complaint_id"])
+        elif target.exists():
+            target.write(merge_upsert(target.read(), batch, ["complaint_id"]))
+        else:
+            target.write(batch)
         remove_own_folder(spark, staging)
 
     audited_load(spark, log, run_id, "notes", "notes", "complaint_notes", mark if not full else None, load, "complaint_id")
@@ -311,13 +313,21 @@ def append_once(store: DataFrame | None, rows: DataFrame, keys: Sequence[str]) -
     return rows.join(store.select(*keys), list(keys), "left_anti")
 
 
-def legacy_load(spark: SparkSession, root: str, store: VersionedTable | None = None) -> DataFrame:
-    """Legacy records appended once to the harmonized store (keyed by record and source)."""
+def legacy_load(spark: SparkSession, root: str, store: VersionedTable | BucketedTable | None = None) -> DataFrame:
+    """Legacy records appended once to the harmonized store (keyed by record and source).
+
+    With a ``BucketedTable`` store only the record-id buckets holding new records are
+    rewritten; existing records are never changed.
+    """
     rows = legacy_records(read_raw(spark, root, "complaint_attrs"), codes(spark, root))
     if store is None:
         return rows
+    keys = ["record_id", "source_id"]
+    if isinstance(store, BucketedTable):
+        store.merge(rows, keys, lambda cur, new: merge_insert_only(cur, new, keys))
+        return store.read()
     current = store.read() if store.exists() else None
-    new = append_once(current, rows, ["record_id", "source_id"])
+    new = append_once(current, rows, keys)
     state = new if current is None else current.unionByName(new)
     store.write(state)
     return store.read()

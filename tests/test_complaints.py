@@ -102,3 +102,19 @@ def test_bucketed_coded_load_matches_the_versioned_one(spark):
         out = C.coded_load(spark, root, target, log, "r2", "2026-12-02 00:00:00", mark="2026-01-01 00:00:00")
         results.append(spark_rows(out.select(*sorted(out.columns))))
     assert results[0] == results[1]
+
+
+def test_bucketed_notes_and_legacy_stores(spark):
+    from lakestrata.operators.layout import BucketedTable
+
+    root = data_dir("sf0.001")
+    base = scratch(spark, "stores")
+    legacy = BucketedTable(spark, f"{base}/legacy", key="record_id", buckets=8)
+    once = spark_rows(C.legacy_load(spark, root, legacy))
+    assert spark_rows(C.legacy_load(spark, root, legacy)) == once
+    assert once == spark_rows(C.legacy_records(read_raw(spark, root, "complaint_attrs"), C.codes(spark, root)))
+    notes = BucketedTable(spark, f"{base}/notes", key="complaint_id", buckets=8)
+    # Count before the next merge: a merge replaces the bucket files an older read listed.
+    first = C.notes_load(spark, root, "2025-01-01 00:00:00", False, "r1", notes).count()
+    full = C.notes_load(spark, root, None, True, "r2", notes).count()
+    assert full == read_raw(spark, root, "complaints").count() >= first
