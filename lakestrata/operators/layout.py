@@ -182,7 +182,7 @@ class BucketedTable:
     spark: SparkSession
     root: str
     key: str
-    buckets: int = 64
+    buckets: int = 16
     bucket_col: str = "bucket"
 
     def exists(self) -> bool:
