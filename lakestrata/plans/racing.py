@@ -264,7 +264,15 @@ def read_processed(spark: SparkSession, warehouse: str, entity: str) -> DataFram
     """A stored processed table with its published columns (the bucket folder column dropped)."""
     if entity in SNAPSHOT_BUILDERS:
         return VersionedTable(spark, processed_table_path(warehouse, entity)).read()
-    return spark.read.parquet(processed_table_path(warehouse, entity)).drop(BUCKET_COL)
+    path = processed_table_path(warehouse, entity)
+    if not list_files(spark, path, ".parquet"):
+        # No drop has delivered this entity yet: an empty table with the processed columns.
+        from ..sources.raw import SCHEMAS
+
+        empty = FACT_SPECS[entity].rename(spark.createDataFrame([], SCHEMAS[entity]))
+        rows = empty.withColumns({"data_source": F.lit(None).cast("string"), "ingestion_date": F.lit(None).cast("timestamp")})
+        return rows.select(*[c for c in empty.columns if c != "file_date"], "data_source", "file_date", "ingestion_date")
+    return spark.read.parquet(path).drop(BUCKET_COL)
 
 
 def ingest_drop(

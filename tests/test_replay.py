@@ -130,3 +130,18 @@ def test_weekly_presentation_steps_equal_the_closed_form(spark):
     assert spark_rows(target.read()) == spark_rows(R.race_results(spark, root, None, ts))
     assert spark_rows(calc) == spark_rows(R.calculated_race_results(spark, root, None, ts))
     assert processed.count() >= target.read().count()
+
+
+def test_rerunning_a_whole_drop_leaves_every_table_as_one_run(spark):
+    from lakestrata import jobs
+
+    root = data_dir("sf0.001")
+    warehouse = _fresh(spark, "drop_rerun")
+    d = drop_dates(spark, root)[-1]
+    report = jobs.ingest_file_drop(spark, root, d, warehouse).collect()
+    assert [r.status for r in report] == ["Success"] * 8
+    entities = [r.entity for r in report]
+    before = {e: spark_rows(R.read_processed(spark, warehouse, e).drop("ingestion_date")) for e in entities}
+    jobs.ingest_file_drop(spark, root, d, warehouse).collect()
+    after = {e: spark_rows(R.read_processed(spark, warehouse, e).drop("ingestion_date")) for e in entities}
+    assert before == after
