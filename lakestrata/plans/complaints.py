@@ -181,19 +181,20 @@ def note_streams(notes: DataFrame) -> DataFrame:
 
     Ordering happens inside the aggregate (``array_sort`` of (edited_at, created_at, text)
     structs), not by a sort before ``collect_list``, which Spark does not promise to keep.
-    The gathered list holds one record's notes of one type, a bounded group.
+    The gathered list holds one record's notes of one type. All four streams and the
+    newest change time come from a single aggregation (``collect_list`` skips the NULLs
+    that stand for other types and for notes without text).
     """
-    valid = notes.where(F.col("note_text").isNotNull())
+    has_text = F.col("note_text").isNotNull()
     aggs = []
     for t in NOTE_TYPES:
-        item = F.when(F.col("note_type") == t, F.struct(F.col("edited_at").alias("e"), F.col("created_at").alias("c"), F.col("note_text").alias("x")))
+        note = F.struct(F.col("edited_at").alias("e"), F.col("created_at").alias("c"), F.col("note_text").alias("x"))
+        item = F.when((F.col("note_type") == t) & has_text, note)
         texts = F.transform(F.array_sort(F.collect_list(item)), lambda s: s["x"])
         aggs.append(F.when(F.size(texts) > 0, F.array_join(texts, "\n")).alias(f"{t}_notes"))
-    g = valid.groupBy("complaint_id").agg(*aggs)
-    changed = notes.groupBy("complaint_id").agg(
-        F.greatest(F.max("created_at"), F.max("edited_at")).alias("notes_changed_at")
+    return notes.groupBy("complaint_id").agg(
+        F.greatest(F.max("created_at"), F.max("edited_at")).alias("notes_changed_at"), *aggs
     )
-    return changed.join(g, "complaint_id", "left")
 
 
 def notes_load(

@@ -243,9 +243,8 @@ def circuit_season_grid(spark: SparkSession, root: str) -> DataFrame:
     seasons = races.select(F.col("year").alias("season")).distinct()
     grid = circuits.select("circuit_id", "circuit_name", F.explode(F.sequence(F.lit(span.lo), F.lit(span.hi))).alias("season"))
     grid = grid.join(seasons, "season")
-    held = races.join(circuits.select("circuit_id"), races.circuitId == F.col("circuit_id"), "left_semi").groupBy(
-        F.col("circuitId").alias("circuit_id"), F.col("year").alias("season")
-    ).count()
+    # Races of circuits missing from the circuit table find no grid cell and drop out here.
+    held = races.groupBy(F.col("circuitId").alias("circuit_id"), F.col("year").alias("season")).count()
     out = grid.join(held, ["circuit_id", "season"], "left")
     return out.select("circuit_id", "circuit_name", "season", F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("races_held"))
 
