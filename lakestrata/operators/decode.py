@@ -29,11 +29,16 @@ def decode_codes(
     The code table is the bounded kind (a fixed list of codes); callers with a code table
     that grows with the data should join without the hint.
     """
-    lookup = F.broadcast(unique_codes(codes, id_col, name_col))
+    # One lookup plan joined once per coded column: the identical plans let Spark build
+    # and ship the de-duplicated table once and reuse that broadcast for every column.
+    lookup = unique_codes(codes, id_col, name_col)
     out = df
     for i, (label, code_col) in enumerate(columns.items()):
-        lk = lookup.select(F.col("__code").alias(f"__c{i}"), F.col("__label").alias(f"__l{i}"))
-        out = out.join(lk, out[code_col] == lk[f"__c{i}"], "left").drop(f"__c{i}").withColumnRenamed(f"__l{i}", f"__label_{i}")
+        out = (
+            out.join(F.broadcast(lookup), F.col(code_col) == lookup["__code"], "left")
+            .drop("__code")
+            .withColumnRenamed("__label", f"__label_{i}")
+        )
     drop = [] if keep_codes else [c for c in columns.values() if c not in columns]
     out = out.drop(*drop)
     for i, label in enumerate(columns):
