@@ -39,3 +39,10 @@ def test_no_python_in_redaction_or_standings(spark, root):
 def test_latest_per_key_reduces_before_the_shuffle(spark, root):
     p = plan(jobs.latest_note_per_type(spark, root))
     assert "partial_max" in p
+
+
+def test_code_table_is_shipped_once_for_all_coded_columns(spark, root):
+    df = jobs.complaint_decode(spark, root)
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert final.count("ReusedExchange") == 5
