@@ -202,3 +202,21 @@ class BucketedTable:
         merge_into_partitions(
             self.spark, self.root, self.with_bucket(batch), [*keys, self.bucket_col], self.bucket_col, stage_path, merge
         )
+
+    def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Append only rows whose keys are not in the table yet; nothing is rewritten.
+
+        Existing keys are read from the touched buckets only (a semi join on the bucket
+        list lets partition pruning skip the rest); new rows are added as new files in
+        their bucket folders, so a rerun adds nothing and no existing file changes.
+        """
+        new = self.with_bucket(rows)
+        if self.exists():
+            touched = new.select(self.bucket_col).distinct()
+            existing = (
+                self.spark.read.parquet(self.root)
+                .join(F.broadcast(touched), self.bucket_col, "left_semi")
+                .select(*keys, self.bucket_col)
+            )
+            new = new.join(existing, [*keys, self.bucket_col], "left_anti").select(*new.columns)
+        new.write.mode("append").partitionBy(self.bucket_col).parquet(self.root)

@@ -26,7 +26,7 @@ from ..operators.decode import decode_codes
 from ..operators.dedupe import latest_per_key
 from ..operators.eav import PivotColumn, eav_pivot, latest_cells
 from ..operators.layout import BucketedTable
-from ..operators.merge import merge_frames, merge_insert_only, merge_preserve, merge_upsert
+from ..operators.merge import merge_frames, merge_preserve, merge_upsert
 from ..operators.sequence import sequence_number
 from ..sources.raw import read_raw
 from ..sources.tables import VersionedTable, remove_own_folder, stage
@@ -317,15 +317,15 @@ def append_once(store: DataFrame | None, rows: DataFrame, keys: Sequence[str]) -
 def legacy_load(spark: SparkSession, root: str, store: VersionedTable | BucketedTable | None = None) -> DataFrame:
     """Legacy records appended once to the harmonized store (keyed by record and source).
 
-    With a ``BucketedTable`` store only the record-id buckets holding new records are
-    rewritten; existing records are never changed.
+    With a ``BucketedTable`` store new records are appended as new files in their
+    record-id buckets; existing records and files are never touched.
     """
     rows = legacy_records(read_raw(spark, root, "complaint_attrs"), codes(spark, root))
     if store is None:
         return rows
     keys = ["record_id", "source_id"]
     if isinstance(store, BucketedTable):
-        store.merge(rows, keys, lambda cur, new: merge_insert_only(cur, new, keys))
+        store.append_new(rows, keys)
         return store.read()
     current = store.read() if store.exists() else None
     new = append_once(current, rows, keys)
