@@ -17,14 +17,8 @@ from pyspark.sql import functions as F
 
 
 def _packed(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> tuple[list, list[str]]:
-    order_exprs = []
-    order_names = []
-    for i, o in enumerate(order):
-        if isinstance(o, str):
-            order_exprs.append(F.col(o).alias(f"__o{i}"))
-        else:
-            order_exprs.append(o.alias(f"__o{i}"))
-        order_names.append(f"__o{i}")
+    """Struct fields: the ordering values first, then every non-key column."""
+    order_exprs = [(F.col(o) if isinstance(o, str) else o).alias(f"__o{i}") for i, o in enumerate(order)]
     rest = [c for c in df.columns if c not in keys]
     return order_exprs + [F.col(c) for c in rest], rest
 

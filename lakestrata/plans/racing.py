@@ -14,6 +14,7 @@ is how a weekly run works.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -199,7 +200,7 @@ def rename_qualifying(raw: DataFrame) -> DataFrame:
 class FactSpec:
     """How one incremental entity is renamed, de-duplicated within a drop and merged."""
 
-    rename: object
+    rename: Callable[[DataFrame], DataFrame]
     keys: tuple[str, ...]
     within: tuple[str, ...]
     on_conflict: str
