@@ -18,7 +18,7 @@ from .operators.merge import delete_where, update_where
 from .operators.replay import one_row_per_drop
 from .plans import chat, complaints as C, control, racing as R, racing_reports as RR
 from .session import run_folder
-from .sources.raw import INCREMENTAL_ENTITIES, SNAPSHOT_ENTITIES, drop_dates, last_drop, read_drop, read_raw
+from .sources.raw import INCREMENTAL_ENTITIES, SNAPSHOT_ENTITIES, drop_dates, last_drop, read_drop, read_raw, read_upto
 from .sources.tables import VersionedTable
 
 SOURCE_LABEL = "feed"
@@ -137,14 +137,22 @@ def replay_all_drops(spark: SparkSession, root: str, warehouse: str | None = Non
 
 
 def results_partition_overwrite(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    """Write each drop so the races it carries are replaced whole and other races survive."""
+    """Write each drop so the races it carries are replaced whole and other races survive.
+
+    Replaying many drops one partition overwrite at a time would rewrite the table once per
+    drop, so the table is first created in one write from its closed form up to the
+    second-newest drop (each race holds exactly the rows of the newest drop that carried
+    it); the newest drop is then applied as the weekly step does, replacing only its races.
+    """
     target = target or run_folder(spark, "results_by_race")
-    for d in drop_dates(spark, root):
-        batch = R.rename_results(read_drop(spark, root, "results", d)).select(
-            "result_id", "race_id", "driver_id", "points", "position", "file_date"
-        )
-        if batch.limit(1).count():
-            layout.overwrite_partitions(batch, target, ["race_id"])
+    cols = ["result_id", "race_id", "driver_id", "points", "position", "file_date"]
+    dates = drop_dates(spark, root)
+    if len(dates) > 1:
+        earlier = R.rename_results(read_upto(spark, root, "results", dates[-2])).select(*cols)
+        newest = earlier.groupBy("race_id").agg(F.max("file_date").alias("file_date"))
+        layout.overwrite_partitions(earlier.join(newest, ["race_id", "file_date"], "left_semi"), target, ["race_id"])
+    batch = R.rename_results(read_drop(spark, root, "results", dates[-1])).select(*cols)
+    layout.overwrite_partitions(batch, target, ["race_id"])
     # The partition folder names carry race_id as text; read it back with its declared type.
     out = spark.read.schema("result_id BIGINT, driver_id BIGINT, points FLOAT, position INT, file_date DATE, race_id BIGINT").parquet(target)
     return out.select("result_id", "race_id", "driver_id", "points", "position", "file_date")
