@@ -70,3 +70,29 @@ def test_replay_matches_drop_by_drop_upserts(spark, rows):
         for k, v in per_key.items():
             state[k] = (v, d)
     assert got == sorted((k, v, d) for k, (v, d) in state.items())
+
+
+@SETTINGS
+@given(
+    st.lists(st.tuples(st.integers(0, 5), small), max_size=8, unique_by=lambda r: r[0]),
+    st.lists(st.tuples(st.integers(0, 7), small), max_size=8, unique_by=lambda r: r[0]),
+)
+def test_type2_laws(spark, start, batch):
+    from pyspark.sql import functions as F
+
+    from lakestrata.operators.merge import scd2_apply, scd2_start
+
+    t0, t1, t2 = (F.to_timestamp(F.lit(f"2026-0{m}-01")) for m in (1, 2, 3))
+    target = scd2_start(spark.createDataFrame(start, "k int, v int"), t0)
+    src = spark.createDataFrame(batch, "k int, v int")
+    once = scd2_apply(target, src, ["k"], ["v"], t1)
+    rows = once.collect()
+    active = [r.k for r in rows if r.active_status == "Y"]
+    assert len(active) == len(set(active)) == len({k for k, _ in start} | {k for k, _ in batch})
+    for k in set(active):
+        periods = sorted((r.start_date, r.end_date) for r in rows if r.k == k)
+        assert all(a[1] <= b[0] for a, b in zip(periods, periods[1:]))
+    current = {r.k: r.v for r in rows if r.active_status == "Y"}
+    expected = {**dict(start), **dict(batch)}
+    assert current == expected
+    assert scd2_apply(once, src, ["k"], ["v"], t2).count() == len(rows)
