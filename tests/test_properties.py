@@ -96,3 +96,27 @@ def test_type2_laws(spark, start, batch):
     expected = {**dict(start), **dict(batch)}
     assert current == expected
     assert scd2_apply(once, src, ["k"], ["v"], t2).count() == len(rows)
+
+
+@SETTINGS
+@given(
+    st.lists(st.tuples(st.integers(0, 5), st.integers(0, 3)), max_size=6, unique_by=lambda r: r[0]),
+    st.lists(st.tuples(st.integers(0, 7), st.integers(0, 3)), max_size=6, unique_by=lambda r: r[0]),
+    st.integers(0, 7),
+)
+def test_history_states_match_a_python_model(spark, start, batch, delete_from):
+    from pyspark.sql import functions as F
+
+    from lakestrata.operators import history as H
+
+    schema = "k int, v int"
+    h0 = H.seed_history(spark.createDataFrame(start, schema), "2026-01-01 00:00:00")
+    h1 = h0.unionByName(H.record_upsert(h0, spark.createDataFrame(batch, schema), ["k"], 1, "2026-01-02 00:00:00"))
+    h2 = h1.unionByName(H.record_delete(h1, ["k"], F.col("k") >= delete_from, 2, "2026-01-03 00:00:00"))
+    s0 = dict(start)
+    s1 = {**s0, **dict(batch)}
+    s2 = {k: v for k, v in s1.items() if k < delete_from}
+    for b, model in ((0, s0), (1, s1), (2, s2)):
+        assert dict(tuple(r) for r in H.state_at(h2, ["k"], b).collect()) == model
+    restored = h2.unionByName(H.restore_state(h2, ["k"], 0, 3, "2026-01-04 00:00:00"))
+    assert dict(tuple(r) for r in H.state_at(restored, ["k"]).collect()) == s0
