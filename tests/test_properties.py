@@ -120,3 +120,28 @@ def test_history_states_match_a_python_model(spark, start, batch, delete_from):
         assert dict(tuple(r) for r in H.state_at(h2, ["k"], b).collect()) == model
     restored = h2.unionByName(H.restore_state(h2, ["k"], 0, 3, "2026-01-04 00:00:00"))
     assert dict(tuple(r) for r in H.state_at(restored, ["k"]).collect()) == s0
+
+
+@SETTINGS
+@given(
+    st.lists(st.tuples(st.integers(0, 3), small), max_size=12),
+    st.lists(st.tuples(st.integers(0, 3), small), max_size=12),
+    st.booleans(),
+)
+def test_row_differences_match_counters(spark, source, target, multiset):
+    from collections import Counter
+
+    from lakestrata.operators.reconcile import row_differences
+
+    s = spark.createDataFrame(source, "a int, b int")
+    t = spark.createDataFrame(target, "a int, b int")
+    got = sorted(((r.side, r.a, r.b, r.copies) for r in row_differences(s, t, multiset=multiset).collect()), key=str)
+    cs, ct = Counter(source), Counter(target)
+    want = []
+    for row in set(cs) | set(ct):
+        ns, nt = cs[row], ct[row]
+        if (ns > nt) if multiset else (ns > 0 and nt == 0):
+            want.append(("source_only", *row, ns))
+        elif (nt > ns) if multiset else (nt > 0 and ns == 0):
+            want.append(("target_only", *row, nt))
+    assert got == sorted(want, key=str)
