@@ -163,3 +163,23 @@ def test_sequence_numbers_match_row_number(spark, rows, partitions):
     w = Window.partitionBy("k").orderBy("t", "v")
     want = sorted((tuple(r) for r in df.withColumn("seq", F.row_number().over(w).cast("int")).collect()), key=str)
     assert got == want
+
+
+@SETTINGS
+@given(
+    st.lists(st.tuples(st.integers(0, 5), small), max_size=15),
+    st.lists(st.tuples(st.integers(0, 6), st.one_of(st.none(), st.sampled_from(["a", "b", " c"]))), max_size=10),
+)
+def test_decoding_never_drops_or_repeats_rows(spark, facts, code_rows):
+    from lakestrata.operators.decode import decode_codes
+
+    df = spark.createDataFrame([(i, c1, c2) for i, (c1, c2) in enumerate(facts)], "id int, c1 int, c2 int")
+    codes = spark.createDataFrame(code_rows, "code_id int, name string")
+    out = {r.id: (r.l1, r.l2) for r in decode_codes(df, codes, {"l1": "c1", "l2": "c2"}).collect()}
+    assert sorted(out) == list(range(len(facts)))
+    names = {}
+    for k, n in code_rows:
+        if n is not None:
+            names[k] = min(n, names.get(k, n))
+    for i, (c1, c2) in enumerate(facts):
+        assert out[i] == (names.get(c1), names.get(c2))
