@@ -183,3 +183,32 @@ def test_decoding_never_drops_or_repeats_rows(spark, facts, code_rows):
             names[k] = min(n, names.get(k, n))
     for i, (c1, c2) in enumerate(facts):
         assert out[i] == (names.get(c1), names.get(c2))
+
+
+# Made-up fragments for generated test texts (numbers, addresses and titled names).
+FRAGMENTS = ["+31 ", "+4915", "123", "-456", "(020) ", "a.b@x.org", "@", ".", "Dr.", "Prof. Dr. ", "Mr./Ms.", "Frau ",
+             "Fräulein ", "Smith", "é", " ", "\n", "_x9", "Miss  ", "mail", "+"]
+
+
+@settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join), min_size=1, max_size=8))
+def test_redaction_matches_python_re_with_ascii_classes(spark, texts):
+    import re
+
+    from pyspark.sql import functions as F
+
+    from lakestrata.functions.text import EMAIL_PATTERN, NAME_TITLES_OPTIONAL_SPACE, NAME_TITLES_SPACE, PHONE_PATTERNS, redact
+
+    def esc(t):
+        return re.escape(t)
+
+    name = f"(?:{'|'.join(map(esc, NAME_TITLES_OPTIONAL_SPACE))})\\s?\\w+|(?:{'|'.join(map(esc, NAME_TITLES_SPACE))})\\s\\w+"
+
+    def model(s):
+        s = re.sub("|".join(PHONE_PATTERNS), "{{PHONE}}", s, flags=re.ASCII)
+        s = re.sub(EMAIL_PATTERN, "{{EMAIL}}", s, flags=re.ASCII)
+        return re.sub(name, "{{NAME}}", s, flags=re.ASCII)
+
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r.o for r in df.select(redact(F.col("t")).alias("o")).collect()]
+    assert got == [model(t) for t in texts]
