@@ -48,13 +48,13 @@ def contained_items(docs: DataFrame, items: DataFrame, containment: float = CONT
     and NULL texts match nothing. ``text_hash`` (xxhash64) tells rows of the same id apart;
     repeated rows give one result.
     """
-    known = _with_words(items.select("item_id", "text").distinct()).select("item_id", _strings().alias("shingles"), _hashes().alias("hashes")).where("size(shingles) > 0")
+    known = _with_words(items.select("item_id", "text").distinct()).select("item_id", _strings().alias("shingles"), _hashes().alias("hashes"))
     needed = F.ceil(F.size("hashes") * F.lit(containment) - F.lit(1e-9)).cast("int")
     probes = known.select("item_id", needed.alias("needed"), F.explode(F.slice(F.array_sort("hashes"), F.lit(1), F.size("hashes") - needed + 1)).alias("hash"))
 
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).where("text IS NOT NULL")
     hashed = _with_words(texts).select("doc_id", "text_hash", F.size("words").alias("n_words"), F.explode(_hashes()).alias("hash"))
-    proposed = hashed.join(probes, "hash").where("n_words >= needed").select("doc_id", "text_hash", "item_id").distinct()
+    proposed = hashed.join(probes, "hash").where("coalesce(n_words, 0) >= needed").select("doc_id", "text_hash", "item_id").distinct()
 
     proposed = proposed.toDF("__id", "__hash", "item_id")
     same = F.col("__id").eqNullSafe(F.col("doc_id")) & (F.col("__hash") == F.col("text_hash"))
