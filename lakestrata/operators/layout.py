@@ -121,6 +121,9 @@ def merge_into_partitions(
     from .merge import merge_frames
     from ..sources.tables import remove_own_folder
 
+    repeated = batch.dropna(subset=list(keys)).groupBy(*keys).count().where("count > 1")
+    if not repeated.isEmpty():
+        raise ValueError(f"the batch has several rows for one key of {list(keys)}")
     if not list_files(spark, target_path, ".parquet"):
         overwrite_partitions(batch, target_path, [partition_col])
         return
@@ -136,39 +139,6 @@ def merge_into_partitions(
     remove_own_folder(spark, stage_path)
 
 
-def zorder_key(cols: Sequence[str], bits: int = 20):
-    """Interleave the low ``bits`` bits of several non-negative integer columns (a Z-order key).
-
-    Rows close in every column get close keys, so range-partitioning on the key gives files
-    whose min/max statistics are narrow in all the columns at once. Values are clamped to
-    ``[0, 2**bits - 1]``; ``len(cols) * bits`` must stay below 63.
-    """
-    k = len(cols)
-    if k * bits >= 63:
-        raise ValueError("too many bits for a 64-bit key")
-    top = (1 << bits) - 1
-    vals = [F.least(F.greatest(F.col(c).cast("long"), F.lit(0)), F.lit(top)) for c in cols]
-    key = F.lit(0).cast("long")
-    for b in range(bits):
-        for j, v in enumerate(vals):
-            bit = F.shiftright(v, b).bitwiseAND(F.lit(1))
-            key = key.bitwiseOR(F.shiftleft(bit, b * k + j))
-    return key
-
-
-def zorder_rows(spark: SparkSession, df: DataFrame, dest_path: str, cols: Sequence[str], n_files: int, bits: int = 20) -> DataFrame:
-    """Write ``n_files`` files clustered on several integer columns at once (Z-order)."""
-    keyed = df.withColumn("__z", zorder_key(cols, bits))
-    (
-        keyed.repartitionByRange(n_files, "__z")
-        .sortWithinPartitions("__z")
-        .drop("__z")
-        .write.mode("errorifexists")
-        .parquet(dest_path)
-    )
-    return spark.read.parquet(dest_path)
-
-
 @dataclass(frozen=True)
 class BucketedTable:
     """A Parquet table laid out in hash buckets of one key column.

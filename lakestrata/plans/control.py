@@ -158,7 +158,7 @@ def audited_load(
     except Exception as exc:
         log.upsert(
             _entry(spark, run_id=run_id, step_id=step_id, source=source, table_name=table_name, status="Error",
-                   error=str(exc)[:4000], source_mark=mark_col, started_at=F.lit(started), ended_at=F.current_timestamp())
+                   error=str(exc), source_mark=mark_col, started_at=F.lit(started), ended_at=F.current_timestamp())
         )
         raise
     log.upsert(
@@ -203,7 +203,7 @@ def config_driven_load(
     for r in rows:
         table = VersionedTable(spark, f"{target_root}/{r.table_name}")
         src = read_source(r.table_name)
-        incremental = r.load_type == "incremental" and not force_full and table.exists()
+        incremental = r.load_type == "incremental" and not force_full and table.exists() and not table.read().isEmpty()
         keys = parse_keys(r.merge_keys) if r.load_type == "incremental" else []
         mark = None
         if incremental:

@@ -241,10 +241,10 @@ def processed_fact(
 
 
 def drop_batch(spark: SparkSession, root: str, entity: str, file_date: str, source: str = DEFAULT_SOURCE, run_ts=None) -> DataFrame:
-    """One drop of an incremental entity, renamed, de-duplicated within the drop and stamped."""
+    """One drop of an incremental entity, renamed, stamped, and reduced to one row for each merge key."""
     spec = FACT_SPECS[entity]
     rows = spec.rename(read_drop(spark, root, entity, file_date))
-    one = one_row_per_drop(rows, spec.within, spec.on_conflict)
+    one = replay_upserts(rows, spec.keys, spec.within, spec.on_conflict)
     return one.withColumns({"data_source": F.lit(source), "ingestion_date": _clock(run_ts)}).select(
         *[c for c in one.columns if c != "file_date"], "data_source", "file_date", "ingestion_date"
     )

@@ -37,17 +37,6 @@ def test_top_n_per_group_with_and_without_ties(spark):
     assert C.top_n_per_group(df, ["g"], [F.desc("v")], 1, ties=False).where("g = 1").count() == 1
 
 
-def test_zorder_clusters_on_both_columns(spark):
-    df = spark.range(0, 4096).select((F.col("id") % 64).alias("a"), (F.col("id") / 64).cast("long").alias("b"))
-    path = f"{spark.sparkContext.getCheckpointDir()}/tests/z-{uuid.uuid4().hex[:8]}"
-    out = layout.zorder_rows(spark, df, path, ["a", "b"], 16)
-    assert out.count() == 4096
-    spans = out.groupBy(F.col("_metadata.file_path")).agg(
-        (F.max("a") - F.min("a")).alias("sa"), (F.max("b") - F.min("b")).alias("sb")
-    ).collect()
-    assert len(spans) == 16 and max(r.sa for r in spans) < 32 and max(r.sb for r in spans) < 32
-
-
 def test_partition_sizes_sum_to_rows(spark):
     df = spark.range(0, 100).repartition(4)
     assert sum(r["count"] for r in C.partition_sizes(df).collect()) == 100

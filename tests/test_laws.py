@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from lakestrata import jobs
 from lakestrata.sources.raw import read_raw
 
+from lakestrata.sources.files import read_snapshot, snapshot_export
+
 from .conftest import spark_rows
 
 
@@ -15,9 +19,16 @@ def test_snapshot_export_round_trips(spark, root):
     out = jobs.results_snapshot_export(spark, root).collect()[0]
     raw = read_raw(spark, root, "results")
     assert out.row_count == raw.count() and out.path.endswith("results_20261201000000")
-    back = spark.read.schema(raw.schema).option("header", True).csv(out.path)
-    assert back.count() == raw.count()
-    assert spark_rows(back.select("resultId", "raceId", "points")) == spark_rows(raw.select("resultId", "raceId", "points"))
+    assert spark_rows(read_snapshot(spark, out.path, raw.schema)) == spark_rows(raw)
+
+
+def test_snapshot_keeps_every_text(spark):
+    # made-up texts that plain CSV settings would change
+    texts = [" outer spaces ", "", None, 'a "quoted" word', "two\nlines", "comma, and \\ backslash", "\\N", "NULL"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "id INT, note STRING")
+    folder = f"{spark.sparkContext.getCheckpointDir()}/tests/csv-{uuid.uuid4().hex[:8]}"
+    out = snapshot_export(spark, df, folder, "notes", "2026-12-01 00:00:00").collect()[0]
+    assert [r.note for r in read_snapshot(spark, out.path, df.schema).orderBy("id").collect()] == texts
 
 
 def test_random_split_is_complete_disjoint_balanced_and_repeatable(spark, root):

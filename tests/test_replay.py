@@ -145,3 +145,20 @@ def test_rerunning_a_whole_drop_leaves_every_table_as_one_run(spark):
     jobs.ingest_file_drop(spark, root, d, warehouse).collect()
     after = {e: spark_rows(R.read_processed(spark, warehouse, e).drop("ingestion_date")) for e in entities}
     assert before == after
+
+
+@pytest.mark.parametrize("entity", ["results", "pit_stops", "qualifying"])
+def test_weekly_merge_keeps_one_row_per_key(spark, tmp_path, entity):
+    """Drops that hold a merge key twice (two entrants under one result id) still give one row for it."""
+    raw = spark.read.parquet(f"{data_dir('sf0.001')}/{entity}.parquet")
+    if entity == "results":
+        twice = raw.where("resultId % 50 = 0").withColumn("driverId", F.col("driverId") + 100000)
+        raw = raw.union(twice)
+    root, warehouse = str(tmp_path / "raw"), _fresh(spark, entity)
+    raw.write.parquet(f"{root}/{entity}.parquet")
+    for d in [r[0] for r in raw.select(F.col("file_date").cast("string")).distinct().orderBy("file_date").collect()]:
+        R.ingest_drop(spark, root, entity, d, warehouse, run_ts="2026-12-01 00:00:00")
+    stored = R.read_processed(spark, warehouse, entity)
+    closed = R.processed_fact(spark, root, entity, None, run_ts="2026-12-01 00:00:00")
+    assert stored.count() == stored.select(*R.FACT_SPECS[entity].keys).distinct().count()
+    assert spark_rows(stored.select(*closed.columns)) == spark_rows(closed)
