@@ -62,7 +62,7 @@ class SubwordModel:
         return 1 / (1 + np.exp(-np.clip(z, -50, 50)))
 
 
-def fit(bags: list[np.ndarray], labels: np.ndarray, share: float, dim: int = 4, epochs: int = 5, rate: float = 0.5, seed: int = 7) -> SubwordModel:
+def fit(bags: list[np.ndarray], labels: np.ndarray, share: float, dim: int = 4, epochs: int = 5, rate: float = 1.0, least_steps: int = 8_000, seed: int = 7) -> SubwordModel:
     """Train embeddings and softmax together by stochastic gradient steps, one document at a time.
 
     The sample may hold the classes in another proportion than the corpus; ``share``, the
@@ -76,9 +76,13 @@ def fit(bags: list[np.ndarray], labels: np.ndarray, share: float, dim: int = 4,
     embed = rng.uniform(-1 / dim, 1 / dim, (1 << BITS, dim)).astype(np.float32)
     out, bias = np.zeros((dim, 2), np.float32), np.zeros(2, np.float32)
     docs = [(ids, n.astype(np.float32)) for ids, n in (np.unique(b, return_counts=True) for b in bags)]
-    steps, done = epochs * len(docs), 0
-    for _ in range(epochs):
-        for i in rng.permutation(len(docs)):
+    # the rarer class is gone through as often as the other
+    classes = [np.flatnonzero(labels == k) for k in (0, 1)]
+    size = max(map(len, classes))
+    passes = max(epochs, least_steps // (2 * size))
+    steps, done = passes * 2 * size, 0
+    for _ in range(passes):
+        for i in rng.permutation(np.concatenate([np.resize(rng.permutation(c), size) for c in classes])):
             step = np.float32(rate * (1 - done / steps))
             done += 1
             ids, n = docs[i]
@@ -96,6 +100,5 @@ def fit(bags: list[np.ndarray], labels: np.ndarray, share: float, dim: int = 4,
             bias -= step * p
             # the mean's gradient is spread by n/total; scaling by the bag's size keeps rare n-grams learning
             embed[ids] = rows - step * np.outer(n / np.sqrt(n @ n), back)
-    sampled = labels.mean()
-    shift = np.log(prior / (1 - prior)) - np.log(sampled / (1 - sampled))
+    shift = np.log(prior / (1 - prior))
     return SubwordModel(embed @ (out[:, 1] - out[:, 0]), float(bias[1] - bias[0] + shift))
