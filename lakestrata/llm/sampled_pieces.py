@@ -215,7 +215,7 @@ def sample_pieces(v: Vocabulary, texts: list[str], keys: list[int]) -> list[np.n
 
 def decode_pieces(v: Vocabulary, ids) -> bytes:
     """The UTF-8 text whose segmentation ``ids`` is."""
-    return b"".join([v.text[i] for i in ids])[1:]
+    return b"".join(map(v.text.__getitem__, ids))[1:]
 
 
 def model_path(folder: str | None = None) -> str:
@@ -230,7 +230,7 @@ def with_pieces(docs: DataFrame, model: str, key: Column, text: str = "text", co
     """
     def ids(texts: list[bytes], keys: list) -> list[pa.Array]:
         v, out = vocabulary(model), []
-        for part in passes(map(len, texts), 4_000_000):
+        for part in passes(map(len, texts), 2_000_000):
             out += sample_pieces(v, [t.decode("utf-8", "replace") for t in texts[part]], keys[part])
         flat = np.concatenate(out) if out else np.zeros(0, np.int32)
         return [pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum([len(x) for x in out])]).astype(np.int32), flat)]
