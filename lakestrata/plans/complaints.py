@@ -27,7 +27,6 @@ from ..operators.dedupe import latest_per_key
 from ..operators.eav import PivotColumn, eav_pivot, latest_cells
 from ..operators.layout import BucketedTable
 from ..operators.merge import merge_frames, merge_preserve, merge_upsert
-from ..operators.sequence import sequence_number
 from ..sources.raw import read_raw
 from ..sources.tables import VersionedTable, remove_own_folder, stage
 from .control import RunLog, audited_load, incremental_extract, watermark_from_log
@@ -419,12 +418,9 @@ def map_text(df: DataFrame, columns: Sequence[str], cleaner: Callable[[str], str
 
 
 def note_sequence_numbers(notes: DataFrame) -> DataFrame:
-    """Number each complaint's notes from 1 by creation time.
-
-    Uses the skew-balanced numbering of ``operators.sequence``: a complaint with a very
-    large number of notes is numbered by several tasks, not one.
-    """
-    numbered = sequence_number(notes, ["complaint_id"], ["created_at"], "seq_no")
+    """Number each complaint's notes from 1 by creation time, then by type, text and edit time."""
+    w = Window.partitionBy("complaint_id").orderBy("created_at", "note_type", "note_text", "edited_at")
+    numbered = notes.withColumn("seq_no", F.row_number().over(w))
     return numbered.select("complaint_id", "seq_no", "created_at", "note_type", "note_text")
 
 

@@ -14,7 +14,7 @@ is how a weekly run works.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -220,6 +220,16 @@ FACT_SPECS = {
 }
 
 
+def _only(rows: DataFrame, *columns: str) -> DataFrame:
+    """``rows`` with the named columns in table order.
+
+    De-duplication compares whole rows, so Spark cannot drop unused columns below it. Chosen
+    here, before it, only these are read. As ids come first in table order, the same
+    rows are kept whatever other columns are chosen.
+    """
+    return rows.select(*[c for c in rows.columns if c in columns])
+
+
 def processed_fact(
     spark: SparkSession,
     root: str,
@@ -227,13 +237,17 @@ def processed_fact(
     upto: str | None = None,
     source: str = DEFAULT_SOURCE,
     run_ts=None,
+    columns: Sequence[str] | None = None,
 ) -> DataFrame:
     """The processed table of an incremental entity after every drop up to ``upto``.
 
-    ``file_date`` is the drop that last wrote each row.
+    ``file_date`` is the drop that last wrote each row. Given ``columns``, only these and
+    the entity's keys are read.
     """
     spec = FACT_SPECS[entity]
     rows = spec.rename(read_upto(spark, root, entity, upto))
+    if columns is not None:
+        rows = _only(rows, *spec.keys, *spec.within, *columns, "file_date")
     state = replay_upserts(rows, spec.keys, spec.within, spec.on_conflict, spec.co_partition)
     return state.withColumns({"data_source": F.lit(source), "ingestion_date": _clock(run_ts)}).select(
         *[c for c in state.columns if c != "file_date"], "data_source", "file_date", "ingestion_date"
@@ -308,37 +322,48 @@ def ingest_drop(
     return spark.read.parquet(path).count() if list_files(spark, path, ".parquet") else 0
 
 
-def current_results(spark: SparkSession, root: str, upto: str | None = None) -> DataFrame:
-    """Raw-named current results: per drop one row per race and driver, then the newest drop per result."""
+def current_results(spark: SparkSession, root: str, columns: Sequence[str], upto: str | None = None) -> DataFrame:
+    """Raw-named current results: per drop one row per race and driver, then the newest drop per result.
+
+    Holds ``columns``, the ids of result, race and driver, and ``file_date``.
+    """
     spec = FACT_SPECS["results"]
-    raw = read_upto(spark, root, "results", upto)
+    raw = _only(read_upto(spark, root, "results", upto), "resultId", "raceId", "driverId", *columns, "file_date")
     return replay_upserts(raw, ("resultId", "raceId"), ("raceId", "driverId"), spec.on_conflict)
 
 
 # --------------------------------------------------------------------------- presentation
 
 
-def _per_drop_results(spark: SparkSession, root: str, upto: str | None) -> DataFrame:
-    """Processed rows exactly as each drop wrote them (one row per race and driver per drop).
+#: Presentation columns that come from the results themselves, with their processed names.
+RESULT_FACTS = {"grid": "grid", "fastest_lap": "fastest_lap", "race_time": "time", "points": "points", "position": "position"}
+
+
+def _per_drop_results(spark: SparkSession, root: str, upto: str | None, facts: Sequence[str] = tuple(RESULT_FACTS.values())) -> DataFrame:
+    """Ids and ``facts`` exactly as each drop wrote them (one row per race and driver per drop).
 
     Rows are hash-partitioned on (race_id, driver_id) once: the per-drop de-duplication,
     the broadcast dimension joins and the later newest-row-per-(race, driver) step all
     reuse that partitioning, so presentation results cost a single shuffle. The key holds
     at most one row per drop and entrant, so no partition can grow with one hot race.
     """
-    rows = rename_results(read_upto(spark, root, "results", upto)).repartition("race_id", "driver_id")
-    return one_row_per_drop(rows, ("race_id", "driver_id"), "keep_one")
+    rows = rename_results(read_upto(spark, root, "results", upto))
+    rows = _only(rows, "result_id", "race_id", "driver_id", "constructor_id", *facts, "file_date")
+    return one_row_per_drop(rows.repartition("race_id", "driver_id"), ("race_id", "driver_id"), "keep_one")
 
 
-def race_results(spark: SparkSession, root: str, upto: str | None = None, run_ts=None) -> DataFrame:
-    """Presentation race results after every drop up to ``upto``.
+def race_results(spark: SparkSession, root: str, upto: str | None = None, run_ts=None, columns: Sequence[str] | None = None) -> DataFrame:
+    """Presentation race results after every drop up to ``upto``, or only ``columns`` and ids of them.
 
     Each drop's results are inner-joined to races, circuits, drivers and constructors and
     upserted on (race_id, driver_id), the newest drop winning. The three fixed-size
     dimensions are broadcast; races grows with the data, so its join is left to the
     planner (adaptive execution switches it to a broadcast when the runtime size allows).
     """
-    joined = enrich_results(spark, root, _per_drop_results(spark, root, upto))
+    facts = [own for name, own in RESULT_FACTS.items() if columns is None or name in columns]
+    joined = enrich_results(spark, root, _per_drop_results(spark, root, upto, facts))
+    if columns is not None:
+        joined = _only(joined, "race_id", "driver_id", *columns, "file_date")
     latest = latest_per_key(joined, ["race_id", "driver_id"], order=["file_date"])
     return latest.withColumn("created_date", _clock(run_ts))
 
@@ -406,11 +431,7 @@ def enrich_results(spark: SparkSession, root: str, res: DataFrame) -> DataFrame:
             "driver_nationality",
             "constructor_id",
             "team",
-            "grid",
-            F.col("fastest_lap"),
-            F.col("time").alias("race_time"),
-            "points",
-            "position",
+            *[F.col(own).alias(name) for name, own in RESULT_FACTS.items() if own in res.columns],
             "file_date",
         )
     )
@@ -475,13 +496,15 @@ def update_standings(
 
 
 def driver_standings(spark: SparkSession, root: str, upto: str | None = None) -> DataFrame:
-    return driver_standings_from(race_results(spark, root, upto)).select(
+    columns = ["race_year", "driver_name", "driver_nationality", "points", "position"]
+    return driver_standings_from(race_results(spark, root, upto, columns=columns)).select(
         "race_year", "driver_id", "driver_name", "driver_nationality", "total_points", "wins", "rank"
     )
 
 
 def constructor_standings(spark: SparkSession, root: str, upto: str | None = None) -> DataFrame:
-    return team_standings_from(race_results(spark, root, upto)).select(
+    columns = ["race_year", "constructor_id", "team", "points", "position"]
+    return team_standings_from(race_results(spark, root, upto, columns=columns)).select(
         "race_year", "constructor_id", "team", "total_points", "wins", "rank"
     )
 
@@ -494,7 +517,7 @@ def calculated_race_results(spark: SparkSession, root: str, upto: str | None = N
     (updated_date). A later drop whose row dropped out of the top ten leaves the earlier
     row alone, because only qualifying rows take part.
     """
-    scored = score_results(spark, root, _per_drop_results(spark, root, upto), cutoff)
+    scored = score_results(spark, root, _per_drop_results(spark, root, upto, ["points", "position"]), cutoff)
     # A match updates only position, points and score: the other columns stay as the
     # first qualifying drop inserted them.
     g = scored.groupBy("driver_id", "race_id").agg(
@@ -598,19 +621,24 @@ def dominance(
 def dominance_trend(calc: DataFrame, entity: str, min_count: int, top: int) -> DataFrame:
     """Yearly figures for the all-time top ``top`` by average, ties at the edge included.
 
-    The ranking runs over one row per qualified driver or team (a bounded set), so its
-    single-partition window is small; the kept set is joined back as a semi join.
+    ``calc`` is read once: it is summed up per season, and each driver or team then carries
+    its seasons (at most one entry a year) through the ranking. That runs over one row
+    per driver or team, so its single-partition window is small. Rows without a driver
+    or team take no part.
     """
-    best = dominance(calc, entity, min_count)
     key = "driver_id" if entity == "driver" else "team_name"
-    ranked = best.withColumn("r", F.rank().over(Window.orderBy(F.desc("avg_points"))))
-    kept = ranked.where(F.col("r") <= top).select(key)
-    df = calc.join(F.broadcast(kept), key, "left_semi")
     extra = [F.max("driver_name").alias("driver_name")] if entity == "driver" else []
-    g = df.groupBy("race_year", key).agg(
+    yearly = calc.where(F.col(key).isNotNull()).groupBy("race_year", key).agg(
         *extra,
         F.count(F.lit(1)).alias("total_races"),
         F.sum("calculated_points").cast("bigint").alias("total_points"),
     )
-    g = g.withColumn("avg_points", F.col("total_points") / F.col("total_races"))
+    whole = yearly.groupBy(key).agg(
+        F.sum("total_races").alias("races"),
+        F.sum("total_points").alias("points"),
+        F.collect_list(F.struct(*[c for c in yearly.columns if c != key])).alias("seasons"),
+    )
+    place = F.rank().over(Window.orderBy(F.desc(F.col("points") / F.col("races"))))
+    kept = whole.where(F.col("races") >= min_count).withColumn("r", place).where(F.col("r") <= top)
+    g = kept.select(key, F.inline("seasons")).withColumn("avg_points", F.col("total_points") / F.col("total_races"))
     return g.orderBy("race_year", F.desc("avg_points"), key)

@@ -30,7 +30,7 @@ def season_compare(spark: SparkSession, root: str, season_a: int, season_b: int)
 
     Drivers with a current result in only one of the seasons keep a NULL for the other.
     """
-    res = current_results(spark, root)
+    res = current_results(spark, root, ["points"])
     races = read_raw(spark, root, "races").select("raceId", "year").where(F.col("year").isin(season_a, season_b))
     j = res.select("raceId", "driverId", "points").join(races, "raceId")
     g = j.groupBy(F.col("driverId").alias("driver_id")).agg(
@@ -147,7 +147,7 @@ def results_duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
 
 def team_podium_pivot(spark: SparkSession, root: str) -> DataFrame:
     """Per team, counts of first, second and third places; a place never reached is NULL."""
-    res = current_results(spark, root).withColumnRenamed("constructorId", "constructor_id")
+    res = current_results(spark, root, ["constructorId", "position"]).withColumnRenamed("constructorId", "constructor_id")
     return pivot_counts(res, ["constructor_id"], "position", [1, 2, 3], ["p1", "p2", "p3"])
 
 
@@ -161,7 +161,7 @@ def team_value_rank(spark: SparkSession, root: str) -> DataFrame:
 
     The rank runs over one row per team, a bounded set.
     """
-    res = processed_fact(spark, root, "results")
+    res = processed_fact(spark, root, "results", columns=["constructor_id", "points"])
     teams = read_raw(spark, root, "constructors").select(F.col("constructorId").alias("constructor_id"), F.col("name").alias("team"))
     g = res.groupBy("constructor_id").agg(
         F.count(F.lit(1)).alias("entries"),
@@ -179,7 +179,7 @@ def race_nested_results(spark: SparkSession, root: str) -> DataFrame:
     Entrants are gathered per race (a grid, so a bounded group) after the per-race
     aggregation; races without results get NULL collections through the outer join.
     """
-    res = current_results(spark, root)
+    res = current_results(spark, root, ["positionOrder", "points"])
     entry = F.struct(
         F.col("positionOrder").alias("position_order"),
         F.col("driverId").alias("driver_id"),
@@ -333,7 +333,7 @@ def pit_stop_strategy(spark: SparkSession, root: str) -> DataFrame:
     consecutive stops (a window over one driver's stops in one race, a bounded group).
     """
     stops = latest_per_key(read_raw(spark, root, "pit_stops"), ["raceId", "driverId", "stop"], order=["file_date"])
-    res = current_results(spark, root).groupBy("raceId", "driverId").agg(F.min("constructorId").alias("constructor_id"))
+    res = current_results(spark, root, ["constructorId"]).groupBy("raceId", "driverId").agg(F.min("constructorId").alias("constructor_id"))
     w = Window.partitionBy("raceId", "driverId").orderBy("lap", "stop")
     with_gap = stops.select("raceId", "driverId", "lap", (F.col("lap") - F.lag("lap").over(w)).alias("gap"))
     j = with_gap.join(res, ["raceId", "driverId"])

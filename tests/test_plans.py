@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from lakestrata import jobs
 from lakestrata.plans import complaints as C
 from lakestrata.plans import racing as R
@@ -41,6 +43,21 @@ def test_latest_per_key_reduces_before_the_shuffle(spark, root):
     assert "partial_max" in p
 
 
+def test_reports_read_only_the_columns_they_use(spark, root):
+    def read(df) -> set[str]:
+        found = re.findall(r"FileScan parquet \[(resultId[^\]]*)\]", plan(df))
+        return {column.split("#")[0] for columns in found for column in columns.split(",")}
+
+    ids = {"resultId", "raceId", "driverId", "constructorId", "file_date"}
+    assert read(jobs.driver_standings(spark, root)) == ids | {"points", "position"}
+    assert read(jobs.team_podium_pivot(spark, root)) == ids | {"position"}
+
+
+def test_trends_read_results_once(spark, root):
+    for job in (jobs.dominant_driver_trend, jobs.dominant_team_trend):
+        assert len(re.findall(r"FileScan parquet \[resultId", plan(job(spark, root)))) == 1
+
+
 def test_code_table_is_shipped_once_for_all_coded_columns(spark, root):
     df = jobs.complaint_decode(spark, root)
     df.collect()

@@ -147,24 +147,6 @@ def test_row_differences_match_counters(spark, source, target, multiset):
     assert got == sorted(want, key=str)
 
 
-@SETTINGS
-@given(
-    st.lists(st.tuples(st.one_of(st.none(), st.integers(0, 2)), st.integers(0, 5), st.integers(0, 100)), max_size=60),
-    st.integers(1, 6),
-)
-def test_sequence_numbers_match_row_number(spark, rows, partitions):
-    from pyspark.sql import Window
-    from pyspark.sql import functions as F
-
-    from lakestrata.operators.sequence import sequence_number
-
-    df = spark.createDataFrame(rows, "k int, t int, v int")
-    got = sorted((tuple(r) for r in sequence_number(df, ["k"], ["t"], "seq", partitions).collect()), key=str)
-    w = Window.partitionBy("k").orderBy("t", "v")
-    want = sorted((tuple(r) for r in df.withColumn("seq", F.row_number().over(w).cast("int")).collect()), key=str)
-    assert got == want
-
-
 @SETTINGS
 @given(
     st.lists(st.tuples(st.integers(0, 5), small), max_size=15),
