@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left, bisect_right
+from itertools import accumulate
 from math import log2
 
 import pyarrow as pa
@@ -53,26 +54,25 @@ def base_spans(text: str, lowered: bytes) -> list[tuple[int, int, str]]:
 
 def linked_spans(text: str, strong: list[tuple[int, int, str]]) -> list[tuple[int, int, str]]:
     """Random-looking strings with an identifier or endpoint in reach, and those complements."""
-    parts = [(m.start(), m.end(), "identifier") for m in _IDENTIFIER.finditer(text)]
-    parts += [(m.start(), m.end(), "endpoint") for m in _ENDPOINT.finditer(text)] if "://" in text else []
-    if not parts:
+    identifiers = [(m.start(), m.end(), "identifier") for m in _IDENTIFIER.finditer(text)]
+    endpoints = [(m.start(), m.end(), "endpoint") for m in _ENDPOINT.finditer(text)] if "://" in text else []
+    if not identifiers and not endpoints:
         return []
-    parts.sort()
-    starts = [p[0] for p in parts]
-    longest = max(e - s for s, e, _ in parts)
+    # parts of one kind do not overlap, so their ends ascend as their starts do
+    kinds = [(parts, [p[0] for p in parts], [p[1] for p in parts]) for parts in (identifiers, endpoints)]
     breaks = [m.start() for m in _PARAGRAPH.finditer(text)]
-    taken = sorted((s, e) for s, e, _ in [*strong, *parts])
+    taken = sorted((s, e) for s, e, _ in [*strong, *identifiers, *endpoints])
     taken_starts = [s for s, _ in taken]
-    widest = max(e - s for s, e in taken)
+    taken_until = [0, *accumulate((e for _, e in taken), max)]
     out: set[tuple[int, int, str]] = set()
     for m in _RANDOM.finditer(text):
         s, e = m.span()
         if _entropy(m[0][:256]) < RANDOMNESS or not re.search("[0-9]", m[0]):
             continue
-        if any(y > s for _, y in taken[bisect_left(taken_starts, s - widest) : bisect_left(taken_starts, e)]):
+        if taken_until[bisect_left(taken_starts, e)] > s:
             continue  # part of a span that is known already
         scope = bisect_right(breaks, s)
-        near = [p for p in parts[bisect_left(starts, s - REACH - longest) : bisect_right(starts, e + REACH)] if p[1] >= s - REACH and bisect_right(breaks, p[0]) == scope]
+        near = [p for parts, starts, ends in kinds for p in parts[bisect_left(ends, s - REACH) : bisect_right(starts, e + REACH)] if bisect_right(breaks, p[0]) == scope]
         if near:
             out.update(near, [(s, e, "secret")])
     return sorted(out)
