@@ -16,10 +16,12 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]
     """Replace only the partitions present in ``df`` under ``path``; create it on first use.
 
     Dynamic overwrite is set on the writer, not the session, so no session setting is
-    changed and other partitions survive.
+    changed and other partitions survive. Rows are gathered by partition first, so tasks
+    do not each write a small file into every folder; adaptive execution splits a large one.
     """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *partition_cols)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)
         .parquet(path)
@@ -189,4 +191,4 @@ class BucketedTable:
                 .select(*keys, self.bucket_col)
             )
             new = new.join(existing, [*keys, self.bucket_col], "left_anti").select(*new.columns)
-        new.write.mode("append").partitionBy(self.bucket_col).parquet(self.root)
+        new.hint("rebalance", self.bucket_col).write.mode("append").partitionBy(self.bucket_col).parquet(self.root)
