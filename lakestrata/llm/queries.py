@@ -7,7 +7,6 @@ embedding) as Parquet.
 
 from __future__ import annotations
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -90,8 +89,7 @@ def token_digests(spark: SparkSession, folder: str, tokenizer: str | None = None
     """Per document: where its token ids start in the whole corpus, how many there are, and their crc32, read back from the written shards."""
     path = run_folder(spark, "tokens")
     token_store.write_tokens(_table(spark, folder, "documents"), path, tokenizer or token_store.tokenizer_path())
-    digest = F.pandas_udf(lambda ids: ids.map(lambda x: token_store.ids_crc32(np.asarray(x))), "long")
-    return token_store.read_tokens(spark, path).select("doc_id", "start", "n_tokens", digest("ids").alias("ids_crc32"))
+    return token_store.read_tokens(spark, path, digests=True)
 
 
 def sampled_segmentations(spark: SparkSession, folder: str, model: str | None = None) -> DataFrame:

@@ -11,10 +11,13 @@ executor is handled by Spark.
 from __future__ import annotations
 
 import os
+import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +29,12 @@ TOKENIZER = "byte_bpe_50k.json"
 #: Ids of a shard; one longer document is a shard of its own.
 SHARD_TOKENS = 500_000
 #: Words whose ids a task remembers.
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
+#: How byte-level vocabularies write the bytes that have no visible Latin-1 character.
+_BYTE_CHARACTERS = {byte: 256 + n for n, byte in enumerate([*range(33), *range(127, 161), 173])}
+_SPACE = chr(_BYTE_CHARACTERS[ord(" ")])
+#: Letters with a full stop or comma, at most twice with a line break between.
+_LETTERS = r"([^\W\d_]+)([.,]?)(?:\n([^\W\d_]+)([.,]?))?"
 _STEP = 64  # bytes of a plane between two stored counts
 
 
@@ -123,41 +131,61 @@ class WordEncoder:
     """A tokenizer that remembers the ids of words, which is exact for byte-level BPE.
 
     Such a tokenizer never joins what stands before a single space with what follows, so
-    each word with its space has ids of its own. Texts with other white space beside a
-    space are encoded whole.
+    each word with its space has ids of its own. It also cuts between letters and a full
+    stop, comma or line break, so runs of letters go straight to the merge rules. Texts
+    with other white space beside a space are encoded whole.
     """
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
         self.bits = max(1, (self.tokenizer.get_vocab_size() - 1).bit_length())
         self.known: dict[str, bytes] = {}
         self.special = [str(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        cuts_words = self.tokenizer.normalizer is None and isinstance(self.tokenizer.pre_tokenizer, pre_tokenizers.ByteLevel) and self.tokenizer.pre_tokenizer.use_regex
+        self.letters = re.compile(_LETTERS if cuts_words else "(?!)")
+        self.marks = {"": b"", **{mark: self._merge(mark) for mark in ".,\n"}}
+
+    def _merge(self, piece: str, space: str = "") -> bytes:
+        """The ids of a mark or a run of letters, which the tokenizer does not cut."""
+        if not (piece.isascii() and piece.isprintable()):
+            piece = piece.encode().decode("latin-1").translate(_BYTE_CHARACTERS)
+        return array("I", [t.id for t in self.model.tokenize(space + piece)]).tobytes()
+
+    def _after_space(self, letters: str) -> bytes:
+        if letters not in self.known:
+            self.known[letters] = self._merge(letters, _SPACE)
+        return self.known[letters]
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, np.uint32).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, words: set[str]) -> None:
+        if len(self.known) > REMEMBERED:  # the words met first are the most frequent ones
+            self.known = {w: self.known[w] for w in islice(self.known, REMEMBERED // 2)}
+        known, others = self.known, []
+        for w in words.difference(known):
+            found = self.letters.fullmatch(w)
+            first, stop, second, last = found.groups("") if found else ("", "", "", "")
+            if not (first + second).isalpha():  # numerals such as a half count as letters above
+                others.append(w)
+            elif second:
+                known[w] = self._after_space(first) + self.marks[stop] + self.marks["\n"] + self._merge(second) + self.marks[last]
+            else:
+                known[w] = self._after_space(first) + self.marks[stop]
+        known.update(zip(others, self._encode([" " + w for w in others])))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text, as the tokenizer itself gives them."""
         plain = [not (t[:1].isspace() or t[-1:].isspace() or any(s in t for s in ("  ", " \n", "\n ", *self.special)) or not t) for t in texts]
-        cut = [t.split(" ") if p else [] for t, p in zip(texts, plain)]
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        new = list({w for words in cut for w in words[1:]} - self.known.keys())
-        # a line break cannot join the space after it, so many words make one text
-        odd = [w for w in new if "\n" in w or not w or w[:1].isspace() or w[-1:].isspace()]
-        even = sorted(set(new) - set(odd))
-        split = np.frombuffer(self._encode(["\n"])[0], np.uint32)
-        for i in range(0, len(even), 1000):
-            part = even[i : i + 1000]
-            ids = np.frombuffer(self._encode(["\n".join(" " + w for w in part)])[0], np.uint32)
-            found = [x.tobytes() for x in np.split(ids, np.flatnonzero(ids == split[0]))]
-            self.known.update(zip(part, [found[0], *(x[4:] for x in found[1:])]) if len(found) == len(part) and len(split) == 1 else zip(part, self._encode([" " + w for w in part])))
-        self.known.update(zip(odd, self._encode([" " + w for w in odd])))
-        heads = iter(self._encode([words[0] if p else t for words, p, t in zip(cut, plain, texts)]))
-        return [np.frombuffer(b"".join([head, *map(self.known.__getitem__, words[1:])]), np.uint32) for head, words in zip(heads, cut)]
+        cut = [t.split(" ") if p else [t] for t, p in zip(texts, plain)]
+        heads = self._encode([words[0] for words in cut])
+        tails = [words[1:] for words in cut]
+        self._learn(set().union(*tails))
+        return [np.frombuffer(b"".join([head, *map(self.known.__getitem__, tail)]), np.uint32) for head, tail in zip(heads, tails)]
 
 
 @lru_cache(maxsize=1)
@@ -208,24 +236,33 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int = 0, sh
     docs.select("doc_id", "text").repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(shards, schema).write.option("compression", "zstd").parquet(path)
 
 
-def read_tokens(spark, path: str) -> DataFrame:
-    """(doc_id, start, n_tokens, ids) of every document in the shards below ``path``."""
+def read_tokens(spark, path: str, digests: bool = False) -> DataFrame:
+    """(doc_id, start, n_tokens, ids) of every document in the shards below ``path``.
+
+    With ``digests``, the column ids_crc32 stands in place of the ids.
+    """
     shards = spark.read.parquet(path)
     own = Window.partitionBy("part").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     # one row for each written part, so this window over all of them stays small
     parts = shards.groupBy("part").agg(F.sum("tokens").alias("tokens")).select("part", F.coalesce(F.sum("tokens").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("before"))
     starts = shards.select("part", "shard", F.coalesce(F.sum("tokens").over(own), F.lit(0)).alias("inside")).join(parts, "part").select("part", "shard", (F.col("before") + F.col("inside")).alias("start"))
 
+    value = "ids_crc32 long" if digests else "ids array<int>"
+
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             for start, doc_ids, sizes, matrix in zip(*(b[c] for c in ("start", "doc_ids", "n_tokens", "matrix"))):
                 ids = WaveletMatrix.from_bytes(matrix.as_py()).ids()
                 cut = np.concatenate([[0], np.cumsum(sizes.as_py())])
-                columns = [pa.array(doc_ids.as_py(), pa.int64()), pa.array(start.as_py() + cut[:-1]), pa.array(np.diff(cut)), pa.ListArray.from_arrays(cut.astype(np.int32), ids.astype(np.int32))]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "n_tokens", "ids"])
+                columns = [pa.array(doc_ids.as_py(), pa.int64()), pa.array(start.as_py() + cut[:-1]), pa.array(np.diff(cut))]
+                if digests:
+                    columns.append(pa.array([ids_crc32(ids[a:b]) for a, b in pairwise(cut.tolist())], pa.int64()))
+                else:
+                    columns.append(pa.ListArray.from_arrays(cut.astype(np.int32), ids.astype(np.int32)))
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "n_tokens", value.split()[0]])
 
     placed = shards.select("part", "shard", "doc_ids", "n_tokens", "matrix").join(F.broadcast(starts), ["part", "shard"])
-    return placed.select("start", "doc_ids", "n_tokens", "matrix").mapInArrow(documents, "doc_id long, start long, n_tokens long, ids array<int>")
+    return placed.select("start", "doc_ids", "n_tokens", "matrix").mapInArrow(documents, f"doc_id long, start long, n_tokens long, {value}")
 
 
 def ids_crc32(ids: np.ndarray) -> int:
