@@ -33,8 +33,8 @@ REMEMBERED = 1_000_000
 #: How byte-level vocabularies write the bytes that have no visible Latin-1 character.
 _BYTE_CHARACTERS = {byte: 256 + n for n, byte in enumerate([*range(33), *range(127, 161), 173])}
 _SPACE = chr(_BYTE_CHARACTERS[ord(" ")])
-#: Letters with a full stop or comma, at most twice with a line break between.
-_LETTERS = r"([^\W\d_]+)([.,]?)(?:\n([^\W\d_]+)([.,]?))?"
+#: Letters with ASCII punctuation after them, at most twice with a line break between.
+_LETTERS = r"([^\W\d_]+)([!-/:-@\[-`{-~]*)(?:\n([^\W\d_]+)([!-/:-@\[-`{-~]*))?"
 _STEP = 64  # bytes of a plane between two stored counts
 
 
@@ -50,6 +50,7 @@ class WaveletMatrix:
     @staticmethod
     def of(ids: np.ndarray, bits: int) -> WaveletMatrix:
         planes, zeros = [], []
+        ids = ids.astype(np.uint16 if bits <= 16 else np.uint32)
         for b in range(bits - 1, -1, -1):
             one = (ids >> b & 1).astype(bool)
             planes.append(np.packbits(one))
@@ -131,8 +132,8 @@ class WordEncoder:
     """A tokenizer that remembers the ids of words, which is exact for byte-level BPE.
 
     Such a tokenizer never joins what stands before a single space with what follows, so
-    each word with its space has ids of its own. It also cuts between letters and a full
-    stop, comma or line break, so runs of letters go straight to the merge rules. Texts
+    each word with its space has ids of its own. It also cuts between letters and
+    punctuation or a line break, so runs of either go straight to the merge rules. Texts
     with other white space beside a space are encoded whole.
     """
 
@@ -147,10 +148,10 @@ class WordEncoder:
         self.special = [str(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
         cuts_words = self.tokenizer.normalizer is None and isinstance(self.tokenizer.pre_tokenizer, pre_tokenizers.ByteLevel) and self.tokenizer.pre_tokenizer.use_regex
         self.letters = re.compile(_LETTERS if cuts_words else "(?!)")
-        self.marks = {"": b"", **{mark: self._merge(mark) for mark in ".,\n"}}
+        self.mark = lru_cache(maxsize=10_000)(self._merge)
 
     def _merge(self, piece: str, space: str = "") -> bytes:
-        """The ids of a mark or a run of letters, which the tokenizer does not cut."""
+        """The ids of letters or of punctuation alone, which the tokenizer does not cut."""
         if not (piece.isascii() and piece.isprintable()):
             piece = piece.encode().decode("latin-1").translate(_BYTE_CHARACTERS)
         return array("I", [t.id for t in self.model.tokenize(space + piece)]).tobytes()
@@ -173,9 +174,9 @@ class WordEncoder:
             if not (first + second).isalpha():  # numerals such as a half count as letters above
                 others.append(w)
             elif second:
-                known[w] = self._after_space(first) + self.marks[stop] + self.marks["\n"] + self._merge(second) + self.marks[last]
+                known[w] = self._after_space(first) + self.mark(stop) + self.mark("\n") + self._merge(second) + self.mark(last)
             else:
-                known[w] = self._after_space(first) + self.marks[stop]
+                known[w] = self._after_space(first) + self.mark(stop)
         known.update(zip(others, self._encode([" " + w for w in others])))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
