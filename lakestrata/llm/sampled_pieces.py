@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import os
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from itertools import chain, count
@@ -23,6 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakestrata.llm.bytegrams import passes
 from lakestrata.llm.textmap import with_text_columns
@@ -114,7 +116,7 @@ def _lattice(v: Vocabulary, words: list[str]) -> tuple[np.ndarray, ...]:
     chars = np.where((inside > 0) & (chars == ord(MARK)), _OWN_MARK, chars)  # a mark of the text's own isn't a space
     left = np.repeat(size, size) - inside
     # place i of the text is before character i; the end of a word is a place of its own
-    place = np.arange(len(chars)) + np.repeat(np.arange(len(words)), size)
+    place = (np.arange(len(chars)) + np.repeat(np.arange(len(words)), size)).astype(np.int32)
     starts, ends, pieces = [], [], []
     at, node, length = np.arange(len(chars)), np.zeros(len(chars), np.int64), 0
     single = np.zeros(len(chars), bool)
@@ -125,7 +127,7 @@ def _lattice(v: Vocabulary, words: list[str]) -> tuple[np.ndarray, ...]:
         hit = found >= 0
         starts.append(place[at[hit]])
         ends.append(place[at[hit]] + length)
-        pieces.append(found[hit])
+        pieces.append(found[hit].astype(np.int32))
         if length == 1:
             single[at[hit]] = True
         more = left[at] > length
@@ -133,10 +135,14 @@ def _lattice(v: Vocabulary, words: list[str]) -> tuple[np.ndarray, ...]:
     bare = np.flatnonzero(~single)
     starts.append(place[bare])
     ends.append(place[bare] + 1)
-    pieces.append(_BYTE + chars[bare].astype(np.int64))
-    start, end, piece = map(np.concatenate, (starts, ends, pieces))
+    pieces.append(_BYTE + chars[bare].astype(np.int32))
+    # edges far outnumber characters: 32-bit places, and no second copies, keep a pass small
+    end = np.concatenate(ends)
     order = np.argsort(end, kind="stable")
-    start, end, piece = start[order], end[order], piece[order]
+    end = end[order]
+    start = np.concatenate(starts)[order]
+    piece = np.concatenate(pieces)[order]
+    del starts, ends, pieces, order
     log = np.where(piece < _BYTE, v.weight[np.minimum(piece, len(v.weight) - 1)], -12.0)
 
     total = len(chars) + len(words)
@@ -230,7 +236,7 @@ def with_pieces(docs: DataFrame, model: str, key: Column, text: str = "text", co
     """
     def ids(texts: list[bytes], keys: list) -> list[pa.Array]:
         v, out = vocabulary(model), []
-        for part in passes(map(len, texts), 2_000_000):
+        for part in passes(map(len, texts), 1_000_000):
             out += sample_pieces(v, [t.decode("utf-8", "replace") for t in texts[part]], keys[part])
         flat = np.concatenate(out) if out else np.zeros(0, np.int32)
         return [pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum([len(x) for x in out])]).astype(np.int32), flat)]
@@ -240,8 +246,14 @@ def with_pieces(docs: DataFrame, model: str, key: Column, text: str = "text", co
 
 def with_decoded(rows: DataFrame, model: str, pieces: str = "pieces", column: str = "decoded") -> DataFrame:
     """``rows`` with the text that each row's piece ids stand for; NULL ids give an empty text."""
-    def decoded(values: list[bytes], ids: list) -> list[pa.Array]:
+    keep = [f for f in rows.schema if f.name.lower() != column.lower()]
+
+    def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         v = vocabulary(model)
-        return [pa.array([decode_pieces(v, x or []).decode("utf-8", "replace") for x in ids], pa.string())]
+        for b in batches:
+            # one row's ids at a time: as Python integers, those of a batch would take hundreds of megabytes
+            texts = [decode_pieces(v, ids.as_py() or []).decode("utf-8", "replace") for ids in b.column(b.num_columns - 1)]
+            yield pa.RecordBatch.from_arrays([*b.columns[:-1], pa.array(texts, pa.string())], [*b.schema.names[:-1], column])
 
-    return with_text_columns(rows.withColumn("__blank", F.lit("")), f"{column} string", decoded, "__blank", F.col(pieces)).drop("__blank")
+    inputs = rows.select(*(rows[f.name] for f in keep), rows[pieces].alias("__pieces"))
+    return inputs.mapInArrow(decoded, T.StructType([*keep, T.StructField(column, T.StringType())]))
