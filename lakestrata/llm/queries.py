@@ -96,9 +96,8 @@ def sampled_segmentations(spark: SparkSession, folder: str, model: str | None =
     """Per document: the piece ids of one sampled segmentation, and whether decoding them gives the text back."""
     model = model or sampled_pieces.model_path()
     docs = _table(spark, folder, "documents").select("doc_id", "text")
-    cut = sampled_pieces.with_pieces(docs, model, F.col("doc_id"))
-    same = F.col("decoded") == F.coalesce("text", F.lit(""))
-    return sampled_pieces.with_decoded(cut, model).select("doc_id", F.size("pieces").cast("long").alias("n_pieces"), "pieces", same.alias("lossless"))
+    cut = sampled_pieces.with_pieces(docs, model, F.col("doc_id"), check="lossless")
+    return cut.select("doc_id", F.size("pieces").cast("long").alias("n_pieces"), "pieces", "lossless")
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:

@@ -229,19 +229,22 @@ def model_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], MODEL)
 
 
-def with_pieces(docs: DataFrame, model: str, key: Column, text: str = "text", column: str = "pieces") -> DataFrame:
+def with_pieces(docs: DataFrame, model: str, key: Column, text: str = "text", column: str = "pieces", check: str | None = None) -> DataFrame:
     """``docs`` with the piece ids of one sampled segmentation of each whole text, seeded by ``key``.
 
     ``model`` is a SentencePiece file that every executor can open. NULL texts count as empty.
+    A column named ``check`` says whether decoding the ids gives the text back.
     """
     def ids(texts: list[bytes], keys: list) -> list[pa.Array]:
         v, out = vocabulary(model), []
         for part in passes(map(len, texts), 1_000_000):
             out += sample_pieces(v, [t.decode("utf-8", "replace") for t in texts[part]], keys[part])
         flat = np.concatenate(out) if out else np.zeros(0, np.int32)
-        return [pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum([len(x) for x in out])]).astype(np.int32), flat)]
+        return [pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum([len(x) for x in out])]).astype(np.int32), flat)] + (
+            [pa.array([decode_pieces(v, x.tolist()) == t for x, t in zip(out, texts)], pa.bool_())] if check else []
+        )
 
-    return with_text_columns(docs, f"{column} array<int>", ids, text, F.xxhash64(key))
+    return with_text_columns(docs, f"{column} array<int>" + (f", {check} boolean" if check else ""), ids, text, F.xxhash64(key))
 
 
 def with_decoded(rows: DataFrame, model: str, pieces: str = "pieces", column: str = "decoded") -> DataFrame:
