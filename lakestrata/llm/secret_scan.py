@@ -3,8 +3,8 @@
 Assignments to names such as ``token``, access-key ids and long hexadecimal strings are
 reported as they are. A random-looking string, a login name or a service address means
 little alone. These weak parts are linked within scopes: sorted by place, each random-looking string is
-joined to the identifiers and addresses whose intervals lie within reach and in the same
-paragraph. Only strings with such a complement are reported, together with it.
+joined to the identifiers, access-key ids and addresses whose intervals lie within reach and
+in the same paragraph. Only strings with such a complement are reported, together with it.
 """
 
 from __future__ import annotations
@@ -32,7 +32,8 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
 _ASSIGN_WORDS = (b"password", b"passwd", b"secret", b"token", b"api")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
-_IDENTIFIER = re.compile(r"""\b(?:user(?:name)?|login|account|client_?id|access_?key_?id)\b["']?\x20{0,8}[:=]\x20{0,8}["']?[A-Za-z0-9_.@-]{3,64}""", re.ASCII | re.IGNORECASE)
+#: Names may have a prefix that ends in an underscore, as in DB_USER.
+_IDENTIFIER = re.compile(r"""(?<![A-Za-z0-9])(?:user(?:name)?|login|account|client_?id|access_?key_?id)\b["']?\x20{0,8}[:=]\x20{0,8}["']?[A-Za-z0-9_.@-]{3,64}""", re.ASCII | re.IGNORECASE)
 _ENDPOINT = re.compile(r"\b(?:https?|ftp|ssh|jdbc|amqp|redis|postgres(?:ql)?|mysql|mongodb)(?::[a-z]{1,16})?://[^\s\"'<>]+", re.ASCII)
 _RANDOM = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}(?![A-Za-z0-9+/_-])")
 _PARAGRAPH = re.compile(r"\n\s*\n")
@@ -53,15 +54,21 @@ def base_spans(text: str, lowered: bytes) -> list[tuple[int, int, str]]:
 
 
 def linked_spans(text: str, strong: list[tuple[int, int, str]]) -> list[tuple[int, int, str]]:
-    """Random-looking strings with an identifier or endpoint in reach, and those complements."""
+    """Random-looking strings with an identifier, access-key id or endpoint in reach, and those complements.
+
+    Access-key ids are strong spans already and are not repeated.
+    """
     identifiers = [(m.start(), m.end(), "identifier") for m in _IDENTIFIER.finditer(text)]
     endpoints = [(m.start(), m.end(), "endpoint") for m in _ENDPOINT.finditer(text)] if "://" in text else []
-    if not identifiers and not endpoints:
+    access = [p for p in strong if p[2] == "access"]
+    if not identifiers and not endpoints and not access:
         return []
     # parts of one kind do not overlap, so their ends ascend as their starts do
-    kinds = [(parts, [p[0] for p in parts], [p[1] for p in parts]) for parts in (identifiers, endpoints)]
+    kinds = [(parts, [p[0] for p in parts], [p[1] for p in parts]) for parts in (identifiers, endpoints, access)]
     breaks = [m.start() for m in _PARAGRAPH.finditer(text)]
-    taken = sorted((s, e) for s, e, _ in [*strong, *identifiers, *endpoints])
+    # the value of a prefixed name, as in service_account, may be the secret itself
+    plain = [p for p in identifiers if text[p[0] - 1 : p[0]] != "_"]
+    taken = sorted((s, e) for s, e, _ in [*strong, *plain, *endpoints])
     taken_starts = [s for s, _ in taken]
     taken_until = [0, *accumulate((e for _, e in taken), max)]
     out: set[tuple[int, int, str]] = set()
@@ -72,9 +79,9 @@ def linked_spans(text: str, strong: list[tuple[int, int, str]]) -> list[tuple[in
         if taken_until[bisect_left(taken_starts, e)] > s:
             continue  # part of a span that is known already
         scope = bisect_right(breaks, s)
-        near = [p for parts, starts, ends in kinds for p in parts[bisect_left(ends, s - REACH) : bisect_right(starts, e + REACH)] if bisect_right(breaks, p[0]) == scope]
+        near = [p for parts, starts, ends in kinds for p in parts[bisect_left(ends, s - REACH) : bisect_right(starts, e + REACH)] if bisect_right(breaks, p[0]) == scope and (p[1] <= s or e <= p[0])]
         if near:
-            out.update(near, [(s, e, "secret")])
+            out.update((p for p in near if p[2] != "access"), [(s, e, "secret")])
     return sorted(out)
 
 
