@@ -43,6 +43,12 @@ def _entropy(s: str) -> float:
     return -sum(n / len(s) * log2(n / len(s)) for n in (s.count(c) for c in set(s)))
 
 
+def _looks_random(s: str) -> bool:
+    """Whether the whole string or a stretch of it is random, so that padding or headers around a key do not hide it."""
+    stretches = (s[i : i + n] for n in (len(s), 256, 64) if n <= len(s) for i in (*range(0, len(s) - n, n // 2), len(s) - n))
+    return any(_entropy(x) >= RANDOMNESS for x in stretches)
+
+
 def base_spans(text: str, lowered: bytes) -> list[tuple[int, int, str]]:
     """The strong spans (start, end, kind); ``lowered`` is the text's UTF-8 in lower case."""
     out = []
@@ -74,7 +80,7 @@ def linked_spans(text: str, strong: list[tuple[int, int, str]]) -> list[tuple[in
     out: set[tuple[int, int, str]] = set()
     for m in _RANDOM.finditer(text):
         s, e = m.span()
-        if _entropy(m[0][:256]) < RANDOMNESS or not re.search("[0-9]", m[0]):
+        if not re.search("[0-9]", m[0]) or not _looks_random(m[0]):
             continue
         if taken_until[bisect_left(taken_starts, e)] > s:
             continue  # part of a span that is known already
