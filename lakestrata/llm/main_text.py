@@ -7,7 +7,8 @@ others, and labels it as main text or not. Forward and backward passes are plain
 
 The labeller is trained on page layouts built here from a seed: articles with headings,
 paragraphs, lists and tables among menus, notices, adverts, forms, comments and footers,
-named in the many ways that sites name them.
+named in the many ways that sites name them. Each page is learned twice, the second time
+nested in wrappers with layout classes, so that the names far up a long path still count.
 """
 
 from __future__ import annotations
@@ -20,8 +21,12 @@ from html import unescape
 
 import numpy as np
 
-PATH_SIZE, WORD_SIZE, EXTRA = 96, 24, 4
+from lakestrata.llm.bytegrams import passes
+
+PATH_SIZE, WORD_SIZE, EXTRA = 256, 24, 4
 WIDTH = PATH_SIZE + WORD_SIZE + EXTRA
+#: Blocks whose vectors are held at once.
+CELLS = 25_000
 
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:"[^"]*+"|'[^']*+'|[^'">])*+)>|<[!?/][^>]*+>""", re.S)
 _NAME = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -115,7 +120,7 @@ def vectors(page: list[tuple[str, tuple[str, ...], float]]) -> np.ndarray:
     """One row for each block: hashed path, hashed words, and its length, link share, place and full stops."""
     out = np.zeros((len(page), WIDTH), np.float32)
     for row, (text, path, links), place in zip(out, page, range(len(page))):
-        for x in path[-24:]:
+        for x in dict.fromkeys(path):  # each name once: repeated layout classes would drown the others
             i, sign = _slot(x, PATH_SIZE)
             row[i] += sign
         words = text.lower().split()
@@ -184,7 +189,7 @@ class BlockLabeller:
         two, b = _read(x[::-1], mask[::-1], self.behind, keep)
         return np.concatenate([one, two[::-1]], axis=2), a, b
 
-    def labels(self, pages: list[np.ndarray], cells: int = 100_000) -> list[np.ndarray]:
+    def labels(self, pages: list[np.ndarray], cells: int = CELLS) -> list[np.ndarray]:
         """Which blocks of each page are main text; pages of like length are read together."""
         found: list[np.ndarray] = [np.zeros(0, bool)] * len(pages)
         order = [i for i in sorted(range(len(pages)), key=lambda i: -len(pages[i])) if len(pages[i])]
@@ -258,7 +263,7 @@ def training_pages(count: int, seed: int = 11) -> tuple[list[str], list[list[boo
         around("top", 4)
         start = pick(MAIN)
         html.append(start)
-        for i in range(int(rng.integers(1, 13))):
+        for i in range(int(rng.integers(1, pick([13, 13, 60])))):
             tag = "h1" if i == 0 and rng.random() < 0.7 else pick(["p", "p", "p", "p", "p", "h2", "li", "blockquote", "td", "pre"])
             html.append(f"<{tag}>{words(1, 12) if tag[0] == 'h' else words(1, pick([4, 20, 90]))}</{tag}>")
             main.append(True)
@@ -271,13 +276,31 @@ def training_pages(count: int, seed: int = 11) -> tuple[list[str], list[list[boo
     return pages, labels
 
 
+def nested_pages(pages: list[str], seed: int = 12, names: list[str] | None = None) -> list[str]:
+    """Pages of ``training_pages`` with layout classes on their tags and wrappers around their paragraphs.
+
+    The blocks stay the same. Classes are made of ``names``, by default of random words for each page.
+    """
+    rng = np.random.default_rng(seed)
+    out = []
+    for page in pages:
+        known = names or ["".join(chr(97 + c) for c in rng.integers(0, 26, rng.integers(1, 8))) for _ in range(40)]
+        some = lambda: " ".join(known[i] for i in rng.integers(0, len(known), rng.integers(2, 9)))
+        depth = int(rng.integers(1, 5))
+        wrappers = "".join(f'<div class="{some()}">' for _ in range(depth))
+        page = re.sub(r"<(p|h1|h2|blockquote|pre)>.*?</\1>", lambda m: wrappers + m[0] + "</div>" * depth, page)
+        out.append(re.sub(r"<(nav|header|footer|aside|article|main|section|form|div|p)\b(?: class=\"([^\"]*)\")?", lambda m: f'<{m[1]} class="{some()} {m[2] or ""}"', page))
+    return out
+
+
 def trained(count: int = 600) -> BlockLabeller:
-    """A labeller trained on ``count`` made-up layouts."""
+    """A labeller trained on ``count`` made-up layouts, plain and nested."""
     pages, labels = training_pages(count)
-    return fit([vectors(blocks(p)) for p in pages], [np.array(x) for x in labels])
+    return fit([vectors(blocks(p)) for p in pages + nested_pages(pages)], [np.array(x) for x in labels + labels])
 
 
 def main_texts(model: BlockLabeller, pages: list[str]) -> list[str]:
     """The main text of each page: its blocks in page order, an empty line between them."""
     found = [blocks(p) for p in pages]
-    return ["\n\n".join(b[0] for b, on in zip(page, keep) if on) for page, keep in zip(found, model.labels([vectors(p) for p in found]))]
+    labels = [x for part in passes(map(len, found), CELLS) for x in model.labels([vectors(p) for p in found[part]])]
+    return ["\n\n".join(b[0] for b, on in zip(page, keep) if on) for page, keep in zip(found, labels)]
