@@ -6,7 +6,8 @@ from the word's end, choosing each piece in proportion to that sum. Choices are
 a hash of the row's key, the word's place and the step, so a row is cut the same way in
 every run, whatever rows share its batch.
 
-Words are cut before each space, where no piece but runs of spaces could reach across.
+Words are cut before each run of spaces, where no piece reaches across; the run stays with
+the word after it, so that pieces for several spaces take part.
 Characters without a piece, and a space mark of the text's own, become byte pieces, so that
 decoding gives back the exact text.
 """
@@ -14,6 +15,7 @@ decoding gives back the exact text.
 from __future__ import annotations
 
 import os
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -35,6 +37,7 @@ _SLOTS = 20
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _BYTE = 1 << 24
 _OWN_MARK = np.uint64(0x1FFFFF)
+_WORD = re.compile(" +[^ ]*")
 
 
 def _slot(key: np.ndarray) -> np.ndarray:
@@ -77,7 +80,7 @@ def vocabulary(path: str) -> Vocabulary:
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     n = model.get_piece_size()
     score = np.array([model.get_score(i) for i in range(n)])
-    usual = [i for i in range(n) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i)) and (score[i] > -1e8 or len(model.id_to_piece(i)) == 1)]
+    usual = [i for i in range(n) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))]
     ranks = np.all(score[usual] == np.round(score[usual]))
     score = np.maximum(score, -float(n)) if ranks else score
     trie: dict[tuple[int, int], int] = {}
@@ -109,11 +112,11 @@ def vocabulary(path: str) -> Vocabulary:
 
 def _lattice(v: Vocabulary, words: list[str]) -> tuple[np.ndarray, ...]:
     """Edges of all words' lattices sorted by their end: first edge of each place, and start, piece and running share of each edge."""
-    chars = np.frombuffer((MARK + MARK.join(words)).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
-    size = np.fromiter(map(len, words), np.int64, len(words)) + 1
+    chars = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
+    size = np.fromiter(map(len, words), np.int64, len(words))
     first = np.concatenate([[0], np.cumsum(size)])
     inside = np.arange(len(chars)) - np.repeat(first[:-1], size)
-    chars = np.where((inside > 0) & (chars == ord(MARK)), _OWN_MARK, chars)  # a mark of the text's own isn't a space
+    chars = np.where(chars == ord(MARK), _OWN_MARK, np.where(chars == ord(" "), np.uint64(ord(MARK)), chars))  # a mark of the text's own isn't a space
     left = np.repeat(size, size) - inside
     # place i of the text is before character i; the end of a word is a place of its own
     place = (np.arange(len(chars)) + np.repeat(np.arange(len(words)), size)).astype(np.int32)
@@ -172,7 +175,7 @@ def _lattice(v: Vocabulary, words: list[str]) -> tuple[np.ndarray, ...]:
 def sample_pieces(v: Vocabulary, texts: list[str], keys: list[int]) -> list[np.ndarray]:
     """One sampled segmentation of each text, as piece ids; an empty text is the lone space mark."""
     index: defaultdict[str, int] = defaultdict(count().__next__)
-    cut = [t.split(" ") for t in texts]
+    cut = [_WORD.findall(" " + t) for t in texts]
     word = np.fromiter(map(index.__getitem__, chain.from_iterable(cut)), np.int64)
     words_of = np.fromiter(map(len, cut), np.int64, len(cut))
     last, size, head, start, piece, running = _lattice(v, list(index))
