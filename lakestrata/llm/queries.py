@@ -7,11 +7,13 @@ embedding) as Parquet.
 
 from __future__ import annotations
 
+import hashlib
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakestrata.llm import decontaminate, main_text, personal_data, quality, sampled_pieces, secret_scan, simhash, token_store, toxicity
+from lakestrata.llm import decontaminate, main_text, merge_replay, merkle, personal_data, quality, sampled_pieces, secret_scan, simhash, token_alignment, token_store, toxicity
 from lakestrata.llm.labelled import bag_sample, id_remainder
 from lakestrata.llm.nearest import nearest_by_product
 from lakestrata.llm.spans import spans_text
@@ -112,3 +114,38 @@ def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
     read = lambda texts, _: [pa.array([t for at in range(0, len(texts), 500) for t in main_text.main_texts(model, [x.decode("utf-8", "replace") for x in texts[at : at + 500]])], pa.string())]
     found = with_text_columns(pages, "text string", read, "html")
     return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def replayed_tokens(spark: SparkSession, folder: str, ranks: str | None = None) -> DataFrame:
+    """Per document: the number of its token ids, their digest, and the digest of the bytes that they decode to."""
+    ranks = ranks or merge_replay.ranks_path()
+
+    def digests(texts: list[bytes], _) -> list[pa.Array]:
+        own = merge_replay.vocabulary(ranks)
+        ids = own.encode([t.decode("utf-8", "replace") for t in texts])
+        sha256 = lambda values: pa.array([hashlib.sha256(v).hexdigest() for v in values], pa.string())
+        return [pa.array(list(map(len, ids)), pa.int64()), sha256(ids), sha256(map(own.decode, ids))]
+
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return with_text_columns(docs, "n_tokens long, ids_sha256 string, decoded_sha256 string", digests).drop("text")
+
+
+def tamper_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its leaf, roots and proof in the Merkle manifest, and whether a changed copy still verifies.
+
+    In the copy, documents whose id's crc32 is a multiple of 7 have one character more on record.
+    """
+    fields = ["doc_id", "source", "lang", "n_chars", "text"]
+    docs = _table(spark, folder, "documents")
+    changed = F.when(F.crc32(F.col("doc_id").cast("string")) % 7 == 0, merkle.row_digest([*fields[:3], F.col("n_chars") + 1, "text"]))
+    leaves = docs.select("doc_id", "lang", merkle.row_digest(fields).alias("leaf"), changed.alias("changed"))
+    proven = merkle.with_proofs(leaves, "lang", "doc_id")
+    folded = merkle.folded_root(F.coalesce("changed", "leaf"), F.col("proof"))
+    found = proven.select("doc_id", "leaf", "subroot", "root", F.sha2(F.array_join(merkle.siblings(F.col("proof")), ""), 256).alias("proof_sha256"), folded.alias("folded_root"))
+    return found.withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def tokenizer_links(spark: SparkSession, folder: str, tokenizer: str | None = None, model: str | None = None) -> DataFrame:
+    """Per document: how two tokenizers cut it, and how common the pairs of ids that they link are in all documents."""
+    own_tokenizer, own_model = (tokenizer, model) if tokenizer and model else token_alignment.tokenizer_paths()
+    return token_alignment.aligned_documents(_table(spark, folder, "documents"), tokenizer or own_tokenizer, model or own_model)
