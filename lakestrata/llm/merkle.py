@@ -111,13 +111,19 @@ def _paths(nodes: DataFrame, largest: int) -> DataFrame:
     return nodes.where("level = 0").select("tree", "place", "path")
 
 
-def _proven(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """``rows`` (tree, digest, ...) with the root of their tree and the path to it."""
+def _proven(rows: DataFrame, order: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """``rows`` (tree, digest, ...) with their ``place`` and the ``path`` to the root; and (tree, size, root) of all trees."""
     leaves, trees = _numbered(rows, order)
     largest = trees.agg(F.max("size")).first()[0] or 1
     nodes, roots = _built(leaves, largest)
-    found = leaves.join(_paths(nodes, largest), ["tree", "place"], "left").join(roots, "tree")
-    return found.withColumn("path", F.coalesce("path", F.lit(b""))).drop("place", "size")
+    found = leaves.drop("size").join(_paths(nodes, largest), ["tree", "place"], "left")
+    return found.withColumn("path", F.coalesce("path", F.lit(b""))), trees.join(roots, "tree")
+
+
+def _with_tree(leaves: DataFrame, trees: DataFrame) -> DataFrame:
+    """``leaves`` with the columns of their tree, which is copied for each stretch, so that a large one is joined by many tasks."""
+    copies = trees.withColumn("stretch", F.explode(F.sequence(F.lit(0).cast("long"), F.shiftright(F.col("size") - 1, STRETCH)))).drop("size")
+    return leaves.withColumn("stretch", F.shiftright("place", STRETCH)).join(copies, ["tree", "stretch"])
 
 
 def with_proofs(rows: DataFrame, group: str, order: str, digest: str = "leaf") -> DataFrame:
@@ -133,11 +139,10 @@ def with_proofs(rows: DataFrame, group: str, order: str, digest: str = "leaf") -
     keep = [c for c in rows.columns if c.lower() not in ("subroot", "root", "proof")]
     tree = F.coalesce(F.concat(F.lit("="), F.col(group).cast("string")), F.lit(""))
     packed = rows.select(tree.alias("tree"), F.col(order).alias("order"), F.col(digest).alias("digest"), F.struct(*keep).alias("row"))
-    leaves = _proven(packed, ["order", "digest"]).withColumnsRenamed({"root": "subroot", "path": "lower"})
-    groups = leaves.groupBy("tree").agg(F.first("subroot").alias("digest"))
-    top = _proven(groups.select(F.lit("").alias("tree"), F.col("tree").alias("order"), "digest"), ["order"])
-    top = top.select(F.col("order").alias("tree"), "root", F.col("path").alias("upper"))
-    return leaves.join(top, "tree").select("row.*", "subroot", "root", F.concat("lower", "upper").alias("proof"))
+    leaves, trees = _proven(packed, ["order", "digest"])
+    groups, whole = _proven(trees.select(F.lit("").alias("tree"), F.col("tree").alias("group"), F.col("size").alias("rows"), F.col("root").alias("digest")), ["group"])
+    groups = _with_tree(groups, whole).select(F.col("group").alias("tree"), F.col("rows").alias("size"), F.col("digest").alias("subroot"), "root", F.col("path").alias("upper"))
+    return _with_tree(leaves, groups).select("row.*", "subroot", "root", F.concat("path", "upper").alias("proof"))
 
 
 def _steps(proof: Column) -> Column:
