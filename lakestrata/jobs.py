@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from .operators import layout
 from .operators.merge import delete_where, update_where
 from .operators.replay import one_row_per_drop
-from .plans import chat, complaints as C, control, racing as R, racing_reports as RR
+from .plans import chat, complaints as C, control, harmonized, racing as R, racing_reports as RR
 from .session import run_folder
 from .sources.raw import INCREMENTAL_ENTITIES, SNAPSHOT_ENTITIES, drop_dates, last_drop, read_drop, read_raw, read_upto
 from .sources.tables import VersionedTable
@@ -365,6 +365,16 @@ def legacy_attr_load(spark: SparkSession, root: str, work: str | None = None) ->
     return C.legacy_load(spark, root, layout.BucketedTable(spark, f"{work}/harmonized_legacy", key="record_id"))
 
 
+def harmonized_complaints(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """The coded, notes and legacy loads into one shared table, which is returned."""
+    work = work or run_folder(spark, "harmonized")
+    log = control.RunLog(spark, VersionedTable(spark, f"{work}/run_log"))
+    table = harmonized.open_table(spark, root, f"{work}/complaints")
+    for name in harmonized.LOADS:
+        harmonized.run_load(spark, root, name, table, log, RUN_ID, RUN_TS)
+    return table.read()
+
+
 def legacy_grid_rows(spark: SparkSession, root: str, mark: str = COMPLAINT_MARK) -> DataFrame:
     return C.legacy_grid_rows(read_raw(spark, root, "complaint_attrs"), C.codes(spark, root), mark)
 

@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from ..sources.tables import VersionedTable, list_files
+from ..sources.tables import VersionedTable, list_dirs, list_files, remove_own_folder, stage
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
@@ -192,3 +194,71 @@ class BucketedTable:
             )
             new = new.join(existing, [*keys, self.bucket_col], "left_anti").select(*new.columns)
         new.hint("rebalance", self.bucket_col).write.mode("append").partitionBy(self.bucket_col).parquet(self.root)
+
+
+@dataclass(frozen=True)
+class RangedTable:
+    """A Parquet table in folders of ``width`` consecutive values of an integer key.
+
+    Rows that arrive together mostly have neighbouring keys, so merging a small batch reads
+    and rewrites few folders, however large the table is. ``lead`` names columns that have
+    folders of their own above the ranges. Rows without a key share one folder. A merge
+    replaces files, so a DataFrame read before it is to be read again.
+    """
+
+    spark: SparkSession
+    root: str
+    key: str
+    schema: str
+    width: int
+    lead: tuple[str, ...] = ()
+
+    @staticmethod
+    def open(spark: SparkSession, root: str, key: str, schema: str, like: DataFrame, rows_per_range: int = 1_000_000, lead: tuple[str, ...] = ()) -> RangedTable:
+        """The table below ``root``; a new one gets ranges that hold about ``rows_per_range`` rows of ``like``.
+
+        The folders' names tell the width, so it stays the same for the table's whole life.
+        """
+        folder = root
+        for _ in lead:
+            below = [d for d in list_dirs(spark, folder) if "=" in d]
+            folder = f"{folder}/{below[0]}" if below else folder
+        for name in list_dirs(spark, folder):
+            if name.startswith(f"{key}_per_"):
+                return RangedTable(spark, root, key, schema, int(name.split("=")[0].rsplit("_", 1)[1]), lead)
+        r = like.agg(F.count(key).alias("n"), F.min(key).alias("low"), F.max(key).alias("high")).first()
+        width = math.ceil((r.high - r.low + 1) * rows_per_range / r.n) if r.n else rows_per_range
+        return RangedTable(spark, root, key, schema, width, lead)
+
+    @property
+    def folders(self) -> list[str]:
+        """The partition columns."""
+        return [*self.lead, f"{self.key}_per_{self.width}"]
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(self.folders[-1], F.floor(F.col(self.key) / self.width).cast("long"))
+
+    def read(self) -> DataFrame:
+        """All rows, with the columns of ``schema``; none before the first merge."""
+        fields = StructType.fromDDL(self.schema)
+        if not list_files(self.spark, self.root, ".parquet"):
+            return self.spark.createDataFrame([], fields)
+        return self._stored().select(*fields.names)
+
+    def _stored(self) -> DataFrame:
+        return self.spark.read.schema(StructType.fromDDL(f"{self.schema}, {self.folders[-1]} BIGINT")).parquet(self.root)
+
+    def merge(self, batch: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
+        """Store ``merge(current, batch)``, where ``current`` holds the rows of the folders that the batch touches.
+
+        ``batch`` is read several times: stage it first. The new rows are staged as well, as
+        files cannot be replaced while they are read.
+        """
+        current = self.read()
+        if list_files(self.spark, self.root, ".parquet"):
+            touched = self._placed(batch).select(*self.folders).distinct()  # one row for each folder at most
+            same = [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in self.folders]
+            current = self._stored().alias("old").join(F.broadcast(touched.alias("new")), same, "left_semi").select(*current.columns)
+        staging = f"{self.root}_stage_{uuid.uuid4().hex[:12]}"
+        overwrite_partitions(stage(self._placed(merge(current, batch).select(*current.columns)), staging), self.root, self.folders)
+        remove_own_folder(self.spark, staging)

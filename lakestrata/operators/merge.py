@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -44,6 +44,19 @@ def assert_unique_keys(source: DataFrame, keys: Sequence[str]) -> None:
         raise ValueError(f"several batch rows match one target key: {dup[0].asDict()}")
 
 
+def sole_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``df``, failing where it is computed if several rows share one key without NULLs.
+
+    The check is part of the plan and needs no pass of its own.
+    """
+    known = reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])
+    # rows without a key are spread, so that they do not meet in one task
+    spread = F.when(~known, F.xxhash64(*df.columns)).otherwise(0)
+    rows = df.withColumn("__spread", spread).withColumn("__copies", F.count(F.when(known, 1)).over(Window.partitionBy(*keys, "__spread")))
+    message = F.concat(F.lit("several rows have the key "), F.to_json(F.struct(*keys)))
+    return rows.where(F.when(F.col("__copies") > 1, F.raise_error(message).cast("boolean")).otherwise(True)).select(*df.columns)
+
+
 def _joined(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     t = target.select(*[F.col(c).alias(f"t__{c}") for c in target.columns], F.lit(True).alias("t__present"))
     s = source.select(*[F.col(c).alias(f"s__{c}") for c in source.columns], F.lit(True).alias("s__present"))

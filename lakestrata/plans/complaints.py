@@ -279,14 +279,16 @@ def _decoded_cells(attrs: DataFrame, code_table: DataFrame) -> DataFrame:
     return decode_codes(cells, code_table, {"code_name": "code_value"}, keep_codes=True)
 
 
-def legacy_records(attrs: DataFrame, code_table: DataFrame) -> DataFrame:
+def legacy_records(attrs: DataFrame, code_table: DataFrame, extra: Sequence[PivotColumn] = ()) -> DataFrame:
     """Wide legacy records rebuilt from attribute rows: one row per record_id.
 
     Coded fields take the greatest decoded name over their sequence numbers, text fields
     the greatest text over all versions (then masked), dates and flags the newest value.
-    Every column is built in the same single aggregate.
+    Every column, ``extra`` ones included, is built in the same single aggregate.
     """
-    cells = _decoded_cells(attrs, code_table)
+    # no column holds text of a grid, so it is not carried through the aggregates
+    texts = F.when(F.col("grid_id").isNull(), F.col("text_value"))
+    cells = _decoded_cells(attrs.withColumn("text_value", texts), code_table)
     f, g, r = F.col("field_id"), F.col("grid_id"), F.col("grid_row")
     ng = g.isNull()
     cols = [PivotColumn(name, ng & (f == fid), F.col("code_name")) for fid, name in LEGACY_CODED_FIELDS.items()]
@@ -294,7 +296,7 @@ def legacy_records(attrs: DataFrame, code_table: DataFrame) -> DataFrame:
     cols += [PivotColumn(name, ng & (f == fid), F.col("date_value")) for fid, name in LEGACY_DATE_FIELDS.items()]
     cols += [PivotColumn(name, ng & (f == fid), F.col("text_value")) for fid, name in LEGACY_FLAG_FIELDS.items()]
     cols += [PivotColumn(name, (g == gid) & (r == 1) & (f == fid), F.col("code_name")) for gid, (fid, name) in LEGACY_GRID_CODES.items()]
-    wide = eav_pivot(cells, ["record_id"], cols)
+    wide = eav_pivot(cells, ["record_id"], [*cols, *extra])
     return wide.select(
         "record_id",
         F.lit(LEGACY_SOURCE_ID).alias("source_id"),
@@ -303,6 +305,7 @@ def legacy_records(attrs: DataFrame, code_table: DataFrame) -> DataFrame:
         *LEGACY_DATE_FIELDS.values(),
         *[normalize_flag(F.col(c)).alias(c) for c in LEGACY_FLAG_FIELDS.values()],
         *[name for _, name in LEGACY_GRID_CODES.values()],
+        *[c.name for c in extra],
     )
 
 
