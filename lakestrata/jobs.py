@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from .operators import layout
 from .operators.merge import delete_where, update_where
 from .operators.replay import one_row_per_drop
-from .plans import chat, complaints as C, control, harmonized, racing as R, racing_reports as RR
+from .plans import chat, complaints as C, control, harmonized, presentation, racing as R, racing_reports as RR
 from .session import run_folder
 from .sources.raw import INCREMENTAL_ENTITIES, SNAPSHOT_ENTITIES, drop_dates, last_drop, read_drop, read_raw, read_upto
 from .sources.tables import VersionedTable
@@ -200,6 +200,11 @@ def calculated_race_results(spark: SparkSession, root: str) -> DataFrame:
     return R.calculated_race_results(spark, root, None, RUN_TS)
 
 
+def weekly_presentation_refresh(spark: SparkSession, root: str, warehouse: str | None = None, file_date: str | None = None) -> DataFrame:
+    """The newest drop (or ``file_date``) merged into the stored presentation tables; what changed in each."""
+    return presentation.refresh_newest(spark, root, warehouse or run_folder(spark, "presentation"), file_date, RUN_TS)
+
+
 def dominant_drivers(spark: SparkSession, root: str, first: int | None = None, last: int | None = None) -> DataFrame:
     return R.dominance(R.calculated_race_results(spark, root), "driver", 50, first, last).select(
         "driver_id", "driver_name", "total_races", "total_points", "avg_points"

@@ -248,17 +248,21 @@ class RangedTable:
     def _stored(self) -> DataFrame:
         return self.spark.read.schema(StructType.fromDDL(f"{self.schema}, {self.folders[-1]} BIGINT")).parquet(self.root)
 
+    def touched_by(self, batch: DataFrame) -> DataFrame:
+        """The stored rows of the folders that hold keys of ``batch``; other folders are not read."""
+        if not list_files(self.spark, self.root, ".parquet"):
+            return self.read()
+        touched = self._placed(batch).select(*self.folders).distinct()  # one row for each folder at most
+        same = [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in self.folders]
+        return self._stored().alias("old").join(F.broadcast(touched.alias("new")), same, "left_semi").select(*StructType.fromDDL(self.schema).names)
+
     def merge(self, batch: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame]) -> None:
         """Store ``merge(current, batch)``, where ``current`` holds the rows of the folders that the batch touches.
 
         ``batch`` is read several times: stage it first. The new rows are staged as well, as
         files cannot be replaced while they are read.
         """
-        current = self.read()
-        if list_files(self.spark, self.root, ".parquet"):
-            touched = self._placed(batch).select(*self.folders).distinct()  # one row for each folder at most
-            same = [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in self.folders]
-            current = self._stored().alias("old").join(F.broadcast(touched.alias("new")), same, "left_semi").select(*current.columns)
+        current = self.touched_by(batch)
         staging = f"{self.root}_stage_{uuid.uuid4().hex[:12]}"
         overwrite_partitions(stage(self._placed(merge(current, batch).select(*current.columns)), staging), self.root, self.folders)
         remove_own_folder(self.spark, staging)

@@ -224,12 +224,23 @@ def _only(rows: DataFrame, *columns: str) -> DataFrame:
     """``rows`` with the named columns in table order.
 
     De-duplication compares whole rows, so Spark cannot drop unused columns below it. Chosen
-    here, before it, only these are read. As ids come first in table order, the same
-    rows are kept whatever other columns are chosen.
+    here, before it, only these are read.
     """
     return rows.select(*[c for c in rows.columns if c in columns])
 
 
+def _deciding_first(results: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Results with the columns that decide which of two rows for one race and driver counts, then ``columns``.
+
+    Where a drop holds two such rows, the least one is kept, compared column by column. With
+    these columns always read and always compared first, all tables and reports keep
+    the same row, whatever else they read.
+    """
+    names = {c.replace("_", "").lower(): c for c in results.columns}
+    first = [names[c] for c in ("resultid", "driverid", "constructorid", "positionorder", "points", "position")]
+    return results.select(*first, *[c for c in results.columns if c not in first and (columns is None or c in columns)])
+
+
 def processed_fact(
     spark: SparkSession,
     root: str,
@@ -247,8 +258,10 @@ def processed_fact(
     spec = FACT_SPECS[entity]
     rows = spec.rename(read_upto(spark, root, entity, upto))
     if columns is not None:
-        rows = _only(rows, *spec.keys, *spec.within, *columns, "file_date")
-    state = replay_upserts(rows, spec.keys, spec.within, spec.on_conflict, spec.co_partition)
+        columns = [*spec.keys, *spec.within, *columns, "file_date"]
+    wanted = rows.columns if columns is None else [c for c in rows.columns if c in columns]
+    rows = _deciding_first(rows, columns) if entity == "results" else rows.select(*wanted)
+    state = replay_upserts(rows, spec.keys, spec.within, spec.on_conflict, spec.co_partition).select(*wanted)
     return state.withColumns({"data_source": F.lit(source), "ingestion_date": _clock(run_ts)}).select(
         *[c for c in state.columns if c != "file_date"], "data_source", "file_date", "ingestion_date"
     )
@@ -258,7 +271,8 @@ def drop_batch(spark: SparkSession, root: str, entity: str, file_date: str, sour
     """One drop of an incremental entity, renamed, stamped, and reduced to one row for each merge key."""
     spec = FACT_SPECS[entity]
     rows = spec.rename(read_drop(spark, root, entity, file_date))
-    one = replay_upserts(rows, spec.keys, spec.within, spec.on_conflict)
+    ordered = _deciding_first(rows) if entity == "results" else rows
+    one = replay_upserts(ordered, spec.keys, spec.within, spec.on_conflict).select(*rows.columns)
     return one.withColumns({"data_source": F.lit(source), "ingestion_date": _clock(run_ts)}).select(
         *[c for c in one.columns if c != "file_date"], "data_source", "file_date", "ingestion_date"
     )
@@ -325,10 +339,11 @@ def ingest_drop(
 def current_results(spark: SparkSession, root: str, columns: Sequence[str], upto: str | None = None) -> DataFrame:
     """Raw-named current results: per drop one row per race and driver, then the newest drop per result.
 
-    Holds ``columns``, the ids of result, race and driver, and ``file_date``.
+    Holds ``columns``, the ids of result, race and driver, ``file_date``, and the columns
+    that decide between two rows of one drop.
     """
     spec = FACT_SPECS["results"]
-    raw = _only(read_upto(spark, root, "results", upto), "resultId", "raceId", "driverId", *columns, "file_date")
+    raw = _deciding_first(read_upto(spark, root, "results", upto), ["raceId", "driverId", *columns, "file_date"])
     return replay_upserts(raw, ("resultId", "raceId"), ("raceId", "driverId"), spec.on_conflict)
 
 
@@ -347,11 +362,16 @@ def _per_drop_results(spark: SparkSession, root: str, upto: str | None, facts: S
     reuse that partitioning, so presentation results cost a single shuffle. The key holds
     at most one row per drop and entrant, so no partition can grow with one hot race.
     """
-    rows = rename_results(read_upto(spark, root, "results", upto))
-    rows = _only(rows, "result_id", "race_id", "driver_id", "constructor_id", *facts, "file_date")
+    rows = _deciding_first(rename_results(read_upto(spark, root, "results", upto)), ["race_id", "driver_id", *facts, "file_date"])
     return one_row_per_drop(rows.repartition("race_id", "driver_id"), ("race_id", "driver_id"), "keep_one")
 
 
+def latest_of_drop(spark: SparkSession, root: str, file_date: str) -> DataFrame:
+    """One row per race and driver of drop ``file_date``, with ids, the columns of ``RESULT_FACTS`` and ``file_date``."""
+    rows = _deciding_first(rename_results(read_drop(spark, root, "results", file_date)), ["race_id", "driver_id", *RESULT_FACTS.values(), "file_date"])
+    return one_row_per_drop(rows, ("race_id", "driver_id"), "keep_one")
+
+
 def race_results(spark: SparkSession, root: str, upto: str | None = None, run_ts=None, columns: Sequence[str] | None = None) -> DataFrame:
     """Presentation race results after every drop up to ``upto``, or only ``columns`` and ids of them.
 

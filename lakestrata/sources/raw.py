@@ -6,6 +6,8 @@ extra pass over the data and lets one odd file change a column's type.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -96,14 +98,14 @@ def read_upto(spark: SparkSession, root: str, entity: str, file_date: str | None
     return df.where(F.col("file_date") <= F.lit(file_date).cast("date"))
 
 
-def drop_dates(spark: SparkSession, root: str) -> list[str]:
-    """The distinct drop dates of the four incremental entities, ascending.
+def drop_dates(spark: SparkSession, root: str, entities: Sequence[str] = INCREMENTAL_ENTITIES) -> list[str]:
+    """The distinct drop dates of the incremental entities, ascending.
 
     Only the small set of distinct dates reaches the driver; the aggregation runs on the
     cluster and reads the one ``file_date`` column.
     """
     dates = None
-    for entity in INCREMENTAL_ENTITIES:
+    for entity in entities:
         d = read_raw(spark, root, entity).select("file_date").distinct()
         dates = d if dates is None else dates.union(d)
     rows = dates.distinct().where(F.col("file_date").isNotNull()).orderBy("file_date").collect()
