@@ -47,3 +47,9 @@ def seconds_between(end: Column, start: Column) -> Column:
     e = F.date_trunc("second", end.cast("timestamp"))
     s = F.date_trunc("second", start.cast("timestamp"))
     return F.unix_timestamp(e) - F.unix_timestamp(s)
+
+
+def micros_between(end: Column, start: Column) -> Column:
+    """Exact microseconds between two timestamps without a time zone, negative if ``end`` is earlier."""
+    part = lambda unit, micros: F.date_part(F.lit(unit), end - start).cast("decimal(18,6)") * micros
+    return (part("DAY", 86_400_000_000) + part("HOUR", 3_600_000_000) + part("MINUTE", 60_000_000) + part("SECOND", 1_000_000)).cast("long")

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from .operators import layout
 from .operators.merge import delete_where, update_where
 from .operators.replay import one_row_per_drop
-from .plans import chat, complaints as C, control, harmonized, presentation, racing as R, racing_reports as RR
+from .plans import chat, complaint_reports, complaints as C, control, harmonized, note_history, presentation
+from .plans import racing as R, racing_analysis as RA, racing_reports as RR
 from .session import run_folder
 from .sources.raw import INCREMENTAL_ENTITIES, SNAPSHOT_ENTITIES, drop_dates, last_drop, read_drop, read_raw, read_upto
 from .sources.tables import VersionedTable
@@ -306,6 +307,27 @@ def layered_race_wins(spark: SparkSession, root: str, warehouse: str | None = No
     return RR.layered_race_wins(spark, root, warehouse, prefix)
 
 
+def driver_strength(spark: SparkSession, root: str) -> DataFrame:
+    """All drivers of all eras on one scale, from who finished ahead of whom."""
+    return RA.driver_strength(spark, RA.race_entries(spark, root))
+
+
+def stint_pace(spark: SparkSession, root: str) -> DataFrame:
+    return RA.stint_pace(read_raw(spark, root, "lap_times"), read_raw(spark, root, "pit_stops"))
+
+
+def grid_finish_board(spark: SparkSession, root: str) -> DataFrame:
+    return RA.grid_finish_board(read_raw(spark, root, "races"), read_raw(spark, root, "qualifying"), RA.race_entries(spark, root))
+
+
+def race_lineup_changes(spark: SparkSession, root: str) -> DataFrame:
+    return RA.race_lineup_changes(read_raw(spark, root, "results"), read_raw(spark, root, "races"))
+
+
+def teammate_comparison(spark: SparkSession, root: str) -> DataFrame:
+    return RA.teammate_comparison(RA.race_entries(spark, root))
+
+
 # --------------------------------------------------------------------------- complaint records
 
 
@@ -414,6 +436,31 @@ def latest_note_per_type(spark: SparkSession, root: str) -> DataFrame:
     return C.latest_note_per_type(read_raw(spark, root, "complaint_notes"))
 
 
+def complaint_notes_history(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Each complaint's note summary as it stood at every weekly load, from the stored history."""
+    return note_history.load_newest(spark, read_raw(spark, root, "complaint_note_versions"), work or run_folder(spark, "note_history"))
+
+
+def complaint_trend_alerts(spark: SparkSession, root: str) -> DataFrame:
+    return complaint_reports.complaint_trend_alerts(C.complaints(spark, root))
+
+
+def complaint_closure_times(spark: SparkSession, root: str) -> DataFrame:
+    return complaint_reports.complaint_closure_times(C.complaints(spark, root), read_raw(spark, root, "complaint_notes"))
+
+
+def complaint_complete_records(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Complaints with all required fields; the others go to a table of their own, with what they lack."""
+    work = work or run_folder(spark, "complete_records")
+    complete, incomplete = complaint_reports.split_incomplete(C.complaints(spark, root), "complaint_id")
+    incomplete.write.parquet(f"{work}/incomplete")
+    return complete
+
+
+def code_usage(spark: SparkSession, root: str) -> DataFrame:
+    return complaint_reports.code_usage(C.codes(spark, root), C.complaints(spark, root), read_raw(spark, root, "complaint_attrs"))
+
+
 def complaint_row_hash(spark: SparkSession, root: str) -> DataFrame:
     return C.complaint_row_hash(C.complaints(spark, root))
 

@@ -175,8 +175,8 @@ def changed_parents(complaints_df: DataFrame, notes: DataFrame, mark: Column | s
     return out.select("complaint_id", F.when(F.col("why") == 0, "record").otherwise("note").alias("reason"))
 
 
-def note_streams(notes: DataFrame) -> DataFrame:
-    """Per complaint, each note type's texts joined by newlines in edit, creation, text order.
+def note_streams(notes: DataFrame, keys: Sequence[str] = ("complaint_id",)) -> DataFrame:
+    """Per complaint (or other ``keys``), each note type's texts joined by newlines in edit, creation, text order.
 
     Ordering happens inside the aggregate (``array_sort`` of (edited_at, created_at, text)
     structs), not by a sort before ``collect_list``, which Spark does not promise to keep.
@@ -191,11 +191,16 @@ def note_streams(notes: DataFrame) -> DataFrame:
         item = F.when((F.col("note_type") == t) & has_text, note)
         texts = F.transform(F.array_sort(F.collect_list(item)), lambda s: s["x"])
         aggs.append(F.when(F.size(texts) > 0, F.array_join(texts, "\n")).alias(f"{t}_notes"))
-    return notes.groupBy("complaint_id").agg(
+    return notes.groupBy(*keys).agg(
         F.greatest(F.max("created_at"), F.max("edited_at")).alias("notes_changed_at"), *aggs
     )
 
 
+def notes_summary() -> Column:
+    """The streams of ``note_streams`` as one labelled text."""
+    return labelled_concat([(t.upper(), F.col(f"{t}_notes")) for t in NOTE_TYPES])
+
+
 def notes_load(
     spark: SparkSession,
     root: str,
@@ -220,7 +225,7 @@ def notes_load(
     )
     j = hazard.join(streams, "complaint_id", "left")
     cols = [f"{t}_notes" for t in NOTE_TYPES]
-    summary = labelled_concat([(t.upper(), F.col(f"{t}_notes")) for t in NOTE_TYPES])
+    summary = notes_summary()
     out = j.select(
         "complaint_id",
         *[redact(F.col(c)).alias(c) for c in cols],

@@ -82,6 +82,23 @@ def date_in_name(path_col, pattern: str = r"(\d{4}-\d{2}-\d{2})"):
     return F.to_date(F.nullif(F.regexp_extract(path_col, pattern, 1), F.lit("")))
 
 
+def delivery_lines(spark: SparkSession, path: str, fields: int, header: str) -> DataFrame:
+    """What text files below ``path`` hold before anything is parsed, for each drop named in their folders.
+
+    Counts lines other than the ``header``, lines without exactly ``fields`` comma-separated
+    values, repeats, and distinct second values. Files are read as plain lines; how a drop is
+    spread over files does not matter.
+    """
+    lines = spark.read.text(path, recursiveFileLookup=True).select("value", date_in_name(F.col("_metadata.file_path")).alias("file_date"))
+    # equal lines are counted together first, so that one very common line is no burden
+    distinct = lines.where(F.col("value") != header).groupBy("file_date", "value").agg(F.count("*").alias("n"))
+    values = F.split("value", ",")
+    return distinct.groupBy("file_date").agg(
+        F.sum("n").alias("lines"), F.coalesce(F.sum(F.when(F.size(values) != fields, F.col("n"))), F.lit(0)).alias("cut_lines"),
+        (F.sum("n") - F.count("*")).alias("repeated_lines"), F.count_distinct(F.get(values, 1)).alias("races"),
+    )
+
+
 def append_with_policy(target: DataFrame, batch: DataFrame, policy: str) -> DataFrame:
     """Next state when appending ``batch`` whose schema may differ from ``target``.
 

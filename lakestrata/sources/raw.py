@@ -61,6 +61,10 @@ COMPLAINT_SCHEMAS = {
         "complaint_id BIGINT, note_type STRING, note_text STRING, created_at TIMESTAMP_NTZ, "
         "edited_at TIMESTAMP_NTZ"
     ),
+    "complaint_note_versions": (
+        "version_id BIGINT, note_id BIGINT, complaint_id BIGINT, note_type STRING, note_text STRING, "
+        "created_at TIMESTAMP_NTZ, edited_at TIMESTAMP_NTZ, load_date DATE"
+    ),
     "complaint_attrs": (
         "value_id BIGINT, record_id BIGINT, field_id INT, seq_no INT, code_value BIGINT, "
         "text_value STRING, date_value TIMESTAMP_NTZ, grid_id INT, grid_row INT, "

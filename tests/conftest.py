@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 
 TABLES = [
     "circuits", "constructors", "drivers", "races", "results", "lap_times", "pit_stops", "qualifying",
-    "complaint_codes", "complaints", "complaint_notes", "complaint_attrs", "conversations",
+    "complaint_codes", "complaints", "complaint_notes", "complaint_note_versions", "complaint_attrs", "conversations",
 ]
 
 
