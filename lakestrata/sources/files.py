@@ -117,17 +117,18 @@ def append_with_policy(target: DataFrame, batch: DataFrame, policy: str) -> Data
     raise ValueError("policy must be 'reject', 'add' or 'replace'")
 
 
-#: CSV options under which text comes back unchanged: outer spaces, quotes, line breaks, and
-#: empty text apart from NULL, which is written as the symbol for null.
-LOSSLESS_CSV = {
-    "header": True, "quote": '"', "escape": '"', "nullValue": "\u2400",
-    "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
-}
+#: CSV options under which text is written unchanged, outer spaces included. NULL is an empty
+#: field and empty text a pair of quotes, so any reader finds NULL where it belongs.
+SNAPSHOT_CSV = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def read_snapshot(spark: SparkSession, path: str, schema) -> DataFrame:
-    """A snapshot written by ``snapshot_export``, with the rows it was written from."""
-    return spark.read.schema(schema).options(**LOSSLESS_CSV, multiLine=True).csv(path)
+    """A snapshot written by ``snapshot_export``, with the rows it was written from.
+
+    Spark's reader takes empty text for NULL unless NULL has a name of its own; no field
+    needs to hold the name given here.
+    """
+    return spark.read.schema(schema).options(**SNAPSHOT_CSV, multiLine=True, nullValue="\u2400").csv(path)
 
 
 def snapshot_export(spark: SparkSession, df: DataFrame, root: str, name: str, at: str) -> DataFrame:
@@ -141,5 +142,5 @@ def snapshot_export(spark: SparkSession, df: DataFrame, root: str, name: str, at
     t = _dt.datetime.fromisoformat(str(at))
     path = f"{root}/{name}_{t.strftime('%Y%m%d%H%M%S')}"
     obs = Observation(f"snapshot_{name}")
-    df.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("errorifexists").options(**LOSSLESS_CSV).csv(path)
+    df.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("errorifexists").options(**SNAPSHOT_CSV).csv(path)
     return spark.createDataFrame([(path, int(obs.get["n"]))], "path STRING, row_count BIGINT")

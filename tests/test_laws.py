@@ -20,6 +20,7 @@ def test_snapshot_export_round_trips(spark, root):
     raw = read_raw(spark, root, "results")
     assert out.row_count == raw.count() and out.path.endswith("results_20261201000000")
     assert spark_rows(read_snapshot(spark, out.path, raw.schema)) == spark_rows(raw)
+    assert spark_rows(spark.read.schema(raw.schema).csv(out.path, header=True)) == spark_rows(raw)
 
 
 def test_snapshot_keeps_every_text(spark):
