@@ -15,6 +15,9 @@ from __future__ import annotations
 
 import re
 import zlib
+from array import array
+from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import lru_cache
 from html import unescape
@@ -31,6 +34,8 @@ CELLS = 25_000
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:"[^"]*+"|'[^']*+'|[^'">])*+)>|<[!?/][^>]*+>""", re.S)
 _NAME = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _PART = re.compile(r"[a-z]+")
+#: Tags that a head can hold; any other tag, or text, ends a head that is left open.
+_IN_HEAD = frozenset("base link meta noscript script style template title".split())
 _HIDDEN = frozenset("head script style noscript template svg iframe object textarea select button".split())
 _RAW = frozenset("script style textarea title noscript iframe".split())
 _INLINE = frozenset("a abbr b bdi bdo br cite code data del dfn em font i img ins kbd label mark q s samp small span strong sub sup time tt u var wbr input".split())
@@ -40,9 +45,9 @@ _SIBLINGS = {"li": "li", "p": "p", "td": "td", "th": "td", "tr": "tr", "dt": "dt
 
 
 @lru_cache(maxsize=100_000)
-def _slot(word: str, size: int) -> tuple[int, float]:
+def _slot(word: str, size: int) -> tuple[int, int]:
     h = zlib.crc32(word.encode("utf-8", "replace"))
-    return h % size, 1.0 if h >> 20 & 1 else -1.0
+    return h % size, 1 if h >> 20 & 1 else -1
 
 
 @lru_cache(maxsize=300_000)
@@ -50,36 +55,66 @@ def _word_slot(word: str) -> int:
     return zlib.crc32(word.encode("utf-8", "replace")) % (2 * WORD_SIZE)
 
 
-def blocks(html: str) -> list[tuple[str, tuple[str, ...], float]]:
-    """(text, tag path, share of text in links) of every leaf block in page order.
+class _TagPath:
+    """The hashed tags, classes and ids around a place, each name once: repeated layout classes would drown the others."""
+
+    def __init__(self, names: Iterable[str] = ()):
+        self.slots = array("h", bytes(2 * PATH_SIZE))
+        self.open: dict[str, int] = {}
+        self.enter(names)
+
+    def enter(self, names: Iterable[str]) -> None:
+        for x in names:
+            n = self.open.get(x, 0)
+            self.open[x] = n + 1
+            if not n:
+                i, sign = _slot(x, PATH_SIZE)
+                self.slots[i] += sign
+
+    def leave(self, names: Iterable[str]) -> None:
+        for x in names:
+            self.open[x] -= 1
+            if not self.open[x]:
+                i, sign = _slot(x, PATH_SIZE)
+                self.slots[i] -= sign
+
+
+def blocks(html: str) -> list[tuple[str, bytes, float]]:
+    """(text, hashed tag path, share of text in links) of every leaf block in page order.
 
     Inline tags do not break a block; white space in it becomes one space. Scripts, styles,
-    form controls and the head hold no blocks.
+    form controls and the head hold no blocks. The path is carried along while tags open and
+    close, so deep nesting costs no more than shallow.
     """
-    out: list[tuple[str, tuple[str, ...], float]] = []
+    out: list[tuple[str, bytes, float]] = []
     stack: list[tuple[str, tuple[str, ...]]] = []
     pieces: list[str] = []
+    path, paths, opened = _TagPath(), {}, Counter()
     linked = at = hidden = links = 0
 
     def flush() -> None:
         nonlocal linked
         text = " ".join(unescape("".join(pieces)).split())
         if text:
-            path = tuple(x for tag, names in stack if tag not in _INLINE for x in (tag, *names))
-            out.append((text, path, min(1.0, linked / len(text))))
+            here = path.slots.tobytes()
+            out.append((text, paths.setdefault(here, here), min(1.0, linked / len(text))))
         pieces.clear()
         linked = 0
 
     def close(depth: int) -> None:
         nonlocal hidden, links
-        for tag, _ in stack[depth:]:
+        for tag, names in stack[depth:]:
             hidden -= tag in _HIDDEN
             links -= tag == "a"
+            opened[tag] -= 1
+            path.leave(names)
         del stack[depth:]
 
     while True:
         m = _TOKEN.search(html, at)
         between = html[at : m.start() if m else len(html)]
+        if stack and stack[-1][0] == "head" and (between.strip() or m and not m[1] and m[2] and m[2].lower() not in _IN_HEAD):
+            close(len(stack) - 1)
         if not hidden and between:
             pieces.append(between)
             linked += len(between) if links else 0
@@ -94,9 +129,8 @@ def blocks(html: str) -> list[tuple[str, tuple[str, ...], float]]:
         elif tag in ("br", "img", "input") and not hidden:
             pieces.append(" ")
         if m[1]:
-            depth = next((i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag), None)
-            if depth is not None:
-                close(depth)
+            if opened[tag]:
+                close(next(i for i in range(len(stack) - 1, -1, -1) if stack[i][0] == tag))
             continue
         if tag in _VOID:
             continue
@@ -106,7 +140,10 @@ def blocks(html: str) -> list[tuple[str, tuple[str, ...], float]]:
             if stack and _SIBLINGS.get(tag, tag) == _SIBLINGS.get(stack[-1][0]):
                 close(len(stack) - 1)
         names = tuple("." + w for found in _NAME.findall(m[3]) for w in _PART.findall("".join(found).lower())) if m[3] else ()
-        stack.append((tag, names))
+        around = () if tag in _INLINE else (tag, *names)
+        stack.append((tag, around))
+        opened[tag] += 1
+        path.enter(around)
         hidden += tag in _HIDDEN
         links += tag == "a"
         if tag in _RAW:  # holds no tags until its own end
@@ -116,13 +153,14 @@ def blocks(html: str) -> list[tuple[str, tuple[str, ...], float]]:
     return out
 
 
-def vectors(page: list[tuple[str, tuple[str, ...], float]]) -> np.ndarray:
-    """One row for each block: hashed path, hashed words, and its length, link share, place and full stops."""
+def vectors(page: list[tuple[str, bytes | tuple[str, ...], float]]) -> np.ndarray:
+    """One row for each block: hashed path, hashed words, and its length, link share, place and full stops.
+
+    A path may also be given by its names.
+    """
     out = np.zeros((len(page), WIDTH), np.float32)
     for row, (text, path, links), place in zip(out, page, range(len(page))):
-        for x in dict.fromkeys(path):  # each name once: repeated layout classes would drown the others
-            i, sign = _slot(x, PATH_SIZE)
-            row[i] += sign
+        row[:PATH_SIZE] = np.frombuffer(path if isinstance(path, bytes) else _TagPath(path).slots, np.int16)
         words = text.lower().split()
         counts = np.bincount(np.fromiter(map(_word_slot, words), np.int64, len(words)), minlength=2 * WORD_SIZE)
         row[PATH_SIZE : PATH_SIZE + WORD_SIZE] = (counts[:WORD_SIZE] - counts[WORD_SIZE:]) / len(words)
@@ -293,8 +331,9 @@ def nested_pages(pages: list[str], seed: int = 12, names: list[str] | None = Non
     return out
 
 
+@lru_cache(maxsize=1)
 def trained(count: int = 600) -> BlockLabeller:
-    """A labeller trained on ``count`` made-up layouts, plain and nested."""
+    """A labeller trained on ``count`` made-up layouts, plain and nested; trained once in each process."""
     pages, labels = training_pages(count)
     return fit([vectors(blocks(p)) for p in pages + nested_pages(pages)], [np.array(x) for x in labels + labels])
 
