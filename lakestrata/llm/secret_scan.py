@@ -33,9 +33,13 @@ _ASSIGN_WORDS = (b"password", b"passwd", b"secret", b"token", b"api")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 #: Names may have a prefix that ends in an underscore, as in DB_USER.
-_IDENTIFIER = re.compile(r"""(?<![A-Za-z0-9])(?:user(?:name)?|login|account|client_?id|access_?key_?id)\b["']?\x20{0,8}[:=]\x20{0,8}["']?[A-Za-z0-9_.@-]{3,64}""", re.ASCII | re.IGNORECASE)
+_IDENTIFIER = re.compile(r"""(?<![A-Za-z0-9])(?:user(?:name)?|login|account|client_?id|access_?key_?id)\b["']?\x20*+[:=]\x20*+["']?[A-Za-z0-9_.@-]{3,}""", re.ASCII | re.IGNORECASE)
 _ENDPOINT = re.compile(r"\b(?:https?|ftp|ssh|jdbc|amqp|redis|postgres(?:ql)?|mysql|mongodb)(?::[a-z]{1,16})?://[^\s\"'<>]+", re.ASCII)
 _RANDOM = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}(?![A-Za-z0-9+/_-])")
+#: Parts of file names, addresses and identifiers that people write: words, numbers, versions, short hexadecimal groups.
+_PLAIN = re.compile(r"(?:[A-Z]?[a-z]++)*+[0-9]{0,8}|[A-Z]++[0-9]{0,8}|[0-9]++[a-z]{0,3}|[0-9a-f]{1,12}|[0-9A-F]{1,12}")
+#: Characters that the other parts must have together for a string to be a secret.
+_LEAST_RANDOM = 16
 _PARAGRAPH = re.compile(r"\n\s*\n")
 
 
@@ -44,7 +48,13 @@ def _entropy(s: str) -> float:
 
 
 def _looks_random(s: str) -> bool:
-    """Whether the whole string or a stretch of it is random, so that padding or headers around a key do not hide it."""
+    """Whether the string is random once plain words and numbers between ``-``, ``_``, ``/`` and ``+`` are left out.
+
+    Stretches of it are judged too, so that padding or headers around a key do not hide it.
+    """
+    s = "".join(part for part in re.split("[-_/+]+", s) if not _PLAIN.fullmatch(part))
+    if len(s) < _LEAST_RANDOM:
+        return False
     stretches = (s[i : i + n] for n in (len(s), 256, 64) if n <= len(s) for i in (*range(0, len(s) - n, n // 2), len(s) - n))
     return any(_entropy(x) >= RANDOMNESS for x in stretches)
 
