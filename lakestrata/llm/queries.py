@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from lakestrata.llm import decontaminate, main_text, merge_replay, merkle, personal_data, quality, sampled_pieces, secret_scan, simhash, token_alignment, token_store, toxicity
 from lakestrata.llm.labelled import bag_sample, id_remainder
 from lakestrata.llm.nearest import nearest_by_product
-from lakestrata.llm.spans import spans_text
+from lakestrata.llm.spans import in_order, spans_text
 from lakestrata.llm.textmap import with_text_columns
 from lakestrata.session import run_folder
 
@@ -29,16 +29,17 @@ def _kind_counts(spans: str, kinds: list[str]) -> list[Column]:
     return [F.size(F.filter(spans, lambda s: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in kinds]
 
 
-def _span_columns(found: DataFrame, spans: str, base: list[str], kinds: list[str]) -> DataFrame:
+def _span_columns(found: DataFrame, spans: str, base: list[str], kinds: list[str], *more: Column) -> DataFrame:
     """Counts and a digest of the ``base`` kinds' spans, and all spans as text."""
     own = F.filter(spans, lambda s: s["kind"].isin(base))
-    return found.select("doc_id", *_kind_counts(spans, kinds), F.sha2(spans_text(own, base), 256).alias("base_sha256"), spans_text(F.col(spans), kinds).alias("spans"))
+    return found.select("doc_id", *_kind_counts(spans, kinds), F.sha2(spans_text(own, base), 256).alias("base_sha256"), spans_text(F.col(spans), kinds).alias("spans"), *more)
 
 
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document: counts of each kind of personal data, all spans, and a digest of the base kinds' spans."""
+    """Per document: counts of each kind of personal data, all spans and their scores, and a digest of the base kinds' spans."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
-    return _span_columns(personal_data.with_personal_data(docs), "personal_data", personal_data.KINDS[:4], personal_data.KINDS)
+    scores = in_order(F.col("personal_data"), personal_data.KINDS, lambda s: F.round(s["score"], 2)).alias("scores")
+    return _span_columns(personal_data.with_personal_data(docs), "personal_data", personal_data.KINDS[:4], personal_data.KINDS, scores)
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,14 +48,14 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     return groups.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
 
 
-def with_quality(docs: DataFrame, folder: str) -> DataFrame:
-    """``docs`` with a quality ``score`` (0 to 1), learned from the folder's labels.
+def with_quality(docs: DataFrame, folder: str, column: str = "score") -> DataFrame:
+    """``docs`` with a quality score (0 to 1) as ``column``, learned from the folder's labels.
 
     Documents whose id's crc32 leaves 1 modulo 3 are kept out of the training.
     """
     known = _table(docs.sparkSession, folder, "labels").where(id_remainder("doc_id", 3) != 1)
     model = quality.fit(*bag_sample(_table(docs.sparkSession, folder, "documents"), known, "quality", quality.ngram_sets))
-    return with_text_columns(docs, "score double", lambda texts, _: [pa.array(model.scores(texts))])
+    return with_text_columns(docs, f"{column} double", lambda texts, _: [pa.array(model.scores(texts))])
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -55,7 +57,12 @@ def with_matches(rows: DataFrame, text: str, patterns: dict[str, str], context:
     return rows.withColumns(found).drop(*(f"__{k}{x}" for k in patterns for x in ("", "_ends")))
 
 
+def in_order(spans: Column, kinds: list[str], value: Callable[[Column], Column]) -> Column:
+    """``value`` of every span by start, then by the order of ``kinds``."""
+    keyed = F.transform(spans, lambda s: F.struct(s["start"], F.array_position(F.array(*map(F.lit, kinds)), s["kind"]).alias("rank"), s["end"], value(s).alias("value")))
+    return F.transform(F.array_sort(keyed), lambda s: s["value"])
+
+
 def spans_text(spans: Column, kinds: list[str]) -> Column:
     """``kind:start:end`` of all spans, comma-joined, by start and then by the order of ``kinds``."""
-    keyed = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"], F.array_position(F.array(*map(F.lit, kinds)), s["kind"]).alias("rank"), s["end"], s["kind"])))
-    return F.array_join(F.transform(keyed, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return F.array_join(in_order(spans, kinds, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
