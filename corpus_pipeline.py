@@ -3,6 +3,10 @@
 Each stage takes (spark, docs, folder) and returns a DataFrame. ``run`` writes every
 stage's result as Parquet under the shared checkpoint folder and reads it again for the next
 one, so a lost executor never costs more than the stage it was working on.
+
+Documents have doc_id, text, n_chars, lang and source. All stages but the last return the
+columns they were given, others included, whatever their names. NULL and empty texts count as
+empty: they are near duplicates of each other and hold no benchmark item and no secret.
 """
 
 from __future__ import annotations
@@ -16,7 +20,7 @@ from lakestrata.session import run_folder
 
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
-    return queries.with_quality(docs, folder).where("score >= 0.5").select(*docs.columns)
+    return queries.with_quality(docs, folder, "__quality").where("__quality >= 0.5").select(*docs.columns)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -198,10 +198,12 @@ def without_near_duplicates(docs: DataFrame, shingle: int = 3, distance: int = 3
     """
     spark = docs.sparkSession
     path = run_folder(spark, "fingerprints")
-    with_fingerprint(docs, shingle, column="__fingerprint").write.parquet(path)
+    with_fingerprint(docs, shingle, column="__fingerprint").withColumn("__row", F.monotonically_increasing_id()).write.parquet(path)
     rows = spark.read.parquet(path)
-    groups = fingerprint_components(rows.select(F.col(doc_id).alias("doc_id"), F.col("__fingerprint").alias("fingerprint")), distance)
-    order = F.struct(F.col(doc_id).isNull(), F.col(doc_id), F.xxhash64("text"))
+    prints = rows.select(F.col(doc_id).alias("doc_id"), F.col("__fingerprint").alias("fingerprint"), F.xxhash64("text").alias("text_hash"), "__row")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash", "__row")
     # a minimum is combined within each task first, so a group of copies never meets in one
-    best = rows.join(groups, rows["__fingerprint"] == groups["fingerprint"]).groupBy("component").agg(F.min_by(F.struct(*docs.columns), order).alias("row"))
-    return best.select("row.*")
+    first = prints.join(fingerprint_components(prints, distance), "fingerprint").groupBy("component").agg(F.min(order).alias("first")).select("first.__row")
+    # only row numbers are moved; the texts stay where they are as long as few rows go
+    rest = prints.select("__row").join(first, "__row", "left_anti")
+    return rows.join(rest, "__row", "left_anti").select(*docs.columns)
