@@ -48,9 +48,10 @@ def test_reports_read_only_the_columns_they_use(spark, root):
         found = re.findall(r"FileScan parquet \[(resultId[^\]]*)\]", plan(df))
         return {column.split("#")[0] for columns in found for column in columns.split(",")}
 
-    ids = {"resultId", "raceId", "driverId", "constructorId", "file_date"}
-    assert read(jobs.driver_standings(spark, root)) == ids | {"points", "position"}
-    assert read(jobs.team_podium_pivot(spark, root)) == ids | {"position"}
+    # ids, and what decides which of two rows of one result counts
+    deciding = {"resultId", "raceId", "driverId", "constructorId", "file_date", "positionOrder", "points", "position"}
+    assert read(jobs.driver_standings(spark, root)) == deciding
+    assert read(jobs.team_podium_pivot(spark, root)) == deciding
 
 
 def test_trends_read_results_once(spark, root):
