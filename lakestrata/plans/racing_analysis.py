@@ -11,6 +11,8 @@ from ..sources.raw import read_raw
 
 #: Share of a driver's score that is passed on with votes.
 DAMPING = 0.85
+#: Times that scores are passed on between two writes.
+PASSES = 4
 
 
 def race_entries(spark: SparkSession, root: str) -> DataFrame:
@@ -54,22 +56,27 @@ def driver_strength(spark: SparkSession, entries: DataFrame, tolerance: float =
     cast = places.groupBy("driver_id").agg(F.sum("votes").alias("votes"))
     career.join(cast, "driver_id", "left").fillna(0, ["votes"]).write.parquet(f"{folder}/drivers")
     drivers = spark.read.parquet(f"{folder}/drivers")
-    n = max(drivers.count(), 1)
-
-    scores = drivers.select("driver_id", "votes", F.lit(1.0 / n).alias("score"))
-    idle = drivers.where("votes = 0").count() / n
+    cast = drivers.select("driver_id", "votes")
     behind = Window.partitionBy("race_id").orderBy(F.desc("position_order")).rangeBetween(Window.unboundedPreceding, -1)
-    for step in range(500):
+
+    def passed_on(scores: DataFrame) -> DataFrame:
         given = places.drop("votes").join(scores.where("votes > 0").select("driver_id", (F.col("score") / F.col("votes")).alias("gives")), "driver_id", "left")
         gained = given.withColumn("gained", F.sum("gives").over(behind)).groupBy("driver_id").agg(F.sum("gained").alias("gained"))
-        score = F.lit((1 - DAMPING + DAMPING * idle) / n) + DAMPING * F.coalesce("gained", F.lit(0.0))
-        scores.withColumnRenamed("score", "before").join(gained, "driver_id", "left").select("driver_id", "votes", score.alias("score"), "before").write.parquet(f"{folder}/{step}")
-        scores = spark.read.parquet(f"{folder}/{step}")
-        moved, idle = scores.agg(F.sum(F.abs(F.col("score") - F.col("before"))), F.sum(F.when(F.col("votes") == 0, F.col("score")))).first()
-        scores, idle = scores.drop("before"), idle or 0.0
-        # all further moves add up to a geometric series at most, and no score is below (1 - DAMPING) / n
-        if (moved or 0.0) * DAMPING / (1 - DAMPING) <= tolerance * (1 - DAMPING) / n:
-            return drivers.drop("votes").join(scores.select("driver_id", "score"), "driver_id")
+        return cast.join(gained, "driver_id", "left").select("driver_id", "votes", (1 + DAMPING * F.coalesce("gained", F.lit(0.0))).alias("score"))
+
+    # everyone starts a pass with 1; what drivers without votes would hand to all alike only scales the scores
+    scores, left = cast.withColumn("score", F.lit(1 / (1 - DAMPING))), DAMPING**PASSES
+    for step in range(200):
+        new = scores
+        for _ in range(PASSES):
+            new = passed_on(new)
+        new.write.parquet(f"{folder}/{step}")
+        new = spark.read.parquet(f"{folder}/{step}")
+        moved, total = new.join(scores.select("driver_id", F.col("score").alias("before")), "driver_id").agg(F.sum(F.abs(F.col("score") - F.col("before"))), F.sum("score")).first()
+        scores = new
+        # further rounds move a geometric series at most, and no score is below 1
+        if (moved or 0.0) * left / (1 - left) <= tolerance:
+            return drivers.drop("votes").join(scores.select("driver_id", (F.col("score") / F.lit(total)).alias("score")), "driver_id")
     raise RuntimeError("scores did not settle")
 
 
