@@ -72,11 +72,13 @@ def driver_strength(spark: SparkSession, entries: DataFrame, tolerance: float =
             new = passed_on(new)
         new.write.parquet(f"{folder}/{step}")
         new = spark.read.parquet(f"{folder}/{step}")
-        moved, total = new.join(scores.select("driver_id", F.col("score").alias("before")), "driver_id").agg(F.sum(F.abs(F.col("score") - F.col("before"))), F.sum("score")).first()
-        scores = new
+        both = new.join(scores.select("driver_id", F.col("score").alias("before")), "driver_id")
+        moved, total, passing, n = both.agg(F.sum(F.abs(F.col("score") - F.col("before"))), F.sum("score"), F.sum(F.when(F.col("votes") > 0, F.col("score"))), F.count("*")).first()
         # further rounds move a geometric series at most, and no score is below 1
         if (moved or 0.0) * left / (1 - left) <= tolerance:
-            return drivers.drop("votes").join(scores.select("driver_id", (F.col("score") / F.lit(total)).alias("score")), "driver_id")
+            return drivers.drop("votes").join(new.select("driver_id", (F.col("score") / F.lit(total)).alias("score")), "driver_id")
+        # settled scores add up to n and what is passed on; scaled to do so, only their proportions are left to settle
+        scores = new.withColumn("score", F.col("score") * (n / (total - DAMPING * (passing or 0.0))))
     raise RuntimeError("scores did not settle")
 
 
