@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from .operators import layout
 from .operators.merge import delete_where, update_where
+from .operators.profile import orphan_keys as find_orphans, partition_skew
 from .operators.replay import one_row_per_drop
 from .plans import chat, complaint_reports, complaints as C, control, harmonized, note_history, presentation
-from .plans import racing as R, racing_analysis as RA, racing_reports as RR
+from .plans import racing as R, racing_analysis as RA, racing_history as RH, racing_reports as RR
 from .session import run_folder
 from .sources.raw import INCREMENTAL_ENTITIES, SNAPSHOT_ENTITIES, drop_dates, last_drop, read_drop, read_raw, read_upto
 from .sources.tables import VersionedTable
@@ -328,6 +329,58 @@ def teammate_comparison(spark: SparkSession, root: str) -> DataFrame:
     return RA.teammate_comparison(RA.race_entries(spark, root))
 
 
+def race_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return RH.race_gaps(read_raw(spark, root, "lap_times"))
+
+
+def title_deciders(spark: SparkSession, root: str) -> DataFrame:
+    return RH.title_deciders(RA.race_entries(spark, root), read_raw(spark, root, "races"))
+
+
+def lap_records(spark: SparkSession, root: str) -> DataFrame:
+    return RH.lap_records(read_raw(spark, root, "lap_times"), read_raw(spark, root, "races"))
+
+
+def driver_team_spells(spark: SparkSession, root: str) -> DataFrame:
+    return RH.driver_team_spells(RA.race_entries(spark, root))
+
+
+def results_repeats_merged(spark: SparkSession, root: str) -> DataFrame:
+    return RH.results_repeats_merged(read_raw(spark, root, "results"))
+
+
+#: Which key columns of which table should have a partner where.
+LINKS = (
+    *[(child, (key,), parent) for key, parent in (("raceId", "races"), ("driverId", "drivers")) for child in INCREMENTAL_ENTITIES],
+    ("results", ("constructorId",), "constructors"),
+    ("qualifying", ("constructorId",), "constructors"),
+    ("races", ("circuitId",), "circuits"),
+    *[(child, ("raceId", "driverId"), "results") for child in INCREMENTAL_ENTITIES if child != "results"],
+    ("complaint_notes", ("complaint_id",), "complaints"),
+    ("complaint_note_versions", ("complaint_id",), "complaints"),
+)
+
+
+def orphan_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Every link between the raw tables, with the keys that have no partner."""
+    names = {name for child, _, parent in LINKS for name in (child, parent)}
+    return find_orphans({name: read_raw(spark, root, name) for name in names}, LINKS)
+
+
+def lap_partition_skew(spark: SparkSession, root: str) -> DataFrame:
+    """How evenly lap times would be spread by race, driver, lap, drop date or season.
+
+    One pass counts the values of all columns; seasons are summed up from the races' counts.
+    """
+    laps = read_raw(spark, root, "lap_times").select("raceId", "driverId", "lap", F.unix_date("file_date").alias("file_date"))
+    values = F.explode(F.array(*[F.struct(F.lit(c).alias("candidate"), F.col(c).cast("long").alias("value")) for c in laps.columns]))
+    counts = laps.select(values.alias("v")).groupBy("v.candidate", "v.value").agg(F.count("*").alias("rows"))
+    seasons = read_raw(spark, root, "races").select(F.col("raceId").alias("value"), F.col("year").cast("long").alias("season"))
+    by_season = counts.where("candidate = 'raceId'").join(seasons, "value", "left").groupBy(F.lit("season").alias("candidate"), F.col("season").alias("value")).agg(F.sum("rows").alias("rows"))
+    dated = F.when(F.col("candidate") == "file_date", F.date_from_unix_date(F.col("value").cast("int")).cast("string")).otherwise(F.col("value").cast("string"))
+    return partition_skew(counts.unionByName(by_season), dated)
+
+
 # --------------------------------------------------------------------------- complaint records
 
 
