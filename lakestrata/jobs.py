@@ -17,9 +17,11 @@ from .operators import layout
 from .operators.merge import delete_where, update_where
 from .operators.profile import orphan_keys as find_orphans, partition_skew
 from .operators.replay import one_row_per_drop
+from .operators.search import ranked_search
 from .plans import chat, complaint_reports, complaints as C, control, harmonized, note_history, presentation
 from .plans import racing as R, racing_analysis as RA, racing_history as RH, racing_reports as RR
 from .session import run_folder
+from .sources.files import write_plain_lines
 from .sources.raw import INCREMENTAL_ENTITIES, SNAPSHOT_ENTITIES, drop_dates, last_drop, read_drop, read_raw, read_upto
 from .sources.tables import VersionedTable
 
@@ -502,6 +504,29 @@ def complaint_closure_times(spark: SparkSession, root: str) -> DataFrame:
     return complaint_reports.complaint_closure_times(C.complaints(spark, root), read_raw(spark, root, "complaint_notes"))
 
 
+def complaint_backlog(spark: SparkSession, root: str) -> DataFrame:
+    return complaint_reports.complaint_backlog(C.complaints(spark, root), read_raw(spark, root, "complaint_notes"))
+
+
+def complaint_signals(spark: SparkSession, root: str) -> DataFrame:
+    return complaint_reports.complaint_signals(C.complaints(spark, root))
+
+
+def complaint_search(spark: SparkSession, root: str, searches: DataFrame | None = None, top: int = 10) -> DataFrame:
+    """The best complaints of all sources for each search (search_id, text); by default, for every failure's name."""
+    if searches is None:
+        searches = C.codes(spark, root).where("category = 'failure'").select(F.col("code_id").alias("search_id"), F.col("name").alias("text"))
+    return ranked_search(harmonized_complaints(spark, root), harmonized.KEYS, ["description", "resolution", "notes"], searches, top)
+
+
+def reportable_complaints_export(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
+    """Lines for the authority, written as text files to a new version folder of ``dest``; the newest one counts."""
+    dest = VersionedTable(spark, dest or run_folder(spark, "reportable"))
+    rows = complaint_reports.reportable_fields(harmonized_complaints(spark, root))
+    write_plain_lines(rows.select("fields.*"), dest.path(dest.next_version()))
+    return rows.select("key.*", F.concat_ws("|", *[f"fields.{name}" for name in complaint_reports.REPORT_FIELDS]).alias("line"))
+
+
 def complaint_complete_records(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Complaints with all required fields; the others go to a table of their own, with what they lack."""
     work = work or run_folder(spark, "complete_records")

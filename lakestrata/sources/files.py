@@ -144,3 +144,12 @@ def snapshot_export(spark: SparkSession, df: DataFrame, root: str, name: str, at
     obs = Observation(f"snapshot_{name}")
     df.observe(obs, F.count(F.lit(1)).alias("n")).write.mode("errorifexists").options(**SNAPSHOT_CSV).csv(path)
     return spark.createDataFrame([(path, int(obs.get["n"]))], "path STRING, row_count BIGINT")
+
+
+def write_plain_lines(rows: DataFrame, path: str, sep: str = "|") -> None:
+    """Text columns as lines of a new folder, each file with a header line; nothing is quoted, escaped or trimmed.
+
+    The values must hold no separator, quote or line break.
+    """
+    plain = {"sep": sep, "header": True, "nullValue": "", "emptyValue": "", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    rows.write.mode("errorifexists").options(**plain).csv(path)

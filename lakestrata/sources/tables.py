@@ -86,14 +86,17 @@ class VersionedTable:
         """The current state, or ``empty`` (typed, zero rows) when the table is new."""
         return self.read() if self.exists() else empty
 
-    def write(self, df: DataFrame) -> int:
-        """Write ``df`` as the next version and return its number.
+    def next_version(self) -> int:
+        """The number past every version folder, complete or not.
 
-        The number is past every version folder, complete or not, so a write that died
-        half way (no ``_SUCCESS``) neither blocks the retry nor is ever read.
+        So a write that died half way (no ``_SUCCESS``) neither blocks the retry nor is ever read.
         """
         taken = [int(n[1:]) for n in list_dirs(self.spark, self.root) if n.startswith("v") and n[1:].isdigit()]
-        v = max(taken, default=0) + 1
+        return max(taken, default=0) + 1
+
+    def write(self, df: DataFrame) -> int:
+        """Write ``df`` as the next version and return its number."""
+        v = self.next_version()
         w = df.write.mode("errorifexists")
         if self.partition_by:
             w = w.partitionBy(*self.partition_by)
