@@ -1,6 +1,6 @@
-"""File streams: pick up delimited files as they land, append them, keep running totals.
+"""File streams: pick up delimited files as they land, append them, keep running totals and a timing board.
 
-Both jobs are Structured Streaming queries with a checkpoint, so a stopped job resumes
+The jobs are Structured Streaming queries with a checkpoint, so a stopped job resumes
 where it left off: each file is processed exactly once. They run with the
 ``availableNow`` trigger, which processes everything that has landed and then stops;
 scheduled repeatedly, that is an incremental batch job with streaming's bookkeeping.
@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ..sources.tables import VersionedTable
+from ..operators.layout import BucketedTable
+from ..session import run_folder
+from ..sources.tables import VersionedTable, remove_own_folder, stage
 
 
 def stream_csv(spark: SparkSession, source_dir: str, schema: StructType | str, header: bool = False) -> DataFrame:
@@ -104,3 +106,30 @@ def lap_running_totals(spark: SparkSession, source_dir: str, sink_root: str, che
     )
     table = VersionedTable(spark, sink_root)
     return table.read().select(F.col("driverId").alias("driver_id"), "laps", "total_ms")
+
+
+def live_timing_board(spark: SparkSession, source_dir: str, board: BucketedTable, checkpoint_dir: str) -> DataFrame:
+    """Each driver's laps, latest lap, place and best time per race, brought up to date file by file.
+
+    The state of a driver in a race is a few values and the set of their lap numbers, so
+    repeated and late lines change nothing they should not. A batch passes on only the
+    drivers it changed, and only the stored folders of their races are rewritten. A batch
+    that is repeated after a failure stores the same rows again.
+    """
+    laps = spark.readStream.schema(LAP_CSV_SCHEMA).option("maxFilesPerTrigger", 1).csv(source_dir)
+    newest = F.max(F.struct("lap", (-F.col("position")).alias("behind")))
+    drivers = laps.groupBy(F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id")).agg(
+        F.size(F.collect_set("lap")).cast("long").alias("laps"), newest.alias("newest"), F.min("milliseconds").alias("best_ms")
+    )
+    state = drivers.select("race_id", "driver_id", "laps", F.col("newest.lap").alias("last_lap"), (-F.col("newest.behind")).alias("position"), "best_ms")
+
+    def store(batch: DataFrame, epoch: int) -> None:
+        staging = run_folder(spark, "board_batch")
+        changed = stage(batch, staging)
+        if not changed.isEmpty():
+            board.merge(changed, ["race_id", "driver_id"])
+        remove_own_folder(spark, staging)
+
+    q = state.writeStream.outputMode("update").foreachBatch(store).option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
+    q.awaitTermination()
+    return board.read()
