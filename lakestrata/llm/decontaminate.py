@@ -9,7 +9,9 @@ no more than floor((1 - t) q), so at least one of these hashes is always in it a
 no containment is overlooked. Documents too small to hold that share are left out. What
 the search proposes is then verified on the shingles themselves.
 
-All work is Spark column expressions and joins.
+All work is Spark column expressions and joins. What the search proposes and what is found is
+written to the shared folder first. So Spark knows its size before it joins it with the texts,
+and moves the texts only if there is too much of it to be sent to every task.
 """
 
 from __future__ import annotations
@@ -17,6 +19,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakestrata.session import run_folder
+from lakestrata.sources.tables import stage
+
 SHINGLE = 5
 CONTAINMENT = 0.8
 
@@ -40,6 +45,10 @@ def _strings() -> Column:
     return _shingles(lambda i: F.array_join(F.slice("words", i + 1, F.lit(SHINGLE)), " "))
 
 
+def _stored(rows: DataFrame) -> DataFrame:
+    return stage(rows, f"{run_folder(rows.sparkSession, 'decontaminate')}/rows")
+
+
 def contained_items(docs: DataFrame, items: DataFrame, containment: float = CONTAINMENT) -> DataFrame:
     """(doc_id, text_hash, item_id, containment, item_shingles) of every item that a document contains.
 
@@ -56,7 +65,7 @@ def contained_items(docs: DataFrame, items: DataFrame, containment: float = CONT
     hashed = _with_words(texts).select("doc_id", "text_hash", F.size("words").alias("n_words"), F.explode(_hashes()).alias("hash"))
     proposed = hashed.join(probes, "hash").where("coalesce(n_words, 0) >= needed").select("doc_id", "text_hash", "item_id").distinct()
 
-    proposed = proposed.toDF("__id", "__hash", "item_id")
+    proposed = _stored(proposed.toDF("__id", "__hash", "item_id"))
     same = F.col("__id").eqNullSafe(F.col("doc_id")) & (F.col("__hash") == F.col("text_hash"))
     found = _with_words(texts.join(proposed, same)).select("doc_id", "text_hash", "item_id", _strings().alias("held"))
     shared = F.size(F.array_intersect("shingles", "held"))
@@ -70,5 +79,5 @@ def contained_items(docs: DataFrame, items: DataFrame, containment: float = CONT
 
 def without_contained_items(docs: DataFrame, items: DataFrame, containment: float = CONTAINMENT) -> DataFrame:
     """The rows of ``docs`` whose texts contain none of the items."""
-    found = contained_items(docs, items, containment).select(F.col("doc_id").alias("__id"), F.col("text_hash").alias("__hash")).distinct()
+    found = _stored(contained_items(docs, items, containment).select(F.col("doc_id").alias("__id"), F.col("text_hash").alias("__hash")).distinct())
     return docs.join(found, F.col("__id").eqNullSafe(F.col("doc_id")) & (F.col("__hash") == F.xxhash64("text")), "left_anti")
