@@ -372,7 +372,7 @@ def orphan_keys(spark: SparkSession, root: str) -> DataFrame:
 def lap_partition_skew(spark: SparkSession, root: str) -> DataFrame:
     """How evenly lap times would be spread by race, driver, lap, drop date or season.
 
-    One pass counts the values of all columns; seasons are summed up from the races' counts.
+    Values are counted inside each task first; seasons are summed up from the counts of their races.
     """
     laps = read_raw(spark, root, "lap_times").select("raceId", "driverId", "lap", F.unix_date("file_date").alias("file_date"))
     values = F.explode(F.array(*[F.struct(F.lit(c).alias("candidate"), F.col(c).cast("long").alias("value")) for c in laps.columns]))
