@@ -66,3 +66,10 @@ def test_rows_with_null_keys_are_orphans(spark):
 def test_null_is_a_partition_and_comes_first_among_equals(spark):
     counts = spark.createDataFrame([("a", None, 2), ("a", 1, 2), ("a", 2, 2), ("b", 5, 9), ("b", 4, 1)], "candidate STRING, value BIGINT, rows BIGINT")
     assert sorted(tuple(r) for r in partition_skew(counts).collect()) == [("a", 3, 2, None, 1.0), ("b", 2, 9, "5", 1.8)]
+
+
+def test_equalling_a_lap_record_does_not_set_one(spark):
+    races = spark.createDataFrame([(i, 9, date(2020 + i, 1, 1), 1) for i in range(1, 5)], "raceId BIGINT, circuitId BIGINT, date DATE, round INT")
+    laps = spark.createDataFrame([(1, 5, 3, 90), (1, 4, 3, 90), (1, 4, 7, 90), (2, 5, 1, 90), (4, 5, 2, 80), (99, 5, 1, 10)], "raceId BIGINT, driverId BIGINT, lap INT, milliseconds INT")
+    got = sorted(tuple(r) for r in H.lap_records(laps, races).collect())
+    assert got == [(9, 1, date(2021, 1, 1), 4, 3, 90, None, date(2024, 1, 1)), (9, 4, date(2024, 1, 1), 5, 2, 80, 90, None)]
