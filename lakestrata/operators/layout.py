@@ -14,6 +14,11 @@ from pyspark.sql.types import StructType
 from ..sources.tables import VersionedTable, list_dirs, list_files, remove_own_folder, stage
 
 
+def task_count(df: DataFrame, rows_per_task: int) -> int:
+    """Tasks for a shuffle of ``df``: one per core at least, and more once they would get over ``rows_per_task`` rows."""
+    return max(df.sparkSession.sparkContext.defaultParallelism, math.ceil(df.count() / rows_per_task))
+
+
 def overwrite_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
     """Replace only the partitions present in ``df`` under ``path``; create it on first use.
 

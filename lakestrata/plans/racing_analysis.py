@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.dedupe import latest_per_key
+from ..operators.layout import task_count
 from ..session import run_folder
 from ..sources.raw import read_raw
 
@@ -13,6 +14,8 @@ from ..sources.raw import read_raw
 DAMPING = 0.85
 #: Times that scores are passed on between two writes.
 PASSES = 4
+#: Laps that one task takes when they are split into stints.
+STINT_ROWS_PER_TASK = 250_000
 
 
 def race_entries(spark: SparkSession, root: str) -> DataFrame:
@@ -91,10 +94,12 @@ def stint_pace(laps: DataFrame, stops: DataFrame) -> DataFrame:
     The lap of a stop ends its stint. Times of the first lap and of stop laps are left out,
     as they say nothing about pace. Both tables are dealt by race and driver, and each lap
     finds its stint in the driver's few stops of that race, so no range join is needed and a
-    driver who races all the time is spread over tasks.
+    driver who races all the time is spread over tasks. There are more tasks for more laps, as
+    a task keeps its laps in memory for several steps.
     """
     key = ["raceId", "driverId"]
-    once = laps.where("lap IS NOT NULL").drop("file_date").repartition(*key).distinct()
+    tasks = task_count(laps, STINT_ROWS_PER_TASK)
+    once = laps.where("lap IS NOT NULL").drop("file_date").repartition(tasks, *key).distinct()
     stopped = stops.groupBy(*key).agg(F.collect_set("lap").alias("stops"))
     joined = once.join(stopped, key, "left").withColumn("stops", F.coalesce("stops", F.array().cast("array<int>")))
     rows = joined.select(

@@ -15,7 +15,7 @@ from lakestrata.operators.median import grouped_median
 from lakestrata.plans import note_history, racing_analysis
 from lakestrata.session import checkpoint_root
 from lakestrata.sources.files import delivery_lines
-from lakestrata.sources.raw import read_raw
+from lakestrata.sources.raw import RACING_SCHEMAS, read_raw
 
 from .conftest import spark_rows
 
@@ -102,3 +102,13 @@ def test_lines_do_not_depend_on_files(spark):
             part.write.text(f"{path}/file_date=2026-03-01/{k}")
         reports.append([tuple(r) for r in delivery_lines(spark, path, 5, "a,b,c,d,e").collect()])
     assert reports[0] == reports[1] == [(date(2026, 3, 1), 80, 16, 40, 3)]
+
+
+def test_more_laps_are_split_into_stints_by_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(racing_analysis, "STINT_ROWS_PER_TASK", 10)
+    rows = [(race, 1, lap, 1, "", 90_000, date(2026, 3, 1)) for race in range(100) for lap in range(1, 11)]
+    laps = spark.createDataFrame(rows, RACING_SCHEMAS["lap_times"])
+    stops = spark.createDataFrame([(7, 1, 4)], "raceId long, driverId long, lap int")
+    got = racing_analysis.stint_pace(laps, stops)
+    assert got.rdd.getNumPartitions() == 100
+    assert got.count() == 101
