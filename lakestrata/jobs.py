@@ -32,6 +32,7 @@ COMPLAINT_MARK = "2025-01-01 00:00:00"
 RUN_TS = "2026-12-01 00:00:00"
 RUN_ID = "run-0001"
 EXPORT_ROWS_PER_FILE = 5000
+RESULTS_PER_TASK = 20_000
 CLUSTER_FILES = 8
 BACKFILL_WIDTH = 10_000
 BULK_UPDATE_FROM = 100800
@@ -147,6 +148,7 @@ def results_partition_overwrite(spark: SparkSession, root: str, target: str | No
     drop, so the table is first created in one write from its closed form up to the
     second-newest drop (each race holds exactly the rows of the newest drop that carried
     it); the newest drop is then applied as the weekly step does, replacing only its races.
+    A race has few rows, so the time goes into the number of folders, which all cores share.
     """
     target = target or run_folder(spark, "results_by_race")
     cols = ["result_id", "race_id", "driver_id", "points", "position", "file_date"]
@@ -154,7 +156,7 @@ def results_partition_overwrite(spark: SparkSession, root: str, target: str | No
     if len(dates) > 1:
         earlier = R.rename_results(read_upto(spark, root, "results", dates[-2])).select(*cols)
         newest = earlier.groupBy("race_id").agg(F.max("file_date").alias("file_date"))
-        layout.overwrite_partitions(earlier.join(newest, ["race_id", "file_date"], "left_semi"), target, ["race_id"])
+        layout.overwrite_partitions(earlier.join(newest, ["race_id", "file_date"], "left_semi"), target, ["race_id"], layout.task_count(earlier, RESULTS_PER_TASK))
     batch = R.rename_results(read_drop(spark, root, "results", dates[-1])).select(*cols)
     layout.overwrite_partitions(batch, target, ["race_id"])
     # The partition folder names carry race_id as text; read it back with its declared type.

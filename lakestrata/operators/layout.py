@@ -19,16 +19,18 @@ def task_count(df: DataFrame, rows_per_task: int) -> int:
     return max(df.sparkSession.sparkContext.defaultParallelism, math.ceil(df.count() / rows_per_task))
 
 
-def overwrite_partitions(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None:
+def overwrite_partitions(df: DataFrame, path: str, partition_cols: Sequence[str], tasks: int | None = None) -> None:
     """Replace only the partitions present in ``df`` under ``path``; create it on first use.
 
     Dynamic overwrite is set on the writer, not the session, so no session setting is
     changed and other partitions survive. Rows are gathered by partition first, so tasks
     do not each write a small file into every folder; adaptive execution splits a large one.
+    It goes by size alone and would leave thousands of small folders to one task, so name the
+    number of ``tasks`` for those: each then writes whole folders.
     """
+    gathered = df.repartition(tasks, *partition_cols) if tasks else df.hint("rebalance", *partition_cols)
     (
-        df.hint("rebalance", *partition_cols)
-        .write.mode("overwrite")
+        gathered.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)
         .parquet(path)

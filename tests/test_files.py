@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lakestrata.operators import layout
 from lakestrata.operators.reshape import flatten_nested, null_profile
 from lakestrata.sources import files as FS
+from lakestrata.sources.tables import list_files
 
 
 def scratch(spark, name):
@@ -115,3 +116,14 @@ def test_versioned_table_survives_a_half_written_version(spark):
     fs.delete(p, False)
     assert t.current_version() == 1 and t.read().count() == 3
     assert t.write(spark.range(5)) == 3 and t.read().count() == 5
+
+
+def _writing_tasks(paths) -> set[str]:
+    return {p.rsplit("/part-", 1)[1].split("-")[0] for p in paths}
+
+
+def test_many_small_partitions_are_shared_by_the_writing_tasks(spark):
+    path = scratch(spark, "folders")
+    layout.overwrite_partitions(spark.range(200).select("id", (F.col("id") % 50).alias("p")), path, ["p"], tasks=4)
+    files = list_files(spark, path, ".parquet")
+    assert len(files) == 50 and len(_writing_tasks(files)) == 4
