@@ -77,11 +77,13 @@ def compact_table(table: VersionedTable, target_rows: int) -> DataFrame:
     """Compact a versioned table: the compacted copy is written as its next version.
 
     Readers keep reading the current version until the new one is complete (staging and
-    swap in one step); no file of the old version is touched.
+    swap in one step); no file of the old version is touched. Each task joins neighbouring
+    files, so nothing is shuffled, and no file gets over ``target_rows`` rows.
     """
     cur = table.read()
-    n = max(1, math.ceil(cur.count() / max(1, target_rows)))
-    table.write(cur.repartition(n))
+    target = max(1, target_rows)
+    n = max(1, math.ceil(cur.count() / target))
+    table.write(cur.coalesce(n), max_records=target)
     return table.read()
 
 

@@ -94,10 +94,10 @@ class VersionedTable:
         taken = [int(n[1:]) for n in list_dirs(self.spark, self.root) if n.startswith("v") and n[1:].isdigit()]
         return max(taken, default=0) + 1
 
-    def write(self, df: DataFrame) -> int:
-        """Write ``df`` as the next version and return its number."""
+    def write(self, df: DataFrame, max_records: int = 0) -> int:
+        """Write ``df`` as the next version, with ``max_records`` rows a file at most (0: any), and return its number."""
         v = self.next_version()
-        w = df.write.mode("errorifexists")
+        w = df.write.mode("errorifexists").option("maxRecordsPerFile", max_records)
         if self.partition_by:
             w = w.partitionBy(*self.partition_by)
         w.parquet(self.path(v))

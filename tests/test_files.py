@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lakestrata.operators import layout
 from lakestrata.operators.reshape import flatten_nested, null_profile
 from lakestrata.sources import files as FS
-from lakestrata.sources.tables import list_files
+from lakestrata.sources.tables import VersionedTable, list_files
 
 
 def scratch(spark, name):
@@ -127,3 +127,11 @@ def test_many_small_partitions_are_shared_by_the_writing_tasks(spark):
     layout.overwrite_partitions(spark.range(200).select("id", (F.col("id") % 50).alias("p")), path, ["p"], tasks=4)
     files = list_files(spark, path, ".parquet")
     assert len(files) == 50 and len(_writing_tasks(files)) == 4
+
+
+def test_compacted_files_keep_to_their_target(spark):
+    table = VersionedTable(spark, scratch(spark, "compacted"))
+    table.write(spark.range(5000).repartition(40))
+    out = layout.compact_table(table, 2000)
+    sizes = [r["count"] for r in out.groupBy(F.col("_metadata.file_path")).count().collect()]
+    assert sum(sizes) == 5000 and max(sizes) <= 2000 and len(sizes) < 10
