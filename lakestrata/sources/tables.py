@@ -95,9 +95,11 @@ class VersionedTable:
         return max(taken, default=0) + 1
 
     def write(self, df: DataFrame, max_records: int = 0) -> int:
-        """Write ``df`` as the next version, with ``max_records`` rows a file at most (0: any), and return its number."""
+        """Write ``df`` as the next version, with ``max_records`` rows a file at most (0: as the session says), and return its number."""
         v = self.next_version()
-        w = df.write.mode("errorifexists").option("maxRecordsPerFile", max_records)
+        w = df.write.mode("errorifexists")
+        if max_records:
+            w = w.option("maxRecordsPerFile", max_records)
         if self.partition_by:
             w = w.partitionBy(*self.partition_by)
         w.parquet(self.path(v))
