@@ -202,7 +202,14 @@ class BucketedTable:
                 .select(*keys, self.bucket_col)
             )
             new = new.join(existing, [*keys, self.bucket_col], "left_anti").select(*new.columns)
-        new.hint("rebalance", self.bucket_col).write.mode("append").partitionBy(self.bucket_col).parquet(self.root)
+        self._add(new)
+
+    def append(self, rows: DataFrame) -> None:
+        """Add all rows as new files in their bucket folders; stored files are neither read nor changed."""
+        self._add(self.with_bucket(rows))
+
+    def _add(self, rows: DataFrame) -> None:
+        rows.hint("rebalance", self.bucket_col).write.mode("append").partitionBy(self.bucket_col).parquet(self.root)
 
 
 @dataclass(frozen=True)

@@ -10,13 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ..operators.layout import BucketedTable
-from ..session import run_folder
-from ..sources.tables import VersionedTable, remove_own_folder, stage
+from ..sources.tables import VersionedTable
 
 
 def stream_csv(spark: SparkSession, source_dir: str, schema: StructType | str, header: bool = False) -> DataFrame:
@@ -108,28 +107,34 @@ def lap_running_totals(spark: SparkSession, source_dir: str, sink_root: str, che
     return table.read().select(F.col("driverId").alias("driver_id"), "laps", "total_ms")
 
 
+def timing_entries(rows: DataFrame, lap_numbers: Column) -> DataFrame:
+    """One entry per driver and race: the lap numbers seen, the latest lap, the place there and the best time."""
+    newest = F.max(F.struct("last_lap", (-F.col("position")).alias("behind"))).alias("newest")
+    found = rows.groupBy("race_id", "driver_id").agg(lap_numbers.alias("lap_numbers"), newest, F.min("best_ms").alias("best_ms"))
+    return found.select("race_id", "driver_id", "lap_numbers", "newest.last_lap", (-F.col("newest.behind")).alias("position"), "best_ms")
+
+
+def read_timing_board(board: BucketedTable) -> DataFrame:
+    """The board as it stands: the entries that the files left for a driver in a race, made into one."""
+    whole = timing_entries(board.read(), F.array_distinct(F.flatten(F.collect_list("lap_numbers"))))
+    return whole.select("race_id", "driver_id", F.size("lap_numbers").cast("long").alias("laps"), "last_lap", "position", "best_ms")
+
+
 def live_timing_board(spark: SparkSession, source_dir: str, board: BucketedTable, checkpoint_dir: str) -> DataFrame:
     """Each driver's laps, latest lap, place and best time per race, brought up to date file by file.
 
-    The state of a driver in a race is a few values and the set of their lap numbers, so
-    repeated and late lines change nothing they should not. A batch passes on only the
-    drivers it changed, and only the stored folders of their races are rewritten. A batch
-    that is repeated after a failure stores the same rows again.
+    Each file adds one entry per driver and race it tells of, and nothing stored is read or
+    rewritten for it, so its cost does not depend on the size of the board. Entries can be
+    joined in any order and any number of times: repeated and late lines change nothing they
+    should not, nor does a file that is stored again after a failure. Read the board with
+    ``read_timing_board``.
     """
     laps = spark.readStream.schema(LAP_CSV_SCHEMA).option("maxFilesPerTrigger", 1).csv(source_dir)
-    newest = F.max(F.struct("lap", (-F.col("position")).alias("behind")))
-    drivers = laps.groupBy(F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id")).agg(
-        F.size(F.collect_set("lap")).cast("long").alias("laps"), newest.alias("newest"), F.min("milliseconds").alias("best_ms")
-    )
-    state = drivers.select("race_id", "driver_id", "laps", F.col("newest.lap").alias("last_lap"), (-F.col("newest.behind")).alias("position"), "best_ms")
+    lines = laps.toDF("race_id", "driver_id", "last_lap", "position", "time", "best_ms")
 
     def store(batch: DataFrame, epoch: int) -> None:
-        staging = run_folder(spark, "board_batch")
-        changed = stage(batch, staging)
-        if not changed.isEmpty():
-            board.merge(changed, ["race_id", "driver_id"])
-        remove_own_folder(spark, staging)
+        board.append(timing_entries(batch, F.collect_set("last_lap")))
 
-    q = state.writeStream.outputMode("update").foreachBatch(store).option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
+    q = lines.writeStream.foreachBatch(store).option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
     q.awaitTermination()
-    return board.read()
+    return read_timing_board(board)

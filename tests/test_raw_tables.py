@@ -6,6 +6,7 @@ from lakestrata.operators.layout import BucketedTable
 from lakestrata.session import run_folder
 from lakestrata.sources import raw_tables as RT
 from lakestrata.sources.files import SNAPSHOT_CSV
+from lakestrata.sources.tables import list_files
 from lakestrata.streaming.files import LAP_CSV_SCHEMA, live_timing_board
 
 
@@ -33,3 +34,16 @@ def test_late_and_repeated_laps_never_set_the_board_back(spark):
         spark.createDataFrame(rows, LAP_CSV_SCHEMA).coalesce(1).write.csv(f"{work}/landing/{n}")
         got = live_timing_board(spark, f"{work}/landing/*", board, f"{work}/checkpoint")
         assert sorted(tuple(r) for r in got.collect()) == after
+
+
+def test_a_new_file_leaves_the_stored_board_as_it_is(spark):
+    work = run_folder(spark, "board_files")
+    board = BucketedTable(spark, f"{work}/board", key="race_id", buckets=1)
+    stored: set[str] = set()
+    for n in range(3):
+        spark.createDataFrame([(n, 1, 1, 1, "", 90), (0, 1, n, 2, "", 80 + n)], LAP_CSV_SCHEMA).coalesce(1).write.csv(f"{work}/landing/{n}")
+        got = live_timing_board(spark, f"{work}/landing/*", board, f"{work}/checkpoint")
+        files = set(list_files(spark, board.root, ".parquet"))
+        assert stored < files
+        stored = files
+    assert sorted(tuple(r) for r in got.collect()) == [(0, 1, 3, 2, 2, 80), (1, 1, 1, 1, 1, 90), (2, 1, 1, 1, 1, 90)]
