@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import math
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -87,21 +89,54 @@ def compact_table(table: VersionedTable, target_rows: int) -> DataFrame:
     return table.read()
 
 
-def cluster_rows(spark: SparkSession, df: DataFrame, dest_path: str, cols: Sequence[str], n_files: int) -> DataFrame:
+def cluster_rows(spark: SparkSession, df: DataFrame, dest_path: str, cols: Sequence[str], n_files: int, rows_per_sort: int = 1_000_000) -> DataFrame:
     """Write ``n_files`` files, each covering a narrow range of ``cols`` (range partitioning).
 
     Sorted within each file, so Parquet min/max statistics let a filtered read skip most
-    files and row groups.
+    files and row groups. A file may hold far more rows than one task should sort: tasks then
+    sort ranges of about ``rows_per_sort`` rows and pack them into compressed blocks, and the
+    task that writes a file only has to put its blocks in order.
     """
-    (
-        df.repartitionByRange(n_files, *[F.col(c) for c in cols])
-        .sortWithinPartitions(*cols)
-        .write.mode("errorifexists")
-        .parquet(dest_path)
-    )
+    ranges = n_files * max(1, math.ceil(df.count() / (n_files * rows_per_sort)))
+    in_order = df.repartitionByRange(ranges, *[F.col(c) for c in cols]).sortWithinPartitions(*cols)
+    if ranges == n_files:
+        in_order.write.mode("errorifexists").parquet(dest_path)
+        return spark.read.parquet(dest_path)
+    staging = f"{dest_path}_stage_{uuid.uuid4().hex[:12]}"
+    blocks = stage(_packed(in_order), staging)
+    found = blocks.agg(F.max("part")).first()[0] + 1  # fewer than asked for if there are few different keys
+    file = F.floor(F.col("part") * min(n_files, found) / found).cast("int")
+    joined = blocks.repartitionById(n_files, file).sortWithinPartitions("part", "block")
+    _unpacked(joined, df.schema).write.mode("errorifexists").parquet(dest_path)
+    remove_own_folder(spark, staging)
     return spark.read.parquet(dest_path)
 
 
+def _packed(df: DataFrame) -> DataFrame:
+    """Blocks of compressed rows, numbered in the order of ``df``: by its partition, then within it."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part = TaskContext.get().partitionId()
+        for block, rows in enumerate(batches):
+            out = pa.BufferOutputStream()
+            with pa.ipc.new_stream(out, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+                stream.write_batch(rows)
+            yield pa.RecordBatch.from_pydict({"part": pa.array([part], pa.int32()), "block": pa.array([block], pa.int32()), "rows": [out.getvalue().to_pybytes()]})
+
+    return df.mapInArrow(pack, "part INT, block INT, rows BINARY")
+
+
+def _unpacked(blocks: DataFrame, schema: StructType) -> DataFrame:
+    """The rows of ``_packed`` blocks, in the order of the blocks."""
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            for rows in b.column("rows"):
+                yield from pa.ipc.open_stream(rows.as_buffer())
+
+    return blocks.select("rows").mapInArrow(unpack, schema)
+
+
 def file_count(spark: SparkSession, path: str, suffix: str = ".parquet") -> int:
     return len(list_files(spark, path, suffix))
 

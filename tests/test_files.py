@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lakestrata.operators import layout
 from lakestrata.operators.reshape import flatten_nested, null_profile
 from lakestrata.sources import files as FS
-from lakestrata.sources.tables import VersionedTable, list_files
+from lakestrata.sources.tables import VersionedTable, list_dirs, list_files
 
 
 def scratch(spark, name):
@@ -85,6 +85,18 @@ def test_compaction_and_clustering_keep_rows(spark):
     assert len(ranges) == 5 and sum(r.hi - r.lo + 1 for r in ranges) <= 50 + 5
 
 
+def test_clustered_files_larger_than_one_sort_are_in_order(spark):
+    df = spark.range(0, 5000, 1, 7).selectExpr("id % 50 AS race", "id", "IF(id % 9 = 0, NULL, date_add(DATE'2024-01-01', int(id))) AS day", "named_struct('t', TIMESTAMP'2024-01-01 01:02:03.456789') AS at")
+    out = layout.cluster_rows(spark, df, path := scratch(spark, "cluster"), ["race", "id"], 4, rows_per_sort=300)
+    assert out.dtypes == df.dtypes and out.exceptAll(df).count() == 0 and df.exceptAll(out).count() == 0
+    files = sorted([tuple(r) for r in spark.read.parquet(f).select("race", "id").collect()] for f in out.inputFiles())
+    assert len(files) == 4 and sum(files, []) == sorted((n % 50, n) for n in range(5000))
+    folder, name = path.rsplit("/", 1)
+    assert [d for d in list_dirs(spark, folder) if d.startswith(name)] == [name]  # nothing staged is left
+    few = layout.cluster_rows(spark, df, scratch(spark, "cluster"), ["race"], 60, rows_per_sort=10)
+    assert few.count() == 5000 and 40 <= len(few.inputFiles()) <= 50
+
+
 def test_flatten_expands_structs_explodes_arrays_and_rejects_collisions(spark):
     df = spark.createDataFrame(
         [(1, (2020, "x"), [(7, 1.0), (8, 2.0)]), (2, (2021, "y"), None)],
